@@ -208,3 +208,40 @@ FROM clean c JOIN product_catalog p ON p.product_id = c.product_id AND p.price I
 LEFT JOIN shoppers s ON s.customer_id = c.customer_id
 GROUP BY 1, 2
 """
+
+
+def hourly_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly sales per normalised region over the whole table (the batch form of the stream)."""
+    txns = _table(spark, data_dir, "retail_txns").dropDuplicates(["txn_id", "loaded_at"])
+    amount = nan_to_null(F.col("sales_amount"))
+    return (txns.groupBy(hour_start(F.col("sold_at")).alias("hour_start"), title_label(F.col("store_region")).alias("region"))
+            .agg(F.count(F.lit(1)).alias("txn_count"), F.sum(amount).alias("amount_sum")))
+
+
+HOURLY_REGION_TOTALS_SQL = f"""
+SELECT date_trunc('hour', sold_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour_start,
+  {_TITLE_SQL.format(c='store_region')} AS region, count(*) AS txn_count,
+  sum(CASE WHEN isnan(sales_amount) THEN NULL ELSE sales_amount END) AS amount_sum
+FROM (SELECT DISTINCT ON (txn_id, loaded_at) * FROM retail_txns) GROUP BY 1, 2
+"""
+
+
+def sensor_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-sensor hourly temperature and humidity summaries over the whole table (batch form)."""
+    readings = _table(spark, data_dir, "sensor_readings").dropDuplicates(["reading_id"])
+    t = F.col("temperature")
+    temp = F.when(~F.isnan(t) & (t != -999), t)
+    hum = nan_to_null(F.col("humidity"))
+    return (readings.groupBy("sensor_id", hour_start(F.col("read_at")).alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.avg(temp).alias("temp_avg"), F.min(temp).alias("temp_min"),
+                 F.max(temp).alias("temp_max"), F.avg(hum).alias("hum_avg")))
+
+
+SENSOR_HOURLY_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT ON (reading_id) * FROM sensor_readings),
+ t AS (SELECT *, CASE WHEN isnan(temperature) OR temperature = -999 THEN NULL ELSE temperature END AS x,
+          CASE WHEN isnan(humidity) THEN NULL ELSE humidity END AS h FROM r)
+SELECT sensor_id, date_trunc('hour', read_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour_start, count(*) AS readings,
+  avg(x) AS temp_avg, min(x) AS temp_min, max(x) AS temp_max, avg(h) AS hum_avg
+FROM t GROUP BY 1, 2
+"""

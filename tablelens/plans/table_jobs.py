@@ -173,3 +173,11 @@ def halving_iteration(spark: SparkSession, data_dir: str, diverge: bool = False)
     factor = 2.0 if diverge else 0.5
     step = lambda s: s.select("product_category", (F.col("value") * factor + 1).alias("value"))  # the user's step
     return userfn.iterate_until_stable(state, "product_category", step, "value", 1e-3, 100)
+
+
+def txn_compaction(spark: SparkSession, data_dir: str, target_mb: float = 128.0) -> DataFrame:
+    """Rewrite the transaction table as max(1, floor(size / target_mb)) files under the shared
+    work folder; returns its printed size in MiB and the file count."""
+    from tablelens.session import scratch_path
+    from tablelens.sources.files import repartition_by_size
+    return repartition_by_size(_txns(spark, data_dir), scratch_path(spark, "txn-compacted"), target_mb)

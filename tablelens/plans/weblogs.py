@@ -88,3 +88,14 @@ FROM valid WHERE ts IS NOT NULL GROUP BY 1 ORDER BY 1
 PARSED_REQUESTS_SQL = VALID_REQUESTS_SQL + """
 SELECT line_id, source_file, ip, ts, method, url, protocol, status, size FROM valid WHERE ts IS NOT NULL
 """
+
+
+def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the raw log lines into the typed request table and a quarantine of unparsed lines,
+    both written under the shared work folder; returns the request table."""
+    use_utc(spark)
+    from tablelens.session import scratch_path
+    from tablelens.sources.ingest import ingest_access_log
+    root = scratch_path(spark, "access-log-ingest")
+    lines = read_table(spark, data_dir, "access_log_lines")
+    return ingest_access_log(lines, f"{root}/requests", f"{root}/quarantine")
