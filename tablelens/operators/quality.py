@@ -111,3 +111,25 @@ def key_skew(df: DataFrame, column: str, top: int = 10) -> DataFrame:
     head = counts.orderBy(F.col("count").desc()).limit(top)
     return head.select(col(column), "count", (F.lit(100.0) * F.col("count") / total).alias("percent"),
                        total.cast("long").alias("total_rows"), distinct.alias("distinct_keys"))
+
+
+def top_values(df: DataFrame, value, top: int = 10) -> DataFrame:
+    """The ``top`` most frequent values of an expression (null counts as a value): ``item``,
+    ``value`` (rows). Counted map side first, then a per-task top-k."""
+    counts = df.groupBy(value.alias("item")).agg(F.count(F.lit(1)).alias("value"))
+    return counts.orderBy(F.col("value").desc(), F.col("item").asc_nulls_first()).limit(top)
+
+
+def profile_nulls_and_top(df: DataFrame, column: str, top: int = 10) -> DataFrame:
+    """Long-form quality profile: section ``nulls`` (null count and share per column), ``{column}_raw``
+    (most frequent values as stored) and ``{column}_clean`` (after trimming and lower-casing), each
+    with ``value`` (rows) and ``share`` of all rows."""
+    rows = df.agg(F.count(F.lit(1))).scalar()
+    nulls = null_ratio(df).select(F.lit("nulls").alias("section"), F.col("column_name").alias("item"),
+                                  F.col("null_count").alias("value"))
+    raw = top_values(df, col(column).cast("string"), top).select(F.lit(f"{column}_raw").alias("section"),
+                                                                  "item", "value")
+    clean = top_values(df, F.lower(F.trim(col(column))), top).select(
+        F.lit(f"{column}_clean").alias("section"), "item", "value")
+    out = nulls.unionByName(raw).unionByName(clean)
+    return out.withColumn("share", F.try_divide(F.col("value").cast("double"), rows))

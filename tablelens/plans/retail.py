@@ -13,7 +13,7 @@ from tablelens.functions.columns import hour_start, month_label, nan_to_null, ne
 from tablelens.operators import stats, windows
 from tablelens.operators.dedup import latest_per_key
 from tablelens.session import read_table, use_utc
-from tablelens.sources.orders import clean_orders
+from tablelens.sources.orders import CLEAN_ORDERS_SQL, clean_orders
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -187,20 +187,6 @@ FROM t JOIN s ON t.sensor_id = s.sensor_id
 """
 
 
-# Clean orders, for the reference SQL below.
-CLEAN_ORDERS_SQL = r"""
-WITH o AS (SELECT DISTINCT order_id, customer_id, product_id, quantity, trim(order_date) AS t, status
-           FROM purchase_orders),
- p AS (SELECT *, CASE
-     WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}') THEN CAST(try_strptime(t, '%Y-%m-%d') AS DATE)
-     WHEN regexp_full_match(t, '\d{2}/\d{2}/\d{4}') THEN CAST(try_strptime(t, '%d/%m/%Y') AS DATE)
-     WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z')
-       THEN CAST(try_strptime(substr(t, 1, 19), '%Y-%m-%dT%H:%M:%S') AS DATE) END AS d FROM o),
- clean AS (SELECT order_id, customer_id, product_id, quantity, d AS order_date, lower(trim(status)) AS status FROM p
-           WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
-             AND quantity IS NOT NULL AND quantity > 0 AND d IS NOT NULL)
-"""
-
 ORDER_VALUE_BY_COUNTRY_SQL = CLEAN_ORDERS_SQL + """
 SELECT s.country, strftime(c.order_date, '%Y-%m') AS month, count(*) AS orders, CAST(sum(c.quantity) AS BIGINT) AS units,
   sum(c.quantity * p.price) AS order_value
@@ -245,3 +231,6 @@ SELECT sensor_id, date_trunc('hour', read_at AT TIME ZONE 'UTC') AT TIME ZONE 'U
   avg(x) AS temp_avg, min(x) AS temp_min, max(x) AS temp_max, avg(h) AS hum_avg
 FROM t GROUP BY 1, 2
 """
+
+
+LATEST_TRANSACTIONS_SQL = CURRENT_SQL + "SELECT * EXCLUDE (rn) FROM cur"

@@ -181,3 +181,28 @@ def txn_compaction(spark: SparkSession, data_dir: str, target_mb: float = 128.0)
     from tablelens.session import scratch_path
     from tablelens.sources.files import repartition_by_size
     return repartition_by_size(_txns(spark, data_dir), scratch_path(spark, "txn-compacted"), target_mb)
+
+
+def shopper_profile_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts per customer column and the ten most frequent cities, raw and cleaned."""
+    use_utc(spark)
+    shoppers = read_table(spark, data_dir, "shoppers")
+    return quality.profile_nulls_and_top(shoppers, "city", 10)
+
+
+SHOPPER_PROFILE_QUALITY_SQL = """
+WITH n AS (SELECT count(*) AS rows FROM shoppers)
+SELECT 'nulls' AS section, c AS item, v AS value, v / (SELECT rows FROM n) AS share FROM (
+  SELECT 'customer_id' AS c, count(*) FILTER (WHERE customer_id IS NULL) AS v FROM shoppers UNION ALL
+  SELECT 'full_name', count(*) FILTER (WHERE full_name IS NULL) FROM shoppers UNION ALL
+  SELECT 'city', count(*) FILTER (WHERE city IS NULL) FROM shoppers UNION ALL
+  SELECT 'country', count(*) FILTER (WHERE country IS NULL) FROM shoppers UNION ALL
+  SELECT 'registration_date', count(*) FILTER (WHERE registration_date IS NULL) FROM shoppers UNION ALL
+  SELECT 'email', count(*) FILTER (WHERE email IS NULL) FROM shoppers)
+UNION ALL
+SELECT * FROM (SELECT 'city_raw', city, count(*), count(*) / (SELECT rows FROM n) FROM shoppers
+               GROUP BY city ORDER BY count(*) DESC, city NULLS FIRST LIMIT 10)
+UNION ALL
+SELECT * FROM (SELECT 'city_clean', lower(trim(city)), count(*), count(*) / (SELECT rows FROM n) FROM shoppers
+               GROUP BY lower(trim(city)) ORDER BY count(*) DESC, lower(trim(city)) NULLS FIRST LIMIT 10)
+"""

@@ -31,7 +31,8 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
              multi_line: bool = False) -> DataFrame:
     """CSV with a header row; types are inferred unless a schema is given. ``multi_line`` allows
     quoted newlines but makes each file a single task, so it is off by default."""
-    reader = spark.read.option("header", header).option("multiLine", multi_line)
+    reader = (spark.read.option("header", header).option("multiLine", multi_line)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
@@ -86,7 +87,9 @@ def write_table(df: DataFrame, path: str, fmt: str | None = None, partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        # Keep outer spaces: Spark's CSV writer trims them unless told not to.
+        (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
     elif fmt == "json":
         writer.json(path)
     elif fmt == "parquet":

@@ -60,3 +60,18 @@ def ingest_orders_json(spark: SparkSession, source: str, clean_path: str, quaran
     clean_orders(received).write.mode("overwrite").parquet(clean_path)
     rejected_orders(received).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(clean_path)
+
+
+# The clean orders as a SQL prefix (a WITH clause defining `clean`) over the received table.
+CLEAN_ORDERS_SQL = r"""
+WITH o AS (SELECT DISTINCT order_id, customer_id, product_id, quantity, trim(order_date) AS t, status
+           FROM purchase_orders),
+ p AS (SELECT *, CASE
+     WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}') THEN CAST(try_strptime(t, '%Y-%m-%d') AS DATE)
+     WHEN regexp_full_match(t, '\d{2}/\d{2}/\d{4}') THEN CAST(try_strptime(t, '%d/%m/%Y') AS DATE)
+     WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z')
+       THEN CAST(try_strptime(substr(t, 1, 19), '%Y-%m-%dT%H:%M:%S') AS DATE) END AS d FROM o),
+ clean AS (SELECT order_id, customer_id, product_id, quantity, d AS order_date, lower(trim(status)) AS status FROM p
+           WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+             AND quantity IS NOT NULL AND quantity > 0 AND d IS NOT NULL)
+"""
