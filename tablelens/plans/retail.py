@@ -21,8 +21,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def current_transactions(txns: DataFrame) -> DataFrame:
-    """The latest delivery of every transaction id."""
+def current_transactions(txns: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The latest delivery of every transaction id, keeping ``columns`` (default: all). Naming the
+    columns a job needs keeps the scan and the shuffle narrow."""
+    if columns is not None:
+        txns = txns.select("txn_id", "loaded_at", *[c for c in columns if c not in ("txn_id", "loaded_at")])
     return latest_per_key(txns, "txn_id", "loaded_at")
 
 
@@ -37,7 +40,8 @@ _TITLE_SQL = "upper(substr(trim({c}), 1, 1)) || lower(substr(trim({c}), 2))"
 
 def customer_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: current transactions, net spend, first and last purchase, and country."""
-    cur = current_transactions(_table(spark, data_dir, "retail_txns"))
+    cur = current_transactions(_table(spark, data_dir, "retail_txns"),
+                               ["customer_id", "sales_amount", "discount_percent", "sold_at"])
     per_customer = (cur.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
                     .agg(F.count(F.lit(1)).alias("txns"), F.sum(net_amount()).alias("net_spend"),
                          F.min("sold_at").alias("first_purchase"), F.max("sold_at").alias("last_purchase")))
@@ -57,7 +61,8 @@ LEFT JOIN shoppers s ON s.customer_id = c.customer_id
 
 def region_category_month_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cube of net sales over normalised region, normalised category and UTC month."""
-    cur = current_transactions(_table(spark, data_dir, "retail_txns"))
+    cur = current_transactions(_table(spark, data_dir, "retail_txns"),
+                               ["store_region", "product_category", "sold_at", "sales_amount", "discount_percent"])
     shaped = cur.select(title_label(F.col("store_region")).alias("region"),
                         title_label(F.col("product_category")).alias("category"),
                         month_label(F.col("sold_at")).alias("month"),
@@ -79,7 +84,7 @@ GROUP BY CUBE (region, category, month)
 
 def daily_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales totals with |z| > 3 flags against the mean and spread of all days."""
-    cur = current_transactions(_table(spark, data_dir, "retail_txns"))
+    cur = current_transactions(_table(spark, data_dir, "retail_txns"), ["sold_at", "sales_amount"])
     daily = (cur.groupBy(F.to_date("sold_at").alias("day"))
              .agg(F.coalesce(F.sum(nan_to_null(F.col("sales_amount"))), F.lit(0.0)).alias("total"),
                   F.count(F.lit(1)).alias("txns")))
@@ -99,7 +104,8 @@ SELECT day, total, txns, CASE WHEN sd = 0 THEN NULL ELSE abs(total - m) / sd END
 
 def top_products_by_region(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The five products with the largest net revenue per normalised region, with names."""
-    cur = current_transactions(_table(spark, data_dir, "retail_txns"))
+    cur = current_transactions(_table(spark, data_dir, "retail_txns"),
+                               ["store_region", "product_id", "sales_amount", "discount_percent"])
     revenue = (cur.select(title_label(F.col("store_region")).alias("region"), "product_id",
                           net_amount().alias("net"))
                .where(F.col("region").isNotNull() & F.col("product_id").isNotNull())
@@ -138,7 +144,7 @@ def hourly_sales_decomposition(spark: SparkSession, data_dir: str, period: int =
     """Trend, daily seasonal and residual parts of the hourly sales series (hours without sales
     count as 0). The series has one row per hour of the covered time span, so its single ordered
     window is bounded by the span, not by the number of transactions."""
-    cur = current_transactions(_table(spark, data_dir, "retail_txns"))
+    cur = current_transactions(_table(spark, data_dir, "retail_txns"), ["sold_at", "sales_amount"])
     hourly = (cur.groupBy(hour_start(F.col("sold_at")).alias("hour_start"))
               .agg(F.sum(nan_to_null(F.col("sales_amount"))).alias("value")))
     span = hourly.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))

@@ -206,3 +206,66 @@ UNION ALL
 SELECT * FROM (SELECT 'city_clean', lower(trim(city)), count(*), count(*) / (SELECT rows FROM n) FROM shoppers
                GROUP BY lower(trim(city)) ORDER BY count(*) DESC, lower(trim(city)) NULLS FIRST LIMIT 10)
 """
+
+
+def txns_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction table read with the reader its file extension names (empty is an error)."""
+    import os
+    from tablelens.sources.files import load_by_extension
+    use_utc(spark)
+    return load_by_extension(spark, os.path.join(data_dir, "retail_txns.parquet"))
+
+
+TXNS_SQL = "SELECT * FROM retail_txns"
+
+
+def txns_parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction table through the Parquet scanner."""
+    import os
+    from tablelens.sources.files import scan_parquet
+    use_utc(spark)
+    return scan_parquet(spark, os.path.join(data_dir, "retail_txns.parquet"))
+
+
+def _sink_round_trip(spark: SparkSession, data_dir: str, fmt: str) -> DataFrame:
+    from tablelens.session import scratch_path
+    from tablelens.sources import files
+    df = _txns(spark, data_dir)
+    target = files.write_table(df, scratch_path(spark, f"txns-{fmt}"), fmt)
+    if fmt == "csv":
+        return files.scan_csv(spark, target, schema=df.schema)
+    if fmt == "json":
+        return files.scan_json(spark, target, schema=df.schema)
+    return files.scan_parquet(spark, target)
+
+
+def txns_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the transactions as CSV with a header (overwrite) and read the copy back."""
+    return _sink_round_trip(spark, data_dir, "csv")
+
+
+def txns_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the transactions as JSON Lines (overwrite) and read the copy back."""
+    return _sink_round_trip(spark, data_dir, "json")
+
+
+def txns_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the transactions as Parquet (overwrite) and read the copy back."""
+    return _sink_round_trip(spark, data_dir, "parquet")
+
+
+def txn_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric columns of the transaction table, in schema order."""
+    return quality.select_by_type(_txns(spark, data_dir), "numeric")
+
+
+TXN_NUMERIC_COLUMNS_SQL = ("SELECT txn_id, product_id, customer_id, sales_amount, quantity, discount_percent, "
+                           "profit_margin FROM retail_txns")
+
+
+def order_dates_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received orders with order_date cast to a date (text that is not yyyy-MM-dd becomes null)
+    and quantity cast to double."""
+    use_utc(spark)
+    orders = read_table(spark, data_dir, "purchase_orders")
+    return quality.cast_columns(orders, {"order_date": "date", "quantity": "double"})

@@ -99,3 +99,23 @@ def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "access-log-ingest")
     lines = read_table(spark, data_dir, "access_log_lines")
     return ingest_access_log(lines, f"{root}/requests", f"{root}/quarantine")
+
+
+def top_requested_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most requested URLs as written."""
+    return weblogs.top_urls(_requests(spark, data_dir), 10)
+
+
+TOP_REQUESTED_URLS_SQL = VALID_REQUESTS_SQL + """
+SELECT url, count(*) AS requests FROM valid WHERE ts IS NOT NULL GROUP BY url ORDER BY requests DESC, url LIMIT 10
+"""
+
+
+def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per HTTP status."""
+    return weblogs.status_counts(_requests(spark, data_dir))
+
+
+STATUS_COUNTS_SQL = VALID_REQUESTS_SQL + """
+SELECT status, count(*) AS requests FROM valid WHERE ts IS NOT NULL GROUP BY status
+"""

@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 # Spark's Avro source is addressed by its class name; the short name needs an extra package.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 FORMATS = ("csv", "json", "parquet", "avro", "txt")
+# Text formats write instants with microseconds and an offset; Spark's default keeps milliseconds.
+TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def format_of(path: str) -> str:
@@ -30,9 +32,12 @@ def format_of(path: str) -> str:
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = True,
              multi_line: bool = False) -> DataFrame:
     """CSV with a header row; types are inferred unless a schema is given. ``multi_line`` allows
-    quoted newlines but makes each file a single task, so it is off by default."""
+    quoted newlines but makes each file a single task, so it is off by default. An unquoted empty
+    field is null and a quoted empty field ``""`` is the empty string, as the writer produces them;
+    outer spaces are kept."""
     reader = (spark.read.option("header", header).option("multiLine", multi_line)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("nullValue", "\u0000").option("emptyValue", ""))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
@@ -89,9 +94,9 @@ def write_table(df: DataFrame, path: str, fmt: str | None = None, partition_by:
     if fmt == "csv":
         # Keep outer spaces: Spark's CSV writer trims them unless told not to.
         (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
-         .option("ignoreTrailingWhiteSpace", False).csv(path))
+         .option("ignoreTrailingWhiteSpace", False).option("timestampFormat", TIMESTAMP_TEXT_FORMAT).csv(path))
     elif fmt == "json":
-        writer.json(path)
+        writer.option("timestampFormat", TIMESTAMP_TEXT_FORMAT).json(path)
     elif fmt == "parquet":
         writer.parquet(path)
     elif fmt == "avro":

@@ -199,7 +199,7 @@ def test_running_totals_match_pandas_with_hot_key(spark):
     df = df.withColumn("v", F.when(~F.isnan("v"), F.col("v")))
     got = windows.running_total(df, "k", [F.col("t")], "v").toPandas().sort_values("t")
     pdf["v"] = pdf["v"].astype(float)
-    expected = pdf.groupby("k")["v"].transform(lambda s: s.cumsum().where(s.notna().cumsum() > 0))
+    expected = pdf.groupby("k")["v"].transform(lambda s: s.fillna(0.0).cumsum().where(s.notna().cumsum() > 0))
     np.testing.assert_allclose(got["v_running_total"].to_numpy(dtype=float),
                                expected.to_numpy(dtype=float), rtol=1e-9, equal_nan=True)
     rn = windows.window_row_number(df, "k", [F.col("t")]).toPandas().sort_values("t")
