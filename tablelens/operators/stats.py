@@ -110,35 +110,48 @@ def descriptive_stats(df: DataFrame, columns: Sequence[str] | None = None, fence
         .alias("coefficient_of_variation"))
 
 
-def _pair_r(x: Column, y: Column) -> Column:
-    """Pearson r over rows where both are non-null; null for fewer than two pairs or a constant."""
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-
-
 def _matrix(df: DataFrame, cols: list[str], kind: str, values: dict[str, Column] | None = None,
             extra: list[Column] | None = None) -> DataFrame:
+    """Pairwise Pearson r (``kind`` r or rho) or sample covariance (``cov``) over rows where both
+    values are present, for every ordered pair.
+
+    Each row emits one (pair, x, y) entry per unordered pair, dropped where either value is
+    missing, and a ``groupBy(pair)`` keeps co-moments (``covar_samp``, ``var_samp``), which are
+    numerically stable, partial-aggregated map side, and need no extra pass for the means. The
+    plan stays small however many columns there are; the k² ordered pairs are a small static
+    table joined on the pair id. A constant column has zero co-moment variance, so r is null.
+
+    Co-moments lose digits when values sit far from zero relative to their spread (ids near 3e12
+    varying by thousands). Both statistics are shift-invariant, so each column is first shifted by
+    a nearby constant: the mean of the first rows read (a bounded ``limit`` read, not a pass)."""
     xs = values or {c: present_value(df, c) for c in cols}
-    exprs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            if kind == "cov":
-                e = F.covar_samp(xs[a], xs[b]) if i != j else F.var_samp(xs[a])
-            elif i == j:
-                e = F.when((F.count(xs[a]) > 1) & (F.var_pop(xs[a]) > 0), F.lit(1.0))
-            else:
-                e = _pair_r(xs[a], xs[b])
-            exprs.append(e.cast("double").alias(f"c{i}_{j}"))
-    row = df.agg(*exprs, *(extra or []))
+    spark = df.sparkSession
+    probe = df.select(*[xs[c].alias(f"__x{i}") for i, c in enumerate(cols)]).limit(100)
+    head = probe.agg(*[F.avg(f"__x{i}").alias(f"s{i}") for i in range(len(cols))]).collect()[0]
+    xs = {c: xs[c] - F.lit(float(head[f"s{i}"] or 0.0)) for i, c in enumerate(cols)}
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    entries = F.array(*[F.struct(F.lit(p).alias("p"), xs[cols[i]].alias("x"), xs[cols[j]].alias("y"))
+                        for p, (i, j) in enumerate(pairs)])
+    long = df.select(F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    moments = long.groupBy("p").agg(F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("cxy"),
+                                    F.var_samp("x").alias("vx"), F.var_samp("y").alias("vy"))
+    if kind == "cov":
+        value = F.when(F.col("n") > 1, F.col("cxy"))
+    else:
+        defined = (F.col("n") > 1) & (F.col("vx") > 0) & (F.col("vy") > 0)
+        r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy"))))
+        value = F.when(defined, F.when(F.col("diag"), F.lit(1.0)).otherwise(r))
+    index = {pair: p for p, pair in enumerate(pairs)}
+    grid = spark.createDataFrame(
+        [(a, b, index[(min(i, j), max(i, j))], i == j, i * len(cols) + j)
+         for i, a in enumerate(cols) for j, b in enumerate(cols)],
+        "column_a string, column_b string, p int, diag boolean, __o int")
     out_name = "cov" if kind == "cov" else ("rho" if kind == "rho" else "r")
-    structs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            k = f"c{min(i, j)}_{max(i, j)}"
-            fields = [F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(k).alias(out_name)]
-            fields += [F.col(e_name) for e_name in _names(extra)]
-            structs.append(F.struct(*fields))
-    return _inline(row, structs)
+    out = grid.join(moments, "p", "left").select("column_a", "column_b", value.cast("double").alias(out_name),
+                                                 "__o")
+    if extra:
+        out = out.select("*", *[df.agg(e).scalar().alias(_names(extra)[0]) for e in extra])
+    return out.orderBy("__o").drop("__o")
 
 
 def _names(extra: list[Column] | None) -> list[str]:
@@ -170,25 +183,28 @@ def covariance_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> Da
     return _matrix(df, _columns_or_numeric(df, columns), "cov")
 
 
-def average_ranks(df: DataFrame, column: str, out: str) -> DataFrame:
-    """Distinct values of ``column`` with their average 1-based rank (ties share the mean of their
-    ranks). Built from value counts and a distributed prefix sum."""
-    counts = df.groupBy(col(column).alias("__x")).agg(F.count(F.lit(1)).alias("__cnt"))
-    upto = running_totals(counts, [], [F.col("__x").asc()], {"__upto": F.col("__cnt")})
-    return upto.select(F.col("__x").alias(column),
-                       (F.col("__upto") - (F.col("__cnt") - 1) / 2.0).alias(out))
+def average_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct values of each column with their average 1-based rank among that column's values
+    (ties share the mean of their ranks): ``column_name``, ``x``, ``rank``. One prefix sum over
+    the value counts of all columns, partitioned by column."""
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).cast("double").alias("x"))
+                                       for c in columns])))
+    counts = long.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("__cnt"))
+    upto = running_totals(counts, ["column_name"], [F.col("x").asc()], {"__upto": F.col("__cnt")})
+    return upto.select("column_name", "x", (F.col("__upto") - (F.col("__cnt") - 1) / 2.0).alias("rank"))
 
 
 def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Spearman rank correlation for every ordered pair: Pearson of average ranks over the rows
     where every chosen column is present."""
     cols = list(columns)
-    vals = df.select(*[present_value(df, c).alias(f"__c{i}") for i, c in enumerate(cols)])
-    complete = vals.dropna()
+    names = [f"__c{i}" for i in range(len(cols))]
+    complete = df.select(*[present_value(df, c).alias(n) for c, n in zip(cols, names)]).dropna()
+    ranks = average_ranks(complete, names)
     ranked = complete
-    for i in range(len(cols)):
-        ranks = average_ranks(complete, f"__c{i}", f"__r{i}")
-        ranked = ranked.join(ranks, on=f"__c{i}")
+    for i, n in enumerate(names):
+        mine = ranks.where(F.col("column_name") == n).select(F.col("x").alias(n), F.col("rank").alias(f"__r{i}"))
+        ranked = ranked.join(mine, on=n)
     rank_cols = {c: F.col(f"__r{i}") for i, c in enumerate(cols)}
     return _matrix(ranked, cols, "rho", values=rank_cols)
 

@@ -77,11 +77,19 @@ def sensor_auto_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.auto_correlation(_table(spark, data_dir, "sensor_readings"))
 
 
+def _centered(c: str, table: str) -> str:
+    """The present value of ``c`` minus its column mean, so sums of products do not cancel."""
+    return f"({_present(c)} - (SELECT avg({_present(c)}) FROM {table}))"
+
+
 def _pairs_sql(cols: list[str], table: str, expr: str, diag: str, extra: str = "") -> str:
     parts = []
     for a in cols:
         for b in cols:
-            value = diag.format(a=_present(a)) if a == b else expr.format(a=_present(a), b=_present(b))
+            if a == b:
+                value = diag.format(a=_present(a))
+            else:
+                value = expr.format(a=_centered(a, table), b=_centered(b, table))
             parts.append(f"SELECT '{a}' AS column_a, '{b}' AS column_b, {value} AS v{extra} FROM {table}")
     return "\nUNION ALL\n".join(parts)
 
@@ -136,7 +144,8 @@ def sensor_strong_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SENSOR_STRONG_CORRELATIONS_SQL = "SELECT column_a, column_b, v AS r FROM (" + "\nUNION ALL\n".join(
-    f"SELECT '{a}' AS column_a, '{b}' AS column_b, {_R.format(a=_present(a), b=_present(b))} AS v FROM sensor_readings"
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, "
+    f"{_R.format(a=_centered(a, 'sensor_readings'), b=_centered(b, 'sensor_readings'))} AS v FROM sensor_readings"
     for i, a in enumerate(SENSOR_CORRELATED) for b in SENSOR_CORRELATED[i + 1:]) + ") WHERE abs(v) >= 0.7"
 
 

@@ -17,7 +17,7 @@ from tablelens.functions.columns import col, numeric_columns, present_value, str
 from tablelens.operators import aggregate, stats
 from tablelens.operators.ordering import bounded_preview
 from tablelens.session import scratch_path, use_utc
-from tablelens.sources.files import load_by_extension, sink_csv, sink_json
+from tablelens.sources.files import load_by_extension, scan_csv, sink_csv, sink_json
 
 PREVIEW_ROWS = 1000
 STAT_METRICS = ["count", "null_count", "mean", "stddev", "min", "max", "q1", "median", "q3"]
@@ -36,28 +36,39 @@ def _write_json_rows(spark: SparkSession, rows: list[dict], path: str) -> None:
         .coalesce(1).write.mode("overwrite").text(path)
 
 
-def statistical_report(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
-    """Statistical mode: describe every numeric column and write the report as JSON."""
-    df = load_by_extension(spark, input_path)
+def _statistics_saved(df: DataFrame, output_dir: str) -> DataFrame:
     report = statistics_table(df)
-    sink_json(report, os.path.join(output_dir, "statistics"))
-    return spark.read.schema(report.schema).json(os.path.join(output_dir, "statistics"))
+    path = os.path.join(output_dir, "statistics")
+    sink_json(report, path)
+    return df.sparkSession.read.schema(report.schema).json(path)
 
 
-def aggregation_report(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
-    """Aggregation mode: group by the first string column, summarise every numeric column, write
-    the result as CSV (header, overwrite), a preview of at most 1,000 rows, and a summary with
-    ``row_count`` (groups) and ``truncated`` (more than 5,000 groups)."""
-    df = load_by_extension(spark, input_path)
+def _aggregation_saved(df: DataFrame, output_dir: str) -> DataFrame:
+    spark = df.sparkSession
     result = aggregate.auto_agg(df)
-    sink_csv(result, os.path.join(output_dir, "aggregation"))
+    path = os.path.join(output_dir, "aggregation")
+    sink_csv(result, path)
+    # Preview and summary come from the written (small) result, not from the input again.
+    written = scan_csv(spark, path, schema=result.schema)
     key = string_columns(df)[0]
-    preview = bounded_preview(result, [col(key).asc_nulls_first()])
+    preview = bounded_preview(written, [col(key).asc_nulls_first()])
     summary = preview.select("row_count", "truncated").limit(1).collect()
     sink_json(preview.drop("row_count", "truncated").limit(PREVIEW_ROWS), os.path.join(output_dir, "preview"))
     if summary:
         _write_json_rows(spark, [summary[0].asDict()], os.path.join(output_dir, "summary"))
-    return result
+    return written
+
+
+def statistical_report(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+    """Statistical mode: describe every numeric column and write the report as JSON."""
+    return _statistics_saved(load_by_extension(spark, input_path), output_dir)
+
+
+def aggregation_report(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+    """Aggregation mode: group by the first string column, summarise every numeric column, write
+    the result as CSV (header, overwrite), a preview of at most 1,000 rows, and a summary with
+    ``row_count`` (groups) and ``truncated`` (more than 5,000 groups)."""
+    return _aggregation_saved(load_by_extension(spark, input_path), output_dir)
 
 
 def _long(section: str, group: Column, subject: Column, metric: str, value: Column) -> Column:
@@ -65,14 +76,14 @@ def _long(section: str, group: Column, subject: Column, metric: str, value: Colu
                     subject.alias("subject"), F.lit(metric).alias("metric"), value.cast("double").alias("value"))
 
 
-def full_report_table(df: DataFrame) -> DataFrame:
-    """Long form (section, group_value, subject, metric, value) of the statistics, the aggregation
-    by the first string column (over present values) and the Pearson correlation of every numeric
-    pair, plus the row count."""
+def full_report_table(df: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
+    """Long form (section, group_value, subject, metric, value) of the statistics (computed here
+    unless given), the aggregation by the first string column (over present values) and the
+    Pearson correlation of every numeric pair, plus the row count."""
     nums = numeric_columns(df)
     if not nums:
         raise ValueError("no numeric column")
-    stat = statistics_table(df)
+    stat = statistics if statistics is not None else statistics_table(df)
     stat_long = stat.select(F.inline(F.array(*[
         _long("statistics", F.lit(None), F.col("column_name"), m, F.col(m)) for m in STAT_METRICS])))
     parts = [stat_long]
@@ -110,13 +121,13 @@ def run_analysis(spark: SparkSession, input_path: str, output_dir: str, analysis
     if analysis_type not in ("full", "statistical", "aggregation"):
         raise ValueError(f"unknown analysis type {analysis_type!r}")
     out: dict[str, DataFrame] = {}
+    df = load_by_extension(spark, input_path)
     if analysis_type in ("full", "statistical"):
-        out["statistics"] = statistical_report(spark, input_path, output_dir)
+        out["statistics"] = _statistics_saved(df, output_dir)
     if analysis_type in ("full", "aggregation"):
-        out["aggregation"] = aggregation_report(spark, input_path, output_dir)
+        out["aggregation"] = _aggregation_saved(df, output_dir)
     if analysis_type == "full":
-        df = load_by_extension(spark, input_path)
-        report = full_report_table(df)
+        report = full_report_table(df, out["statistics"])
         sink_json(report, os.path.join(output_dir, "report"))
         out["report"] = spark.read.schema(report.schema).json(os.path.join(output_dir, "report"))
     return out

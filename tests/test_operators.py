@@ -323,3 +323,18 @@ def test_key_skew_reports_hot_key(spark):
     rows = quality.key_skew(df, "c", 2).collect()
     assert rows[0]["c"] == 1 and rows[0]["percent"] == 60.0
     assert rows[0]["total_rows"] == 10 and rows[0]["distinct_keys"] == 3 and len(rows) == 2
+
+
+def test_grouped_apply_with_pandas_aggregate_and_plan(spark):
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("double")
+    def spread(v: pd.Series) -> float:
+        return float(v.max() - v.min())
+
+    df = spark.createDataFrame([(1, 1.0), (1, 4.0), (2, 2.0), (3, None)], "k long, v double")
+    out = aggregate.grouped_apply(df, F.col("k") % 2, "parity", spread(F.col("v")), "spread").collect()
+    got = {r["parity"]: (r["spread"], r["rows"]) for r in out}
+    assert got[1] == (3.0, 3) and got[0] == (0.0, 1)
+    med = aggregate.grouped_apply(df, F.col("k") % 2, "parity", aggregate.median_of("v")).collect()
+    assert {r["parity"]: r["median_v"] for r in med} == {1: 2.5, 0: 2.0}
