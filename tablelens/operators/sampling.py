@@ -39,10 +39,11 @@ def sample_stratified(df: DataFrame, stratum: str, fractions: float | Mapping[st
     return df.where(u < p)
 
 
-def sample_systematic(df: DataFrame, fraction: float, order: Sequence[Column]) -> DataFrame:
+def sample_systematic(df: DataFrame, fraction: float, order: Sequence[Column],
+                      window_rows_limit: int | None = None) -> DataFrame:
     """Every n-th row of ``order`` from the first (0-based index mod n = 0), n = int(1 / fraction)."""
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must be within (0, 1]")
     n = int(1 / fraction)
-    indexed = with_row_index(df, order, "__idx")
+    indexed = with_row_index(df, order, "__idx", window_rows_limit)
     return indexed.where(F.pmod(F.col("__idx"), F.lit(n)) == 0).drop("__idx")

@@ -177,19 +177,23 @@ def test_distinct_count_counts_null_once(spark):
     assert aggregate.distinct_count(df, "r").collect()[0][0] == 3
 
 
-def test_cumsum_ties_share_total(spark):
+@pytest.mark.parametrize("limit", [None, 0], ids=["plain-window", "range-partitioned"])
+def test_cumsum_ties_share_total(spark, limit):
     df = spark.createDataFrame([("p", 30.0), ("p", 30.0), ("p", 10.0), ("p", None)], "k string, v double")
-    got = sorted((r["v"] is None, r["cumsum"]) for r in windows.window_cumsum(df, "k", "v").collect())
+    got = sorted((r["v"] is None, r["cumsum"]) for r in windows.window_cumsum(df, "k", "v", "cumsum", limit).collect())
     assert got == [(False, 60.0), (False, 60.0), (False, 70.0), (True, 70.0)]
 
 
-def test_rank_leaves_gaps_and_puts_nulls_last(spark):
-    df = spark.createDataFrame([("p", 5.0), ("p", 5.0), ("p", 1.0), ("p", None), ("q", 2.0)], "k string, v double")
-    got = sorted((r["k"], r["rank"]) for r in windows.window_rank(df, "k", "v").collect())
-    assert got == [("p", 1), ("p", 1), ("p", 3), ("p", 4), ("q", 1)]
+@pytest.mark.parametrize("limit", [None, 0], ids=["plain-window", "range-partitioned"])
+def test_rank_leaves_gaps_and_puts_nulls_last(spark, limit):
+    df = spark.createDataFrame([("p", 5.0), ("p", 5.0), ("p", 1.0), ("p", None), ("q", 2.0), (None, 1.0)],
+                               "k string, v double")
+    got = sorted((r["k"] or "", r["rank"]) for r in windows.window_rank(df, "k", "v", "rank", limit).collect())
+    assert got == [("", 1), ("p", 1), ("p", 1), ("p", 3), ("p", 4), ("q", 1)]
 
 
-def test_running_totals_match_pandas_with_hot_key(spark):
+@pytest.mark.parametrize("limit", [None, 0], ids=["plain-window", "range-partitioned"])
+def test_running_totals_match_pandas_with_hot_key(spark, limit):
     rng = np.random.default_rng(3)
     n = 3000
     keys = np.where(rng.random(n) < 0.4, 0, rng.integers(1, 50, size=n))  # key 0 holds ~40 % of rows
@@ -197,25 +201,27 @@ def test_running_totals_match_pandas_with_hot_key(spark):
     pdf = pd.DataFrame({"k": keys, "t": np.arange(n), "v": vals})
     df = spark.createDataFrame(pdf).repartition(7)
     df = df.withColumn("v", F.when(~F.isnan("v"), F.col("v")))
-    got = windows.running_total(df, "k", [F.col("t")], "v").toPandas().sort_values("t")
+    got = windows.running_total(df, "k", [F.col("t")], "v", limit).toPandas().sort_values("t")
     pdf["v"] = pdf["v"].astype(float)
     expected = pdf.groupby("k")["v"].transform(lambda s: s.fillna(0.0).cumsum().where(s.notna().cumsum() > 0))
     np.testing.assert_allclose(got["v_running_total"].to_numpy(dtype=float),
                                expected.to_numpy(dtype=float), rtol=1e-9, equal_nan=True)
-    rn = windows.window_row_number(df, "k", [F.col("t")]).toPandas().sort_values("t")
+    rn = windows.window_row_number(df, "k", [F.col("t")], "row_num", limit).toPandas().sort_values("t")
     assert (rn["row_num"].to_numpy() == pdf.groupby("k").cumcount().to_numpy() + 1).all()
 
 
-def test_row_index_is_dense_and_ordered(spark):
+@pytest.mark.parametrize("limit", [None, 0], ids=["plain-window", "range-partitioned"])
+def test_row_index_is_dense_and_ordered(spark, limit):
     df = spark.range(1000).withColumn("x", (F.col("id") * 7919) % 1000).repartition(5)
-    out = ordering.with_row_index(df, [F.col("x")], "i").toPandas().sort_values("i")
+    out = ordering.with_row_index(df, [F.col("x")], "i", limit).toPandas().sort_values("i")
     assert out["i"].tolist() == list(range(1000)) and out["x"].is_monotonic_increasing
 
 
-def test_systematic_sample_ignores_partitioning(spark):
+@pytest.mark.parametrize("limit", [None, 0], ids=["plain-window", "range-partitioned"])
+def test_systematic_sample_ignores_partitioning(spark, limit):
     df = spark.range(95).withColumn("v", F.col("id") * 2)
-    a = sorted(r["id"] for r in sampling.sample_systematic(df.repartition(3), 0.1, [F.col("id")]).collect())
-    b = sorted(r["id"] for r in sampling.sample_systematic(df.repartition(9), 0.1, [F.col("id")]).collect())
+    a = sorted(r["id"] for r in sampling.sample_systematic(df.repartition(3), 0.1, [F.col("id")], limit).collect())
+    b = sorted(r["id"] for r in sampling.sample_systematic(df.repartition(9), 0.1, [F.col("id")], limit).collect())
     assert a == b == list(range(0, 95, 10))
 
 
@@ -227,15 +233,27 @@ def test_stratified_sample_keeps_null_stratum(spark):
         assert abs(c - 1000) <= 5 * math.sqrt(900) + 1
 
 
-def test_decomposition_law_and_frames(spark):
+@pytest.mark.parametrize("limit", [None, 0], ids=["plain-window", "range-partitioned"])
+def test_decomposition_law_and_frames(spark, limit):
     assert windows.trend_frame(24) == (-12, 12) and windows.trend_frame(7) == (-4, 3)
     rows = [("s1", i, math.sin(i / 3.0) + i * 0.01) for i in range(60)] + [("s2", i, float(i % 5)) for i in range(5)]
     df = spark.createDataFrame(rows, "s string, i long, v double")
-    out = windows.seasonal_decompose(df, ["s"], [F.col("i")], "v", 7).toPandas()
+    out = windows.seasonal_decompose(df, ["s"], [F.col("i")], "v", 7, limit).toPandas()
     np.testing.assert_allclose(out["trend"] + out["seasonal"] + out["residual"], out["v"], atol=1e-9)
     s1 = out[out["s"] == "s1"].sort_values("i")
     v = s1["v"].to_numpy()
     assert s1["trend"].iloc[10] == pytest.approx(v[6:14].mean())
+    assert s1["trend"].iloc[0] == pytest.approx(v[0:4].mean())
+    phase0 = s1[s1["i"] % 7 == 0]
+    assert phase0["seasonal"].iloc[0] == pytest.approx((phase0["v"] - phase0["trend"]).mean())
+
+
+@pytest.mark.parametrize("limit", [None, 0], ids=["plain-window", "range-partitioned"])
+def test_moving_average_skips_nulls(spark, limit):
+    rows = [("a", 1, 1.0), ("a", 2, None), ("a", 3, 3.0), ("a", 4, 5.0), ("b", 1, None), ("b", 2, 2.0)]
+    df = spark.createDataFrame(rows, "k string, t long, v double")
+    got = {(r["k"], r["t"]): r["moving_avg_v"] for r in windows.moving_avg(df, "k", [F.col("t")], "v", 3, limit).collect()}
+    assert got == {("a", 1): 1.0, ("a", 2): 1.0, ("a", 3): 2.0, ("a", 4): 4.0, ("b", 1): None, ("b", 2): 2.0}
 
 
 def test_top_n_and_preview(spark):
