@@ -8,7 +8,8 @@ function, and every Arrow batch of rows descends all trees vectorised.
 
 The score of a row is ``2 ** (-E[h(x)] / c(sample_size))`` where ``h`` is the path length to
 isolate it (plus the expected remaining depth at an unsplit leaf); values near 1 are isolated
-easily. Rows whose score reaches the ``1 - contamination`` quantile of all scores are flagged.
+easily. Rows whose score reaches the ``1 - contamination`` quantile of the scores are flagged; the
+quantile is taken over the random training sample, so the table is scored in a single pass.
 """
 
 from __future__ import annotations
@@ -106,6 +107,8 @@ def isolation_scores(df: DataFrame, features: Sequence[str], trees: int = 100, s
     forest = fit_forest(sample, trees, sample_size, seed)
     norm = average_path(min(sample_size, len(sample)))
     names = [f"__f{i}" for i in range(len(feats))]
+    sample_scores = np.power(2.0, -np.mean([path_lengths(t, sample) for t in forest], axis=0) / norm)
+    cut = float(np.quantile(sample_scores, 1.0 - contamination))
 
     def score(batches):
         for pdf in batches:
@@ -123,8 +126,7 @@ def isolation_scores(df: DataFrame, features: Sequence[str], trees: int = 100, s
     schema = T.StructType([f for f in df.schema.fields] + [T.StructField("anomaly_score", T.DoubleType())])
     scored = staged.mapInPandas(score, schema)
     scored = scored.withColumn("anomaly_score", F.when(~F.isnan("anomaly_score"), F.col("anomaly_score")))
-    cut = scored.agg(F.percentile_approx("anomaly_score", 1.0 - contamination, 10000)).scalar()
-    return scored.withColumn("is_anomaly", F.when(col("anomaly_score").isNotNull(), col("anomaly_score") >= cut))
+    return scored.withColumn("is_anomaly", F.when(col("anomaly_score").isNotNull(), col("anomaly_score") >= F.lit(cut)))
 
 
 __all__ = ["isolation_scores", "fit_forest", "path_lengths", "average_path"]
