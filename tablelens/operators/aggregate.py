@@ -150,7 +150,8 @@ def group_percentiles(df: DataFrame, group: str, value: str, percentiles: Sequen
         base = df.select(col(group).alias("__g"), v.alias("__v"))
         stats = exact_order_statistics(base, ["__g"], "__v", [lower_quantile(lb, p) for lb, p in zip(labels, ps)])
         keys = base.select("__g").distinct()
-        return keys.join(stats, on="__g", how="left").select(F.col("__g").alias(group), *labels)
+        joined = keys.join(stats, keys["__g"].eqNullSafe(stats["__g"]), "left")
+        return joined.select(keys["__g"].alias(group), *labels)
     q = F.percentile_approx(v, ps, accuracy)
     return (df.groupBy(col(group)).agg(q.alias("__q"))
             .select(col(group), *[F.col("__q")[i].alias(lb) for i, lb in enumerate(labels)]))
@@ -197,6 +198,10 @@ def grouped_apply(df: DataFrame, key: Column, key_name: str,
     or a function ``(df_with_key, key_name) -> DataFrame`` keyed by ``key_name``, for aggregates
     such as an exact median that are better written as a small plan. Every group also reports
     ``rows``, its row count.
+
+    Built-in aggregates combine partial results map side. A grouped-aggregate pandas UDF receives
+    each group's values in one task, so use it for groups of bounded size; for unbounded groups
+    express the aggregate as a plan (as ``median_of`` does).
     """
     keyed = df.withColumn(key_name, key)
     counts = keyed.groupBy(key_name).agg(F.count(F.lit(1)).alias("rows"))

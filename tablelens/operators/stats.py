@@ -111,7 +111,7 @@ def descriptive_stats(df: DataFrame, columns: Sequence[str] | None = None, fence
 
 
 def _matrix(df: DataFrame, cols: list[str], kind: str, values: dict[str, Column] | None = None,
-            extra: list[Column] | None = None) -> DataFrame:
+            extra: list[Column] | None = None, shift: bool = True) -> DataFrame:
     """Pairwise Pearson r (``kind`` r or rho) or sample covariance (``cov``) over rows where both
     values are present, for every ordered pair.
 
@@ -123,12 +123,14 @@ def _matrix(df: DataFrame, cols: list[str], kind: str, values: dict[str, Column]
 
     Co-moments lose digits when values sit far from zero relative to their spread (ids near 3e12
     varying by thousands). Both statistics are shift-invariant, so each column is first shifted by
-    a nearby constant: the mean of the first rows read (a bounded ``limit`` read, not a pass)."""
+    a nearby constant: the mean of the first rows read (a bounded ``limit`` read, not a pass).
+    Ranks (``shift=False``) never sit far from zero relative to their spread."""
     xs = values or {c: present_value(df, c) for c in cols}
     spark = df.sparkSession
-    probe = df.select(*[xs[c].alias(f"__x{i}") for i, c in enumerate(cols)]).limit(100)
-    head = probe.agg(*[F.avg(f"__x{i}").alias(f"s{i}") for i in range(len(cols))]).collect()[0]
-    xs = {c: xs[c] - F.lit(float(head[f"s{i}"] or 0.0)) for i, c in enumerate(cols)}
+    if shift:
+        probe = df.select(*[xs[c].alias(f"__x{i}") for i, c in enumerate(cols)]).limit(100)
+        head = probe.agg(*[F.avg(f"__x{i}").alias(f"s{i}") for i in range(len(cols))]).collect()[0]
+        xs = {c: xs[c] - F.lit(float(head[f"s{i}"] or 0.0)) for i, c in enumerate(cols)}
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
     entries = F.array(*[F.struct(F.lit(p).alias("p"), xs[cols[i]].alias("x"), xs[cols[j]].alias("y"))
                         for p, (i, j) in enumerate(pairs)])
@@ -206,7 +208,7 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         mine = ranks.where(F.col("column_name") == n).select(F.col("x").alias(n), F.col("rank").alias(f"__r{i}"))
         ranked = ranked.join(mine, on=n)
     rank_cols = {c: F.col(f"__r{i}") for i, c in enumerate(cols)}
-    return _matrix(ranked, cols, "rho", values=rank_cols)
+    return _matrix(ranked, cols, "rho", values=rank_cols, shift=False)
 
 
 def strong_correlations(df: DataFrame, columns: Sequence[str], threshold: float = 0.7) -> DataFrame:

@@ -356,3 +356,9 @@ def test_grouped_apply_with_pandas_aggregate_and_plan(spark):
     assert got[1] == (3.0, 3) and got[0] == (0.0, 1)
     med = aggregate.grouped_apply(df, F.col("k") % 2, "parity", aggregate.median_of("v")).collect()
     assert {r["parity"]: r["median_v"] for r in med} == {1: 2.5, 0: 2.0}
+
+
+def test_exact_group_percentiles_keep_null_group(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0), ("b", None)], "g string, v double")
+    rows = {r["g"]: r["p50"] for r in aggregate.group_percentiles(df, "g", "v", [0.5], exact=True).collect()}
+    assert rows == {None: 1.0, "a": 2.0, "b": None}
