@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelens.functions.columns import col, nan_to_null, numeric_columns, present_value, string_columns
-from tablelens.operators.quantiles import RankTarget, exact_order_statistics
+from tablelens.operators.quantiles import REPORT_ACCURACY, RankTarget, exact_order_statistics
 
 _AGGS: dict[str, Callable[[Column], Column]] = {
     "sum": F.sum,
@@ -139,7 +139,7 @@ def percentile_label(p: float) -> str:
 
 
 def group_percentiles(df: DataFrame, group: str, value: str, percentiles: Sequence[float] | None = None,
-                      accuracy: int = 10000, exact: bool = False) -> DataFrame:
+                      accuracy: int = REPORT_ACCURACY, exact: bool = False) -> DataFrame:
     """Approximate percentiles per group (rank error at most n / accuracy), one column per
     probability. ``exact=True`` returns the exact lower quantiles instead."""
     ps = list(percentiles) if percentiles else [0.25, 0.5, 0.75, 0.95]

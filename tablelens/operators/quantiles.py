@@ -6,7 +6,7 @@ two passes that only ever hold a thin slice of each group:
 
 1. ``percentile_approx`` (a mergeable sketch, partial-aggregated map side) gives, per group and
    probability ``p``, a bracket ``[lo, hi]`` whose ranks surely enclose the target rank: the sketch
-   has rank error at most ``n / accuracy``, and the bracket is ``p -/+ 3 / accuracy`` wide.
+   has rank error of about ``n / accuracy``, and the bracket is ``p -/+ 5 / accuracy`` wide.
    Groups of fewer than ``4 * accuracy`` rows use ``[min, max]``, so they are exact too.
 2. Each row below ``lo`` counts as one "below" marker and each row in the bracket contributes its
    value; both are pre-aggregated to (value, count) before the shuffle. Per group the bracket's
@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from tablelens.functions.columns import col
 
 DEFAULT_ACCURACY = 10000
+# Accuracy for approximate percentiles reported to users: Spark's sketch at accuracy A can miss the
+# exact rank by a little more than n / A, so reports promising n / 10,000 use ten times that.
+REPORT_ACCURACY = 100_000
 
 
 @dataclass(frozen=True)
@@ -70,8 +73,8 @@ def exact_order_statistics(df: DataFrame, group_cols: Sequence[str], value: str
 
     probs = sorted({t.p for t in targets})
     eps = 1.0 / accuracy
-    lo_ps = [max(0.0, p - 3 * eps) for p in probs]
-    hi_ps = [min(1.0, p + 3 * eps) for p in probs]
+    lo_ps = [max(0.0, p - 5 * eps) for p in probs]
+    hi_ps = [min(1.0, p + 5 * eps) for p in probs]
     small = F.col("__n") < F.lit(4 * accuracy)
     stats = vals.groupBy(*keys).agg(
         F.count("__v").alias("__n"),

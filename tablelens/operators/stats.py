@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tablelens.functions import tdist
 from tablelens.functions.columns import col, numeric_columns, present_value
 from tablelens.operators.ordering import running_totals
-from tablelens.operators.quantiles import exact_order_statistics, lower_quantile
+from tablelens.operators.quantiles import REPORT_ACCURACY, exact_order_statistics, lower_quantile
 
 
 def _inline(row_df: DataFrame, structs: list[Column]) -> DataFrame:
@@ -55,7 +55,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
                          for i, c in enumerate(cols)])
 
 
-def column_stats(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int = 10000) -> DataFrame:
+def column_stats(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int = REPORT_ACCURACY) -> DataFrame:
     """One row per column over its non-missing values: mean, stddev, min, max, approximate
     quartiles (rank error at most count / accuracy), count and null_count (null or NaN)."""
     cols = _columns_or_numeric(df, columns)
