@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelens.functions.columns import col, present_value
+from tablelens.session import ship_package
 
 EULER = 0.5772156649015329
 
@@ -94,6 +95,7 @@ def fit_forest(sample: np.ndarray, trees: int, sample_size: int, seed: int) -> l
 def isolation_scores(df: DataFrame, features: Sequence[str], trees: int = 100, sample_size: int = 256,
                      contamination: float = 0.01, seed: int = 42) -> DataFrame:
     """Add ``anomaly_score`` (null when a feature is missing) and ``is_anomaly`` to every row."""
+    ship_package(df.sparkSession)
     feats = list(features)
     vals = [present_value(df, c).alias(f"__f{i}") for i, c in enumerate(feats)]
     complete = df.select(*vals).dropna()

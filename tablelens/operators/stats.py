@@ -19,6 +19,7 @@ from tablelens.functions import tdist
 from tablelens.functions.columns import col, numeric_columns, present_value
 from tablelens.operators.ordering import running_totals
 from tablelens.operators.quantiles import REPORT_ACCURACY, exact_order_statistics, lower_quantile
+from tablelens.session import ship_package
 
 
 def _inline(row_df: DataFrame, structs: list[Column]) -> DataFrame:
@@ -226,6 +227,7 @@ def one_sample_ttest(df: DataFrame, column: str, hypothesized_mean: float = 0.0,
     """Two-sided one-sample t-test over the non-missing values: n, sample_mean, t_statistic,
     p_value, the confidence interval and ``significant`` (p < 1 - confidence). The t distribution
     is evaluated once, on the single aggregated row."""
+    ship_package(df.sparkSession)
     x = present_value(df, column)
     row = df.agg(F.count(x).alias("n"), F.avg(x).alias("sample_mean"), F.stddev_samp(x).alias("s"))
     alpha = 1.0 - confidence

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelens.functions.columns import col
+from tablelens.session import ensure_checkpoint_dir, ship_package
 
 NAMED_REDUCERS = {"sum": F.sum, "max": F.max, "min": F.min}
 
@@ -64,6 +65,7 @@ def row_map_reduce(df: DataFrame, mapper: Callable[[pd.DataFrame], pd.Series], r
     """Map whole records (a pandas batch to a Series) and fold them with an associative,
     commutative binary ``reducer`` (a numpy ufunc such as ``np.add`` is folded vectorised).
     Returns one row ``result``; an empty input raises when the result is computed."""
+    ship_package(df.sparkSession)
     out_schema = T.StructType([T.StructField("result", T._parse_datatype_string(result_type))])
 
     def fold_partition(batches):
@@ -101,6 +103,7 @@ def keyed_map_reduce(df: DataFrame, emit: Callable[[DataFrame], Column] | Callab
     reducer runs natively with partial aggregation; a Python reducer is applied per partition and
     key first (the combiner), so each key's final fold sees at most one value per partition.
     """
+    ship_package(df.sparkSession)
     pair_schema = f"key {key_type}, value {value_type}"
     if python_emit:
         def run(batches):
@@ -148,7 +151,6 @@ def iterate_until_stable(state: DataFrame, key: str, step: Callable[[DataFrame],
     Each round is one distributed job whose only result on the driver is the change (a scalar).
     Lineage is cut with ``checkpoint()`` every few rounds, in the shared checkpoint folder.
     """
-    from tablelens.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(state.sparkSession)
     current = state.select(col(key), col(value).cast("double").alias(value)).checkpoint(eager=True)
     rounds, change = 0, float("inf")

@@ -89,3 +89,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read one Parquet table ``{data_dir}/{name}.parquet``."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tablelens`` importable in the Python workers of this application.
+
+    Operators that run pandas code inside tasks call this first. The package is zipped once per
+    application on the driver and registered with ``SparkContext.addPyFile``, which serves it to
+    every executor (as ``--py-files`` would); clusters that install the package on their workers
+    simply receive a second copy."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tablelens-pyfiles-"), "tablelens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
