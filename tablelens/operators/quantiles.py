@@ -56,6 +56,18 @@ def _value_at_rank(cands: Column, below: Column, rank: Column) -> Column:
     return F.aggregate(cands, init, step, lambda s: s["val"])
 
 
+def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating null as an ordinary key value; keeps the left key columns."""
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    out = left.join(right, cond, how)
+    for k in keys:
+        out = out.drop(right[k])
+    return out
+
+
 def exact_order_statistics(df: DataFrame, group_cols: Sequence[str], value: str | Column,
                            targets: Sequence[RankTarget],
                            accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
@@ -94,8 +106,13 @@ def exact_order_statistics(df: DataFrame, group_cols: Sequence[str], value: str
 
     # Pass 2: keep only rows at or below each bracket's top; rows under the bracket become a
     # null "below" marker. The explode is pre-aggregated map side before the shuffle.
+    if group_cols:
+        with_brackets = _join_keys(vals, stats.select(*keys, "__b"), keys)
+    else:
+        # One group: its brackets arrive as a scalar subquery instead of a join on a constant.
+        with_brackets = vals.withColumn("__b", stats.select("__b").scalar())
     marked = (
-        vals.join(stats.select(*keys, "__b"), on=keys)
+        with_brackets
         .select(*keys, F.explode(F.filter("__b", lambda b: F.col("__v") <= b["hi"])).alias("__x"), "__v")
         .select(*keys, F.col("__x")["t"].alias("__t"),
                 F.when(F.col("__v") >= F.col("__x")["lo"], F.col("__v")).alias("__vv"))
@@ -110,7 +127,10 @@ def exact_order_statistics(df: DataFrame, group_cols: Sequence[str], value: str
     wide = per_bracket.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("__t", F.struct("__below", "__c")))).alias("__m")
     )
-    out = stats.select(*keys, "__n").join(wide, on=keys, how="left")
+    if group_cols:
+        out = _join_keys(stats.select(*keys, "__n"), wide, keys, "left")
+    else:
+        out = stats.select(*keys, "__n").withColumn("__m", wide.select("__m").scalar())
     selected = []
     for t in targets:
         slot = F.col("__m")[F.lit(probs.index(t.p))]
