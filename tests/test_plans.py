@@ -67,3 +67,11 @@ def test_row_index_over_large_input_numbers_partitions_not_rows(spark):
     df = spark.range(10000).withColumn("x", F.col("id") % 97)
     plan = plan_of(ordering.with_row_index(df, [F.col("x"), F.col("id")], "i", window_rows_limit=0))
     assert "Scan ExistingRDD" in plan and "row_number()" not in plan
+
+
+def test_no_cross_joins_in_statistics_jobs(spark, sf_dir):
+    from tablelens.plans import profiling, retail
+    for job in (profiling.temperature_iqr_flags, profiling.temperature_zscores, profiling.txn_descriptive_stats,
+                profiling.amount_frequency, retail.daily_sales_anomalies, rankings.txn_preview):
+        plan = plan_of(job(spark, sf_dir))
+        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan, job.__name__
