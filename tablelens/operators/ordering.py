@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelens.functions.columns import col
-from tablelens.session import ensure_checkpoint_dir
+from tablelens.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id() = partition id << 33 | row number in partition
 
@@ -66,12 +66,11 @@ def _surrogate(df: DataFrame, name: str, i: int) -> list[Column]:
 def sorted_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Range-partition and sort ``df`` by ``order``, then add ``__p`` (physical partition, in
     global order) and ``__l`` (0-based position in it). The result is checkpointed."""
-    ensure_checkpoint_dir(df.sparkSession)
     s = (df.orderBy(*order)
          .withColumn("__p", F.spark_partition_id())
          .withColumn("__l", F.monotonically_increasing_id()))
     s = s.withColumn("__l", F.col("__l") - F.shiftleft(F.col("__p").cast("long"), _LOCAL_BITS))
-    return s.checkpoint(eager=True)
+    return materialize(s)
 
 
 def running_totals(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Column],

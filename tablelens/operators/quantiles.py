@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import col
+from tablelens.session import materialize
 
 DEFAULT_ACCURACY = 10000
 # Accuracy for approximate percentiles reported to users: Spark's sketch at accuracy A can miss the
@@ -102,7 +103,8 @@ def exact_order_statistics(df: DataFrame, group_cols: Sequence[str], value: str
         )
         for i in range(len(probs))
     ]
-    stats = stats.select(*keys, "__n", F.array(*brackets).alias("__b"))
+    # One small row per group, used three times below: computed once and cut from lineage.
+    stats = materialize(stats.select(*keys, "__n", F.array(*brackets).alias("__b")))
 
     # Pass 2: keep only rows at or below each bracket's top; rows under the bracket become a
     # null "below" marker. The explode is pre-aggregated map side before the shuffle.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelens.functions.columns import col
-from tablelens.session import ensure_checkpoint_dir, ship_package
+from tablelens.session import materialize, ship_package
 
 NAMED_REDUCERS = {"sum": F.sum, "max": F.max, "min": F.min}
 
@@ -151,13 +151,12 @@ def iterate_until_stable(state: DataFrame, key: str, step: Callable[[DataFrame],
     Each round is one distributed job whose only result on the driver is the change (a scalar).
     Lineage is cut with ``checkpoint()`` every few rounds, in the shared checkpoint folder.
     """
-    ensure_checkpoint_dir(state.sparkSession)
-    current = state.select(col(key), col(value).cast("double").alias(value)).checkpoint(eager=True)
+    current = materialize(state.select(col(key), col(value).cast("double").alias(value)))
     rounds, change = 0, float("inf")
     while rounds < max_rounds:
         nxt = step(current).select(col(key), col(value).cast("double").alias(value))
         if rounds % checkpoint_every == checkpoint_every - 1:
-            nxt = nxt.checkpoint(eager=True)
+            nxt = materialize(nxt)
         else:
             nxt = nxt.cache()
         diff = (nxt.alias("n").join(current.alias("o"), F.col(f"n.{key}").eqNullSafe(F.col(f"o.{key}")), "full")

@@ -116,3 +116,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable ``checkpoint()`` in the shared
+    checkpoint folder. The input is persisted (memory, spilling to disk) while the checkpoint is
+    written, because checkpointing re-runs an unpersisted plan; the cache is released afterwards."""
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return staged.checkpoint(eager=True)
+    finally:
+        staged.unpersist()
