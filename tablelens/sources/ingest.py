@@ -21,11 +21,17 @@ def ingest_access_log(lines: DataFrame, parsed_path: str, quarantine_path: str,
                       keep: Sequence[str] = ("line_id", "source_file")) -> DataFrame:
     """Parse raw log lines once, write the valid requests and the quarantine of lines that do not
     parse (``line_id`` and the raw text), and return the request table as written."""
+    from pyspark import StorageLevel
+
     spark = lines.sparkSession
-    parsed = parse_access_log(lines, value, tuple(keep))
-    parsed.where("valid").select(*keep, *PARSED_COLUMNS).write.mode("overwrite").parquet(parsed_path)
-    (parsed.where(~F.col("valid")).select(*[k for k in keep if k == "line_id"], F.col("__line").alias("raw"))
-     .write.mode("overwrite").parquet(quarantine_path))
+    # Both outputs come from one parse: the parsed lines are kept (spilling to disk) for the two writes.
+    parsed = parse_access_log(lines, value, tuple(keep)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.where("valid").select(*keep, *PARSED_COLUMNS).write.mode("overwrite").parquet(parsed_path)
+        (parsed.where(~F.col("valid")).select(*[k for k in keep if k == "line_id"], F.col("__line").alias("raw"))
+         .write.mode("overwrite").parquet(quarantine_path))
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(parsed_path)
 
 
