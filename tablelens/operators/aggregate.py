@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablelens.functions.columns import col, nan_to_null, numeric_columns, present_value, string_columns
+from tablelens.functions.columns import col, numeric_columns, present_value, string_columns
 from tablelens.operators.quantiles import REPORT_ACCURACY, RankTarget, exact_order_statistics
 
 _AGGS: dict[str, Callable[[Column], Column]] = {
@@ -223,5 +223,5 @@ def median_of(value: str) -> Callable[[DataFrame, str], DataFrame]:
 __all__ = [
     "multi_level_agg", "auto_agg", "group_sum", "group_count", "distinct_count", "cube_agg", "rollup_agg",
     "pivot_agg", "time_bucket_agg", "group_percentiles", "percentile_label", "weighted_avg", "global_moments",
-    "exact_median", "grouped_apply", "median_of", "nan_to_null",
+    "exact_median", "grouped_apply", "median_of",
 ]
