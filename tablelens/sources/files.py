@@ -121,8 +121,10 @@ def sink_parquet(df: DataFrame, path: str) -> str:
 
 
 def printed_size_mb(df: DataFrame) -> DataFrame:
-    """One row ``size_mb``: total characters of every row printed as a JSON object, in MiB."""
-    chars = F.sum(F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+    """One row ``size_mb``: total characters of every row printed as a JSON object (null fields
+    included, so every column counts), in MiB."""
+    printed = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})
+    chars = F.sum(F.length(printed))
     return df.agg((F.coalesce(chars, F.lit(0)) / F.lit(1048576.0)).alias("size_mb"))
 
 
