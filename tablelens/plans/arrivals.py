@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import month_label, seconds_between
+from tablelens.functions.columns import hour_start, month_label, seconds_between
 from tablelens.plans.retail import current_transactions
 from tablelens.session import read_table, use_utc
 
@@ -81,3 +81,35 @@ SELECT s.cohort_month, a.month, count(*) AS active_customers, sizes.cohort_size,
 FROM active a JOIN s ON a.customer_id = s.customer_id JOIN sizes ON sizes.cohort_month = s.cohort_month
 GROUP BY s.cohort_month, a.month, sizes.cohort_size
 """
+
+
+def sensor_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: first and last UTC hour with a reading, hours with at least one reading, hours
+    missing in between, and the longest run of missing hours. Readings are first reduced to
+    distinct (sensor, hour) pairs, so the ordered window runs over hours of the time span (at most
+    8,784 per sensor and year) whatever the number of readings."""
+    use_utc(spark)
+    hours = (read_table(spark, data_dir, "sensor_readings")
+             .select("sensor_id", hour_start(F.col("read_at")).alias("hour")).distinct())
+    w = Window.partitionBy("sensor_id").orderBy("hour")
+    gaps = hours.withColumn(
+        "__gap", (F.unix_seconds("hour") - F.unix_seconds(F.lag("hour").over(w))) / 3600 - 1)
+    return (gaps.groupBy("sensor_id")
+            .agg(F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"),
+                 F.count(F.lit(1)).alias("hours_covered"),
+                 F.coalesce(F.max("__gap"), F.lit(0.0)).cast("long").alias("longest_gap_hours"))
+            .select("sensor_id", "first_hour", "last_hour", "hours_covered",
+                    ((F.unix_seconds("last_hour") - F.unix_seconds("first_hour")) / 3600 + 1
+                     - F.col("hours_covered")).cast("long").alias("hours_missing"),
+                    "longest_gap_hours"))
+
+
+SENSOR_GAP_REPORT_SQL = """
+WITH h AS (SELECT DISTINCT sensor_id, date_trunc('hour', read_at AT TIME ZONE 'UTC') AS hour FROM sensor_readings),
+ g AS (SELECT *, (epoch(hour) - epoch(lag(hour) OVER (PARTITION BY sensor_id ORDER BY hour))) / 3600 - 1 AS gap FROM h)
+SELECT sensor_id, min(hour) AT TIME ZONE 'UTC' AS first_hour, max(hour) AT TIME ZONE 'UTC' AS last_hour,
+  count(*) AS hours_covered,
+  CAST((epoch(max(hour)) - epoch(min(hour))) / 3600 + 1 - count(*) AS BIGINT) AS hours_missing,
+  CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap_hours
+FROM g GROUP BY sensor_id
+"""
