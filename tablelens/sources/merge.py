@@ -17,7 +17,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 
 from tablelens.operators.dedup import latest_per_key
 
@@ -28,13 +27,20 @@ def _log_path(root: str) -> str:
 
 def applied_batches(spark: SparkSession, root: str) -> list[str]:
     """Batch ids already applied, in application order."""
-    try:
-        rows = spark.read.schema("batch_id string, seq int").json(_log_path(root)).orderBy("seq").collect()
-    except AnalysisException:
+    if not _exists(spark, _log_path(root)):
         return []
+    rows = spark.read.schema("batch_id string, seq int").json(_log_path(root)).orderBy("seq").collect()
     return [r["batch_id"] for r in rows]
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it (local, HDFS, S3)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def current_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The table after the last applied batch (None before the first)."""
     done = applied_batches(spark, root)
