@@ -39,10 +39,16 @@ def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
     return int(top or 0)
 
 
+WINDOW_ROWS_LIMIT_CONF = "spark.tablelens.window.rowsLimit"
+
+
 def window_fits(df: DataFrame, keys: Sequence[str], limit: int | None) -> bool:
-    """True when every key group is small enough for a plain window."""
-    bound = WINDOW_ROWS_LIMIT if limit is None else limit
-    return bound > 0 and largest_group(df, keys) <= bound
+    """True when every key group is small enough for a plain window. The bound is ``limit``, else
+    the session setting ``spark.tablelens.window.rowsLimit`` (size it to executor memory), else
+    ``WINDOW_ROWS_LIMIT``; 0 always takes the range-partitioned path."""
+    if limit is None:
+        limit = int(df.sparkSession.conf.get(WINDOW_ROWS_LIMIT_CONF, str(WINDOW_ROWS_LIMIT)))
+    return limit > 0 and largest_group(df, keys) <= limit
 
 
 def _surrogate(df: DataFrame, name: str, i: int) -> list[Column]:

@@ -362,3 +362,16 @@ def test_exact_group_percentiles_keep_null_group(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0), ("b", None)], "g string, v double")
     rows = {r["g"]: r["p50"] for r in aggregate.group_percentiles(df, "g", "v", [0.5], exact=True).collect()}
     assert rows == {None: 1.0, "a": 2.0, "b": None}
+
+
+def test_window_limit_comes_from_session_setting(spark):
+    from tablelens.operators.ordering import WINDOW_ROWS_LIMIT_CONF, window_fits
+    df = spark.range(10).withColumn("k", F.lit(1))
+    assert window_fits(df, ["k"], None)
+    spark.conf.set(WINDOW_ROWS_LIMIT_CONF, "5")
+    try:
+        assert not window_fits(df, ["k"], None)
+        got = windows.window_row_number(df, "k", [F.col("id")]).orderBy("id").collect()
+        assert [r["row_num"] for r in got] == list(range(1, 11))
+    finally:
+        spark.conf.unset(WINDOW_ROWS_LIMIT_CONF)
