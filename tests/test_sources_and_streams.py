@@ -152,3 +152,24 @@ def test_isolation_scores_rank_planted_outliers_first(spark):
     top = scored.sort_values("anomaly_score", ascending=False).head(3)["id"].tolist()
     assert sorted(top) == [2000, 2001, 2002]
     assert scored.set_index("id").loc[[2000, 2001, 2002], "is_anomaly"].all()
+
+
+def test_order_json_ingest_writes_clean_table_and_quarantine(spark, workdir):
+    from tablelens.sources.orders import ingest_orders_json
+    # Made-up order records for the test, as JSON Lines with a text order date.
+    lines = [
+        '{"order_id": 1, "customer_id": 10, "product_id": 100, "quantity": 2, "order_date": "2025-03-01", "status": " Shipped "}',
+        '{"order_id": 1, "customer_id": 10, "product_id": 100, "quantity": 2, "order_date": "2025-03-01", "status": " Shipped "}',
+        '{"order_id": 2, "customer_id": 11, "product_id": 100, "quantity": 1, "order_date": "31/02/2025", "status": "placed"}',
+        '{"order_id": 3, "customer_id": null, "product_id": 100, "quantity": 1, "order_date": "2025-03-02", "status": "placed"}',
+        '{"order_id": 4, "customer_id": 12, "product_id": 101, "quantity": -1, "order_date": "2025-03-02", "status": null}',
+        '{"order_id": 5, "customer_id": 12, "product_id": 101, "quantity": 3, "order_date": "2025-03-02T10:00:00Z"}',
+    ]
+    src = os.path.join(workdir, "orders.jsonl")
+    with open(src, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    clean = ingest_orders_json(spark, src, os.path.join(workdir, "clean"), os.path.join(workdir, "quarantine"))
+    got = sorted((r["order_id"], str(r["order_date"]), r["status"]) for r in clean.collect())
+    assert got == [(1, "2025-03-01", "shipped"), (5, "2025-03-02", None)]
+    reasons = {r["order_id"]: r["reason"] for r in spark.read.parquet(os.path.join(workdir, "quarantine")).collect()}
+    assert reasons == {2: "unparsable order_date", 3: "missing customer_id", 4: "quantity not positive"}
