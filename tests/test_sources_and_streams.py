@@ -173,3 +173,14 @@ def test_order_json_ingest_writes_clean_table_and_quarantine(spark, workdir):
     assert got == [(1, "2025-03-01", "shipped"), (5, "2025-03-02", None)]
     reasons = {r["order_id"]: r["reason"] for r in spark.read.parquet(os.path.join(workdir, "quarantine")).collect()}
     assert reasons == {2: "unparsable order_date", 3: "missing customer_id", 4: "quantity not positive"}
+
+
+def test_access_log_ingest_writes_requests_and_quarantine(spark, workdir):
+    from tablelens.sources.ingest import ingest_access_log
+    df = spark.createDataFrame([(i, "edge-01/access.log", v) for i, v in enumerate(LINES)],
+                               "line_id long, source_file string, value string")
+    requests = ingest_access_log(df, os.path.join(workdir, "req"), os.path.join(workdir, "bad"))
+    assert sorted(r["line_id"] for r in requests.collect()) == [0, 1, 2]
+    assert set(requests.columns) == {"line_id", "source_file", "ip", "ts", "method", "url", "protocol", "status", "size"}
+    bad = {r["line_id"]: r["raw"] for r in spark.read.parquet(os.path.join(workdir, "bad")).collect()}
+    assert sorted(bad) == [3, 4, 5, 6] and bad[4] == "#junk line" and bad[5] == ""
