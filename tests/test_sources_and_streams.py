@@ -184,3 +184,22 @@ def test_access_log_ingest_writes_requests_and_quarantine(spark, workdir):
     assert set(requests.columns) == {"line_id", "source_file", "ip", "ts", "method", "url", "protocol", "status", "size"}
     bad = {r["line_id"]: r["raw"] for r in spark.read.parquet(os.path.join(workdir, "bad")).collect()}
     assert sorted(bad) == [3, 4, 5, 6] and bad[4] == "#junk line" and bad[5] == ""
+
+
+def test_txn_stream_counts_a_repeat_split_across_deliveries_once(spark, workdir):
+    src, ck, out = (os.path.join(workdir, x) for x in ("src", "ck", "out"))
+    t0 = dt.datetime(2025, 5, 1, 10, 15)
+    schema = "txn_id long, sold_at timestamp, loaded_at timestamp, store_region string, sales_amount double"
+    first = [(1, t0, t0 + dt.timedelta(minutes=5), "west ", 10.0),
+             (2, t0 - dt.timedelta(days=3), t0 + dt.timedelta(minutes=6), "East", 5.0)]  # three days late
+    second = [(1, t0, t0 + dt.timedelta(minutes=5), "west ", 10.0),  # exact repeat of the first delivery
+              (3, t0, t0 + dt.timedelta(minutes=7), None, float("nan"))]
+    spark.createDataFrame(first, schema).write.mode("append").parquet(src)
+    jobs.txn_hourly_totals_stream(spark, src, ck, out)
+    spark.createDataFrame(second, schema).write.mode("append").parquet(src)
+    jobs.txn_hourly_totals_stream(spark, src, ck, out)
+    got = {(r["hour_start"], r["region"]): (r["txn_count"], r["amount_sum"])
+           for r in jobs.read_txn_hourly_totals(spark, out).collect()}
+    assert got == {(dt.datetime(2025, 5, 1, 10), "West"): (1, 10.0),
+                   (dt.datetime(2025, 4, 28, 10), "East"): (1, 5.0),
+                   (dt.datetime(2025, 5, 1, 10), None): (1, None)}
