@@ -203,3 +203,18 @@ def test_txn_stream_counts_a_repeat_split_across_deliveries_once(spark, workdir)
     assert got == {(dt.datetime(2025, 5, 1, 10), "West"): (1, 10.0),
                    (dt.datetime(2025, 4, 28, 10), "East"): (1, 5.0),
                    (dt.datetime(2025, 5, 1, 10), None): (1, None)}
+
+
+def test_merge_redoes_a_batch_interrupted_before_its_log_entry(spark, workdir):
+    t = dt.datetime(2025, 1, 1)
+    schema = "txn_id long, loaded_at timestamp, amount double"
+    b0 = spark.createDataFrame([(1, t, 1.0), (2, t, 2.0)], schema)
+    b1 = spark.createDataFrame([(1, t + dt.timedelta(hours=1), 9.0)], schema)
+    root = os.path.join(workdir, "m")
+    merge.apply_batch(spark, root, "b0", b0, "txn_id", "loaded_at")
+    # A run that stopped after writing b1's snapshot but before recording b1: a partial, wrong snapshot.
+    b0.limit(1).write.mode("overwrite").parquet(os.path.join(root, "snapshots", "b1"))
+    assert merge.applied_batches(spark, root) == ["b0"]
+    table = merge.merge_batches(spark, root, [("b0", b0), ("b1", b1)], "txn_id", "loaded_at")
+    assert sorted((r["txn_id"], r["amount"]) for r in table.collect()) == [(1, 9.0), (2, 2.0)]
+    assert merge.applied_batches(spark, root) == ["b0", "b1"]
