@@ -24,26 +24,33 @@ EQUIVALENT = (
     ("merchantibility", "merchantability"),
 )
 
-#: lines that name the holder of a copyright
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|\(c\)|©|all rights reserved)[^\n]*$"
+#: what a line that names the holder of a copyright holds besides "copyright", "(c)" or its sign
+_OWNER = r"\d{4}|\(c\)|©|all rights reserved"
 
 
-def canonical(text: Column) -> Column:
-    """The canonical form of a text: letters and digits of all lines but copyright lines, lower-cased,
-    in American spelling, words one space apart."""
-    lower = F.lower(text)
-    owned = lower.contains("copyright") | lower.contains("(c)") | lower.contains("©")
-    lower = F.when(owned, F.regexp_replace(lower, COPYRIGHT_LINE, "")).otherwise(lower)
-    plain = F.concat(F.trim(F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+def _canonical_line(line: Column) -> Column:
+    """A lower-cased line's letters and digits, words one space apart; empty for a copyright line."""
+    owned = (line.contains("copyright") | line.contains("(c)") | line.contains("©")) & line.rlike(_OWNER)
+    plain = F.concat(F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for other, usual in EQUIVALENT:
         plain = F.replace(plain, F.lit(other), F.lit(usual))
-    return F.trim(plain)
+    return F.when(owned, F.lit("")).otherwise(F.trim(plain))
+
+
+def canonical_lines(text: Column) -> Column:
+    """The canonical form of each line of a text: letters and digits, lower-cased, in American spelling,
+    without copyright lines and empty lines. Joined by spaces they are the text's canonical form."""
+    return F.filter(F.transform(F.split(F.lower(text), "\n"), _canonical_line), lambda line: line != "")
+
+
+def _digest(canonical: Column) -> Column:
+    return F.sha2(canonical, 256)
 
 
 def known_digests(spark: SparkSession, licenses: Iterable[tuple[str, str]] = KNOWN_LICENSES) -> DataFrame:
     """(license, digest) of known licence texts; texts with the same canonical form give one row."""
     texts = spark.createDataFrame(list(licenses), "license string, text string")
-    return texts.groupBy(F.sha2(canonical(F.col("text")), 256).alias("digest")).agg(F.min("license").alias("license"))
+    return texts.groupBy(_digest(F.array_join(canonical_lines(F.col("text")), " ")).alias("digest")).agg(F.min("license").alias("license"))
 
 
 def find_licenses(docs: DataFrame, licenses: Iterable[tuple[str, str]] = KNOWN_LICENSES, key: str = "doc_id",
@@ -54,13 +61,12 @@ def find_licenses(docs: DataFrame, licenses: Iterable[tuple[str, str]] = KNOWN_L
     lines are. Null and empty texts have none; rows that repeat a key count as one document. The list
     of licences is part of the program, so its digests are small enough to go to every task."""
     known = F.broadcast(known_digests(docs.sparkSession, licenses))
-    lines = F.split(F.col("text"), "\n")
-    whole = F.struct(F.lit(True).alias("whole"), F.col("text").alias("text"))
-    parts = F.when(F.size(lines) > 1, F.transform(lines, lambda x: F.struct(F.lit(False).alias("whole"), x.alias("text"))))
-    units = (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
-             .select("key", F.explode(F.concat(F.array(whole), F.coalesce(parts, F.array().cast(
-                 "array<struct<whole:boolean,text:string>>")))).alias("unit")))
-    found = units.select("key", "unit.whole", F.sha2(canonical(F.col("unit.text")), 256).alias("digest")).join(known, "digest")
+    # whole text first, then its lines; a single line is the whole text
+    parts = F.get(F.transform(F.array(canonical_lines(F.col(text))), lambda lines: F.concat(
+        F.array(_digest(F.array_join(lines, " "))),
+        F.when(F.size(lines) > 1, F.transform(lines, _digest)).otherwise(F.array().cast("array<string>")))), 0)
+    units = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.posexplode(parts).alias("at", "digest"))
+    found = units.join(known, "digest").select("key", "license", (F.col("at") == 0).alias("whole"))
     return found.groupBy("key", "license").agg(
         F.max("whole").alias("whole_text"), F.count(F.when(~F.col("whole"), 1)).alias("n_lines")).withColumnRenamed("key", key)
 
