@@ -30,6 +30,9 @@ SEED = 42
 #: variants shared by more fingerprints than this are searched through surrounding points
 DENSE_VARIANT = 256
 
+#: dropped keys up to which they are copied to every task (about 32 bytes each)
+BROADCAST_KEYS = 2_000_000
+
 #: shingles hashed at a time, which bounds the memory that one long text needs
 BLOCK = 1 << 16
 
@@ -139,16 +142,18 @@ def keep_one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     Rows that repeat a key count as copies of one document and leave one row. Rows without a key
     cannot be told apart; they stay only if no member of their group has a key, and then as one row."""
-    groups = near_duplicates(docs, key, text).where(F.col(key).eqNullSafe(F.col("component_id")))
-    kept = staged(groups.groupBy(F.col(key).alias("__kept")).agg((F.count("*") > 1).alias("__repeats")), "kept-keys")
-
-    def rows_of(keys):
-        return docs.join(keys, docs[key].eqNullSafe(keys["__kept"]), "left_semi")
-
-    repeated = kept.where("__repeats")
-    if repeated.isEmpty():
-        return rows_of(kept)
-    return rows_of(kept.where("not __repeats")).unionByName(rows_of(repeated).dropDuplicates([key]))
+    own = F.col(key).eqNullSafe(F.col("component_id"))
+    fates = staged(near_duplicates(docs, key, text).groupBy(F.col(key).alias("__key")).agg(
+        F.max(own).alias("kept"), F.count("*").alias("rows")).where("not kept or rows > 1"), "dropped-keys")
+
+    def rows_with(keys: DataFrame, how: str) -> DataFrame:
+        # few keys go to every task, so that the texts need not be shuffled to meet them
+        side = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+        return docs.join(side, docs[key].eqNullSafe(side["__key"]), how)
+
+    single = rows_with(fates.select("__key"), "left_anti")
+    repeated = fates.where("kept").select("__key")
+    return single if repeated.isEmpty() else single.unionByName(rows_with(repeated, "left_semi").dropDuplicates([key]))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
