@@ -34,10 +34,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = staged(ends.where("node <> other")
                    .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
                    .distinct(), "links")
-    if edges.isEmpty():
-        return edges.select("node", F.col("other").alias("component"))
-    state = None
-    while True:
+    state = (0, None)
+    while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         large = staged(_contract(both, F.col("other") > F.col("node")).where("node <> other").distinct(), "large-star")
         # each node keeps a link to its smallest neighbour, and its other smaller neighbours follow it
@@ -45,5 +43,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         edges = staged(_contract(large, F.lit(True)).where("node <> other").unionByName(own).distinct(), "small-star")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if now == state:
-            return edges.select("node", F.col("other").alias("component"))
+            break
         state = now
+    centres = edges.select(F.col("other").alias("node")).distinct().withColumn("component", F.col("node"))
+    return edges.select("node", F.col("other").alias("component")).unionByName(centres)
