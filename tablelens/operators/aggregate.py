@@ -209,7 +209,8 @@ def grouped_apply(df: DataFrame, key: Column, key_name: str,
         result = keyed.groupBy(key_name).agg(aggregate.alias(out))
     else:
         result = aggregate(keyed, key_name)
-    return counts.join(result, on=key_name, how="left")
+    result = result.withColumnRenamed(key_name, "__key")
+    return counts.join(result, F.col(key_name).eqNullSafe(F.col("__key")), "left").drop("__key")
 
 
 def median_of(value: str) -> Callable[[DataFrame, str], DataFrame]:

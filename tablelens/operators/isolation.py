@@ -104,8 +104,9 @@ def isolation_scores(df: DataFrame, features: Sequence[str], trees: int = 100, s
     if total == 0:
         raise ValueError("no complete rows to train on")
     fraction = min(1.0, 2.0 * cap / total)
-    # The training sample is bounded by the cap: this limit is the sampling step itself.
-    sample = complete.sample(False, fraction, seed).limit(cap).toPandas().to_numpy(dtype=float)
+    # The training sample is bounded by the cap and drawn evenly from the whole table.
+    drawn = complete.sample(False, fraction, seed).withColumn("__u", F.rand(seed + 1))
+    sample = drawn.orderBy("__u").limit(cap).drop("__u").toPandas().to_numpy(dtype=float)
     forest = fit_forest(sample, trees, sample_size, seed)
     norm = average_path(min(sample_size, len(sample)))
     names = [f"__f{i}" for i in range(len(feats))]

@@ -24,33 +24,6 @@ from tablelens.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id() = partition id << 33 | row number in partition
 
-# Largest partition-key group that a plain window may hold in one task. A window buffers its
-# whole key group (spilling to disk), so above this the range-partitioned path is used instead.
-WINDOW_ROWS_LIMIT = 2_000_000
-
-
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows in the largest group of ``keys`` (all rows when there are no keys): one aggregation
-    with map-side partial counts; only a single number reaches the driver."""
-    if not keys:
-        return int(df.agg(F.count(F.lit(1))).collect()[0][0])
-    counts = df.groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias("__n"))
-    top = counts.agg(F.max("__n")).collect()[0][0]
-    return int(top or 0)
-
-
-WINDOW_ROWS_LIMIT_CONF = "spark.tablelens.window.rowsLimit"
-
-
-def window_fits(df: DataFrame, keys: Sequence[str], limit: int | None) -> bool:
-    """True when every key group is small enough for a plain window. The bound is ``limit``, else
-    the session setting ``spark.tablelens.window.rowsLimit`` (size it to executor memory), else
-    ``WINDOW_ROWS_LIMIT``; 0 always takes the range-partitioned path."""
-    if limit is None:
-        limit = int(df.sparkSession.conf.get(WINDOW_ROWS_LIMIT_CONF, str(WINDOW_ROWS_LIMIT)))
-    return limit > 0 and largest_group(df, keys) <= limit
-
-
 def _surrogate(df: DataFrame, name: str, i: int) -> list[Column]:
     """Non-null join keys standing for a nullable partition key: (is null, value or a default)."""
     dtype = df.schema[name].dataType
@@ -80,22 +53,13 @@ def sorted_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
 
 
 def running_totals(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Column],
-                   values: Mapping[str, Column], window_rows_limit: int | None = None) -> DataFrame:
+                   values: Mapping[str, Column]) -> DataFrame:
     """Add, for each ``name -> expr`` in ``values``, the running sum of ``expr`` over this row and
     every earlier row of its partition in ``order`` (a ROWS frame), as column ``name``; null while
     only nulls have been seen. Also adds ``__rn``, the 1-based row number in the partition.
-    ``order`` must be a total order for the result to be deterministic.
-
-    When the largest partition has at most ``window_rows_limit`` rows (default
-    ``WINDOW_ROWS_LIMIT``) a plain window is used; otherwise the range-partitioned slices."""
+    ``order`` must be a total order for the result to be deterministic."""
     keys = list(partition_cols)
     names = list(values)
-    if window_fits(df, keys, window_rows_limit):
-        w = (Window.partitionBy(*[col(k) for k in keys]) if keys else Window.partitionBy()).orderBy(*order)
-        frame = w.rowsBetween(Window.unboundedPreceding, 0)
-        return df.select(*[col(c) for c in df.columns if c not in names],
-                         F.row_number().over(w).alias("__rn"),
-                         *[F.sum(e).over(frame).alias(n) for n, e in values.items()])
     vcols = [f"__v{i}" for i in range(len(names))]
     base = df.select("*", *[e.alias(v) for v, e in zip(vcols, values.values())])
     surrogates = [s for i, k in enumerate(keys) for s in _surrogate(base, k, i)]
@@ -130,13 +94,9 @@ def running_totals(df: DataFrame, partition_cols: Sequence[str], order: Sequence
     return joined.select(*[col(c) for c in keep], *outs)
 
 
-def with_row_index(df: DataFrame, order: Sequence[Column], name: str = "row_index",
-                   window_rows_limit: int | None = None) -> DataFrame:
-    """Add a 0-based global row index in ``order`` (which should be total). A table of at most
-    ``window_rows_limit`` rows is numbered by one ordered window; a larger one through sorted,
-    checkpointed partitions and their offsets."""
-    if window_fits(df, [], window_rows_limit):
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)) - 1)
+def with_row_index(df: DataFrame, order: Sequence[Column], name: str = "row_index") -> DataFrame:
+    """Add a 0-based global row index in ``order`` (which should be total), from sorted, checkpointed
+    partitions and their offsets."""
     s = sorted_positions(df, order)
     counts = s.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select("__p", F.coalesce(

@@ -124,13 +124,13 @@ def _matrix(df: DataFrame, cols: list[str], kind: str, values: dict[str, Column]
 
     Co-moments lose digits when values sit far from zero relative to their spread (ids near 3e12
     varying by thousands). Both statistics are shift-invariant, so each column is first shifted by
-    a nearby constant: the mean of the first rows read (a bounded ``limit`` read, not a pass).
+    its mean, taken over all finite values.
     Ranks (``shift=False``) never sit far from zero relative to their spread."""
     xs = values or {c: present_value(df, c) for c in cols}
     spark = df.sparkSession
     if shift:
-        probe = df.select(*[xs[c].alias(f"__x{i}") for i, c in enumerate(cols)]).limit(100)
-        head = probe.agg(*[F.avg(f"__x{i}").alias(f"s{i}") for i in range(len(cols))]).collect()[0]
+        finite = [F.when(F.abs(xs[c].cast("double")) < float("inf"), xs[c]) for c in cols]
+        head = df.agg(*[F.avg(x).alias(f"s{i}") for i, x in enumerate(finite)]).collect()[0]
         xs = {c: xs[c] - F.lit(float(head[f"s{i}"] or 0.0)) for i, c in enumerate(cols)}
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
     entries = F.array(*[F.struct(F.lit(p).alias("p"), xs[cols[i]].alias("x"), xs[cols[j]].alias("y"))
@@ -142,8 +142,10 @@ def _matrix(df: DataFrame, cols: list[str], kind: str, values: dict[str, Column]
         value = F.when(F.col("n") > 1, F.col("cxy"))
     else:
         defined = (F.col("n") > 1) & (F.col("vx") > 0) & (F.col("vy") > 0)
-        r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy"))))
-        value = F.when(defined, F.when(F.col("diag"), F.lit(1.0)).otherwise(r))
+        ratio = F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy"))
+        r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))
+        # an infinite value leaves no correlation to speak of
+        value = F.when(defined & ~F.isnan(ratio), F.when(F.col("diag"), F.lit(1.0)).otherwise(r))
     index = {pair: p for p, pair in enumerate(pairs)}
     grid = spark.createDataFrame(
         [(a, b, index[(min(i, j), max(i, j))], i == j, i * len(cols) + j)
@@ -282,9 +284,13 @@ def histogram_all(df: DataFrame, columns: Sequence[str] | None = None, bins: int
     long = _long_values(df, cols).where(F.col("v").isNotNull())
     lims = long.groupBy("column_name", "__pos").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     lims = lims.withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    b = F.when(F.col("w") > 0, F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")), F.lit(bins - 1))) \
-        .otherwise(F.lit(0)).cast("int")
-    counted = (long.join(lims.select("column_name", "lo", "w"), "column_name")
+    near = F.floor((F.col("v") - F.col("lo")) / F.col("w"))
+    # rounding can put a value on an edge into the bin beside its own
+    exact = (near - (F.col("v") < F.col("lo") + near * F.col("w")).cast("int")
+             + (F.col("v") >= F.col("lo") + (near + 1) * F.col("w")).cast("int"))
+    b = F.when(F.col("w") > 0, F.least(exact, F.lit(bins - 1))).otherwise(F.lit(0)).cast("int")
+    # one row of limits per column
+    counted = (long.join(F.broadcast(lims.select("column_name", "lo", "w")), "column_name")
                .groupBy("column_name", b.alias("bin")).agg(F.count(F.lit(1)).alias("count")))
     grid = lims.select("column_name", "__pos", "lo", "w",
                        F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))

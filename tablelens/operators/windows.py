@@ -5,8 +5,9 @@ so that a partition key with few values (or one hot value) never lands in a sing
 the RANGE-frame cumulative sum work on the table of distinct (partition, value) pairs with their
 counts, which is usually far smaller than the rows, and join the result back.
 
-Moving averages and the decomposition frames are differences of prefix sums: the running sums
-come from the same skew-safe machinery, and the frame ends are lookups on (key, position).
+Moving averages and trends are ordinary sliding windows over slices of each series. Rows near a
+slice's edge are copied into the neighbouring slice and dropped again after the window, so every row
+sees its whole frame and a long series is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import col
-from tablelens.operators.ordering import running_totals, window_fits
+from tablelens.operators.ordering import running_totals
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,92 +32,64 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return out
 
 
-def window_rank(df: DataFrame, partition_col: str, order_col: str, out: str = "rank",
-                window_rows_limit: int | None = None) -> DataFrame:
+def window_rank(df: DataFrame, partition_col: str, order_col: str, out: str = "rank") -> DataFrame:
     """``rank`` within each partition by ``order_col`` descending (nulls last, NaN first): one plus
     the number of rows of the partition with a strictly greater value, so ties share a rank and
     leave a gap."""
     distinct = df.groupBy(col(partition_col), col(order_col)).agg(F.count(F.lit(1)).alias("__cnt"))
     ranked = running_totals(distinct, [partition_col], [col(order_col).desc_nulls_last()],
-                            {"__upto": F.col("__cnt")}, window_rows_limit)
+                            {"__upto": F.col("__cnt")})
     ranked = ranked.select(partition_col, order_col,
                            (F.col("__upto") - F.col("__cnt") + 1).cast("int").alias(out))
     return _null_safe_join(df, ranked, [partition_col, order_col])
 
 
-def window_row_number(df: DataFrame, partition_col: str, order: Sequence[Column], out: str = "row_num",
-                      window_rows_limit: int | None = None) -> DataFrame:
+def window_row_number(df: DataFrame, partition_col: str, order: Sequence[Column], out: str = "row_num") -> DataFrame:
     """1-based position within each partition in ``order`` (give tie-breakers for determinism)."""
-    res = running_totals(df, [partition_col], order, {}, window_rows_limit)
+    res = running_totals(df, [partition_col], order, {})
     return res.withColumn(out, F.col("__rn").cast("int")).drop("__rn")
 
 
-def window_cumsum(df: DataFrame, partition_col: str, order_col: str, out: str = "cumsum",
-                  window_rows_limit: int | None = None) -> DataFrame:
+def window_cumsum(df: DataFrame, partition_col: str, order_col: str, out: str = "cumsum") -> DataFrame:
     """Sum of ``order_col`` over the rows of the partition whose value is greater than or equal to
     this row's (descending RANGE frame: tied rows share one total; null rows get the partition's
     whole sum)."""
     distinct = df.groupBy(col(partition_col), col(order_col)).agg(F.sum(col(order_col)).alias("__s"))
     summed = running_totals(distinct, [partition_col], [col(order_col).desc_nulls_last()],
-                            {out: F.col("__s")}, window_rows_limit)
+                            {out: F.col("__s")})
     summed = summed.select(partition_col, order_col, out)
     return _null_safe_join(df, summed, [partition_col, order_col])
 
 
-def running_total(df: DataFrame, partition_col: str, order: Sequence[Column], value: str,
-                  window_rows_limit: int | None = None) -> DataFrame:
+def running_total(df: DataFrame, partition_col: str, order: Sequence[Column], value: str) -> DataFrame:
     """Add ``{value}_running_total``: the sum of non-null ``value`` over this row and all earlier
     rows of its partition in ``order`` (ROWS frame), null until the first non-null value."""
-    return running_totals(df, [partition_col], order, {f"{value}_running_total": col(value)},
-                          window_rows_limit).drop("__rn")
-
-
-def _with_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,
-                 limit: int | None = 0) -> DataFrame:
-    """Rows with ``__rn`` (1-based position within the key in ``order``), ``__ps`` (running sum of the
-    value, nulls as 0) and ``__pc`` (running count of non-null values), from the skew-safe running
-    totals."""
-    v = col(value)
-    return running_totals(df, list(keys), order, {
-        "__ps": F.coalesce(v.cast("double"), F.lit(0.0)),
-        "__pc": F.when(v.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long"),
-    }, window_rows_limit=limit)
-
-
-def _lookup(rows: DataFrame, prefix: DataFrame, keys: Sequence[str], at: Column, tag: str) -> DataFrame:
-    """Attach the prefix sum and count at position ``at`` of the same key (0 before the first row)
-    as ``__ps_{tag}`` / ``__pc_{tag}``. Positions are unique within a key, so this join has no hot
-    key even when one key holds most rows."""
-    look = prefix.select(*[col(k).alias(f"__lk{i}") for i, k in enumerate(keys)],
-                         F.col("__rn").alias(f"__at_{tag}"), F.col("__ps").alias(f"__ps_{tag}"),
-                         F.col("__pc").alias(f"__pc_{tag}"))
-    staged = rows.withColumn(f"__want_{tag}", at)
-    cond = staged[f"__want_{tag}"] == look[f"__at_{tag}"]
-    for i, k in enumerate(keys):
-        cond = cond & staged[k].eqNullSafe(look[f"__lk{i}"])
-    joined = staged.join(look, cond, "left").drop(*[f"__lk{i}" for i in range(len(keys))], f"__at_{tag}",
-                                                   f"__want_{tag}")
-    return (joined.withColumn(f"__ps_{tag}", F.coalesce(f"__ps_{tag}", F.lit(0.0)))
-            .withColumn(f"__pc_{tag}", F.coalesce(f"__pc_{tag}", F.lit(0))))
+    return running_totals(df, [partition_col], order, {f"{value}_running_total": col(value)}).drop("__rn")
+
+
+# Rows of one series that a single sliding-window task group holds.
+SLICE_ROWS = 100_000
+
+
+def sliding_mean(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, before: int,
+                 after: int, out: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Add ``out``, the mean of the non-null values from ``before`` rows before to ``after`` rows after
+    each row of its series in ``order`` (which should be total), and ``__rn``, the 1-based position in
+    the series. A NaN makes the means of just those frames NaN that hold it."""
+    placed = running_totals(df, keys, order, {})
+    at = F.col("__rn") - 1
+    slices = F.sequence(F.floor(F.greatest(at - after, F.lit(0)) / slice_rows), F.floor((at + before) / slice_rows))
+    copied = placed.select("*", F.explode(slices).alias("__slice"))
+    frame = Window.partitionBy(*[col(k) for k in keys], "__slice").orderBy("__rn").rowsBetween(-before, after)
+    averaged = copied.withColumn(out, F.avg(col(value)).over(frame))
+    return averaged.where(F.col("__slice") == F.floor(at / slice_rows)).drop("__slice")
 
 
 def moving_avg(df: DataFrame, partition_col: str, order: Sequence[Column], value: str,
-               window_size: int = 3, window_rows_limit: int | None = None) -> DataFrame:
+               window_size: int = 3) -> DataFrame:
     """Add ``moving_avg_{value}``: mean of non-null values over this row and up to
-    ``window_size - 1`` preceding rows of the partition (``order`` should be total).
-
-    Computed as a difference of prefix sums: the running sum and count come from the skew-safe
-    running totals, and the prefix ``window_size`` rows back is a lookup on (key, position), so a
-    partition holding most rows is still spread over many tasks. Partitions no larger than
-    ``window_rows_limit`` rows use a plain sliding window instead."""
-    if window_fits(df, [partition_col], window_rows_limit):
-        w = Window.partitionBy(col(partition_col)).orderBy(*order).rowsBetween(1 - window_size, 0)
-        return df.withColumn(f"moving_avg_{value}", F.avg(col(value)).over(w))
-    pre = _with_prefix(df, [partition_col], order, value)
-    out = _lookup(pre, pre, [partition_col], F.col("__rn") - window_size, "back")
-    n = F.col("__pc") - F.col("__pc_back")
-    avg = F.when(n > 0, (F.col("__ps") - F.col("__ps_back")) / n)
-    return out.withColumn(f"moving_avg_{value}", avg).select(*df.columns, f"moving_avg_{value}")
+    ``window_size - 1`` preceding rows of the partition (``order`` should be total)."""
+    return sliding_mean(df, [partition_col], order, value, window_size - 1, 0, f"moving_avg_{value}").drop("__rn")
 
 
 def trend_frame(period: int) -> tuple[int, int]:
@@ -126,33 +99,16 @@ def trend_frame(period: int) -> tuple[int, int]:
 
 
 def seasonal_decompose(df: DataFrame, series_cols: Sequence[str], order: Sequence[Column], value: str,
-                       period: int = 24, window_rows_limit: int | None = None) -> DataFrame:
+                       period: int = 24) -> DataFrame:
     """Additive decomposition by position within each series: ``trend`` (centred moving mean over
     the rows that exist), ``detrended``, ``seasonal`` (mean detrended value of the series' rows with
     the same position mod ``period``, not re-centred) and ``residual``. ``value`` must be non-null.
 
-    The trend is a difference of prefix sums at the frame's two ends (lookups on series and
-    position), and the seasonal means a ``groupBy`` on (series, phase) joined back, so neither a
-    long series nor the phase is ever a single window task. Series no longer than
-    ``window_rows_limit`` rows use plain windows for position and trend."""
+    The seasonal means are a ``groupBy`` on (series, phase) joined back, so neither a long series nor
+    a phase is ever a single window task."""
     lo, hi = trend_frame(period)
     keys = list(series_cols)
-    if window_fits(df, keys, window_rows_limit):
-        w_pos = (Window.partitionBy(*[col(k) for k in keys]) if keys else Window.partitionBy()).orderBy(*order)
-        pre = (df.withColumn("__rn", F.row_number().over(w_pos))
-               .withColumn("trend", F.avg(col(value)).over(w_pos.rowsBetween(lo, hi))))
-        return _seasonal_parts(pre, df.columns, keys, value, period)
-    pre = _with_prefix(df, keys, order, value)
-    sizes = pre.groupBy(*[col(k) for k in keys]).agg(F.max("__rn").alias("__len"))
-    if keys:
-        pre = _null_safe_join(pre, sizes, keys)
-    else:
-        pre = pre.withColumn("__len", sizes.scalar())
-    top = F.least(F.col("__rn") + hi, F.col("__len"))
-    bottom = F.greatest(F.col("__rn") + lo, F.lit(1)) - 1
-    framed = _lookup(_lookup(pre, pre, keys, top, "top"), pre, keys, bottom, "bottom")
-    trend = (F.col("__ps_top") - F.col("__ps_bottom")) / (F.col("__pc_top") - F.col("__pc_bottom"))
-    return _seasonal_parts(framed.withColumn("trend", trend), df.columns, keys, value, period)
+    return _seasonal_parts(sliding_mean(df, keys, order, value, -lo, hi, "trend"), df.columns, keys, value, period)
 
 
 def _seasonal_parts(pre: DataFrame, columns: Sequence[str], keys: Sequence[str], value: str,

@@ -17,7 +17,7 @@ SELECT s.country, p.category, count(*) AS txns, sum(t.sales_amount) AS sales
 FROM retail_txns t
 JOIN shoppers s ON t.customer_id = s.customer_id
 JOIN product_catalog p ON t.product_id = p.product_id
-WHERE t.sales_amount > :min_amount
+WHERE t.sales_amount > :min_amount AND NOT isnan(t.sales_amount)
 GROUP BY s.country, p.category
 """
 

@@ -176,7 +176,8 @@ def txn_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 TXN_HISTOGRAMS_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS column_name, g.bin, l.lo + g.bin * l.w AS bin_start, l.lo + (g.bin + 1) * l.w AS bin_end,
   (SELECT count(*) FROM (SELECT {_present(c)} AS x FROM retail_txns) v
-   WHERE x IS NOT NULL AND CASE WHEN l.w > 0 THEN least(floor((x - l.lo) / l.w), 29) ELSE 0 END = g.bin) AS count
+   WHERE x IS NOT NULL AND (l.w = 0 AND g.bin = 0 OR l.w > 0
+     AND (x >= l.lo + g.bin * l.w OR g.bin = 0) AND (x < l.lo + (g.bin + 1) * l.w OR g.bin = 29))) AS count
 FROM (SELECT min(x) AS lo, (max(x) - min(x)) / 30 AS w FROM (SELECT {_present(c)} AS x FROM retail_txns)) l,
   range(30) g(bin) WHERE l.lo IS NOT NULL""" for c in TXN_NUMERIC)
 

@@ -155,12 +155,13 @@ TXN_PREVIEW_SQL = TXN_PREVIEW_SQL.replace("SELECT t.*,", "SELECT t.* EXCLUDE (rn
 
 def txn_random_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 10 % Bernoulli sample of the transactions (seed 42)."""
-    return sampling.sample_random(_table(spark, data_dir, "retail_txns"), 0.1, 42)
+    return sampling.sample_random(_table(spark, data_dir, "retail_txns"), 0.1, 42, identity=sampling.PARQUET_ROW)
 
 
 def txn_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 10 % sample of every store region stratum (seed 42)."""
-    return sampling.sample_stratified(_table(spark, data_dir, "retail_txns"), "store_region", 0.1, 42)
+    return sampling.sample_stratified(_table(spark, data_dir, "retail_txns"), "store_region", 0.1, 42,
+                                      identity=sampling.PARQUET_ROW)
 
 
 def txn_systematic_sample(spark: SparkSession, data_dir: str) -> DataFrame:

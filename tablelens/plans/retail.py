@@ -43,7 +43,7 @@ def customer_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current_transactions(_table(spark, data_dir, "retail_txns"),
                                ["customer_id", "sales_amount", "discount_percent", "sold_at"])
     per_customer = (cur.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-                    .agg(F.count(F.lit(1)).alias("txns"), F.sum(net_amount()).alias("net_spend"),
+                    .agg(F.count(F.lit(1)).alias("txns"), F.sum(nan_to_null(net_amount())).alias("net_spend"),
                          F.min("sold_at").alias("first_purchase"), F.max("sold_at").alias("last_purchase")))
     shoppers = _table(spark, data_dir, "shoppers").select("customer_id", "country")
     return (per_customer.join(shoppers, "customer_id", "left")
@@ -52,7 +52,7 @@ def customer_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CUSTOMER_SPEND_PROFILE_SQL = CURRENT_SQL + """
 SELECT c.customer_id, s.country, c.txns, c.net_spend, c.first_purchase, c.last_purchase FROM
- (SELECT customer_id, count(*) AS txns, sum(sales_amount * (1.0 - discount_percent / 100.0)) AS net_spend,
+ (SELECT customer_id, count(*) AS txns, sum(CASE WHEN isnan(sales_amount) THEN NULL ELSE sales_amount * (1.0 - discount_percent / 100.0) END) AS net_spend,
          min(sold_at) AS first_purchase, max(sold_at) AS last_purchase
   FROM cur WHERE customer_id IS NOT NULL GROUP BY customer_id) c
 LEFT JOIN shoppers s ON s.customer_id = c.customer_id
@@ -107,7 +107,7 @@ def top_products_by_region(spark: SparkSession, data_dir: str, top: int = 5) ->
     cur = current_transactions(_table(spark, data_dir, "retail_txns"),
                                ["store_region", "product_id", "sales_amount", "discount_percent"])
     revenue = (cur.select(title_label(F.col("store_region")).alias("region"), "product_id",
-                          net_amount().alias("net"))
+                          nan_to_null(net_amount()).alias("net"))
                .where(F.col("region").isNotNull() & F.col("product_id").isNotNull())
                .groupBy("region", "product_id").agg(F.sum("net").alias("net_revenue")))
     w = Window.partitionBy("region").orderBy(F.col("net_revenue").desc_nulls_last(), F.col("product_id"))
@@ -120,7 +120,7 @@ def top_products_by_region(spark: SparkSession, data_dir: str, top: int = 5) ->
 
 TOP_PRODUCTS_BY_REGION_SQL = CURRENT_SQL + f"""
 , r AS (SELECT {_TITLE_SQL.format(c='store_region')} AS region, product_id,
-          sum(sales_amount * (1.0 - discount_percent / 100.0)) AS net_revenue
+          sum(CASE WHEN isnan(sales_amount) THEN NULL ELSE sales_amount * (1.0 - discount_percent / 100.0) END) AS net_revenue
         FROM cur WHERE store_region IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2),
  k AS (SELECT *, row_number() OVER (PARTITION BY region ORDER BY net_revenue DESC NULLS LAST, product_id) AS rank FROM r)
 SELECT k.region, CAST(k.rank AS INTEGER) AS rank, k.product_id, trim(p.product_name) AS product_name, k.net_revenue

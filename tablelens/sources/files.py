@@ -8,6 +8,7 @@ target folder and write from the executors.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,10 @@ def format_of(path: str) -> str:
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = True,
-             multi_line: bool = False) -> DataFrame:
-    """CSV with a header row; types are inferred unless a schema is given. ``multi_line`` allows
-    quoted newlines but makes each file a single task, so it is off by default. An unquoted empty
+             multi_line: bool = True) -> DataFrame:
+    """CSV with a header row; types are inferred unless a schema is given. Quoted fields may hold
+    newlines, for which each file is read by one task; files known to hold none can be split with
+    ``multi_line=False``. An unquoted empty
     field is null and a quoted empty field ``""`` is the empty string, as the writer produces them;
     outer spaces are kept."""
     reader = (spark.read.option("header", header).option("multiLine", multi_line)
@@ -65,11 +67,19 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_by_extension(spark: SparkSession, path: str, schema: StructType | str | None = None,
-                      require_rows: bool = True) -> DataFrame:
-    """Read a table with the reader its extension names; an unknown extension is a ``ValueError``,
-    and so is an empty table when ``require_rows`` (decided from at most one row)."""
-    fmt = format_of(path)
-    if fmt == "csv":
+                      require_rows: bool = True, fmt: str | None = None,
+                      options: Mapping[str, str] | None = None) -> DataFrame:
+    """Read a table with the reader its extension names, or with ``fmt`` whatever the name says. Reader
+    ``options`` (a separator, an encoding) go to Spark's reader of that format as they are. An unknown
+    format is a ``ValueError``, and so is an empty table when ``require_rows`` (decided from at most
+    one row)."""
+    fmt = fmt or format_of(path)
+    if fmt not in FORMATS:
+        raise ValueError(f"unsupported format {fmt!r}")
+    if options:
+        reader = spark.read.format({"txt": "text", "avro": AVRO_FORMAT}.get(fmt, fmt)).options(**options)
+        df = (reader.schema(schema) if schema is not None else reader).load(path)
+    elif fmt == "csv":
         df = scan_csv(spark, path, schema)
     elif fmt == "json":
         df = scan_json(spark, path, schema)
@@ -96,7 +106,7 @@ def write_table(df: DataFrame, path: str, fmt: str | None = None, partition_by:
         (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
          .option("ignoreTrailingWhiteSpace", False).option("timestampFormat", TIMESTAMP_TEXT_FORMAT).csv(path))
     elif fmt == "json":
-        writer.option("timestampFormat", TIMESTAMP_TEXT_FORMAT).json(path)
+        writer.option("timestampFormat", TIMESTAMP_TEXT_FORMAT).option("ignoreNullFields", False).json(path)
     elif fmt == "parquet":
         writer.parquet(path)
     elif fmt == "avro":

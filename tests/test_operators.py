@@ -177,23 +177,20 @@ def test_distinct_count_counts_null_once(spark):
     assert aggregate.distinct_count(df, "r").collect()[0][0] == 3
 
 
-@pytest.mark.parametrize("limit", [None, 0], ids=["plain-window", "range-partitioned"])
-def test_cumsum_ties_share_total(spark, limit):
+def test_cumsum_ties_share_total(spark):
     df = spark.createDataFrame([("p", 30.0), ("p", 30.0), ("p", 10.0), ("p", None)], "k string, v double")
-    got = sorted((r["v"] is None, r["cumsum"]) for r in windows.window_cumsum(df, "k", "v", "cumsum", limit).collect())
+    got = sorted((r["v"] is None, r["cumsum"]) for r in windows.window_cumsum(df, "k", "v", "cumsum").collect())
     assert got == [(False, 60.0), (False, 60.0), (False, 70.0), (True, 70.0)]
 
 
-@pytest.mark.parametrize("limit", [None, 0], ids=["plain-window", "range-partitioned"])
-def test_rank_leaves_gaps_and_puts_nulls_last(spark, limit):
+def test_rank_leaves_gaps_and_puts_nulls_last(spark):
     df = spark.createDataFrame([("p", 5.0), ("p", 5.0), ("p", 1.0), ("p", None), ("q", 2.0), (None, 1.0)],
                                "k string, v double")
-    got = sorted((r["k"] or "", r["rank"]) for r in windows.window_rank(df, "k", "v", "rank", limit).collect())
+    got = sorted((r["k"] or "", r["rank"]) for r in windows.window_rank(df, "k", "v", "rank").collect())
     assert got == [("", 1), ("p", 1), ("p", 1), ("p", 3), ("p", 4), ("q", 1)]
 
 
-@pytest.mark.parametrize("limit", [None, 0], ids=["plain-window", "range-partitioned"])
-def test_running_totals_match_pandas_with_hot_key(spark, limit):
+def test_running_totals_match_pandas_with_hot_key(spark):
     rng = np.random.default_rng(3)
     n = 3000
     keys = np.where(rng.random(n) < 0.4, 0, rng.integers(1, 50, size=n))  # key 0 holds ~40 % of rows
@@ -201,27 +198,25 @@ def test_running_totals_match_pandas_with_hot_key(spark, limit):
     pdf = pd.DataFrame({"k": keys, "t": np.arange(n), "v": vals})
     df = spark.createDataFrame(pdf).repartition(7)
     df = df.withColumn("v", F.when(~F.isnan("v"), F.col("v")))
-    got = windows.running_total(df, "k", [F.col("t")], "v", limit).toPandas().sort_values("t")
+    got = windows.running_total(df, "k", [F.col("t")], "v").toPandas().sort_values("t")
     pdf["v"] = pdf["v"].astype(float)
     expected = pdf.groupby("k")["v"].transform(lambda s: s.fillna(0.0).cumsum().where(s.notna().cumsum() > 0))
     np.testing.assert_allclose(got["v_running_total"].to_numpy(dtype=float),
                                expected.to_numpy(dtype=float), rtol=1e-9, equal_nan=True)
-    rn = windows.window_row_number(df, "k", [F.col("t")], "row_num", limit).toPandas().sort_values("t")
+    rn = windows.window_row_number(df, "k", [F.col("t")], "row_num").toPandas().sort_values("t")
     assert (rn["row_num"].to_numpy() == pdf.groupby("k").cumcount().to_numpy() + 1).all()
 
 
-@pytest.mark.parametrize("limit", [None, 0], ids=["plain-window", "range-partitioned"])
-def test_row_index_is_dense_and_ordered(spark, limit):
+def test_row_index_is_dense_and_ordered(spark):
     df = spark.range(1000).withColumn("x", (F.col("id") * 7919) % 1000).repartition(5)
-    out = ordering.with_row_index(df, [F.col("x")], "i", limit).toPandas().sort_values("i")
+    out = ordering.with_row_index(df, [F.col("x")], "i").toPandas().sort_values("i")
     assert out["i"].tolist() == list(range(1000)) and out["x"].is_monotonic_increasing
 
 
-@pytest.mark.parametrize("limit", [None, 0], ids=["plain-window", "range-partitioned"])
-def test_systematic_sample_ignores_partitioning(spark, limit):
+def test_systematic_sample_ignores_partitioning(spark):
     df = spark.range(95).withColumn("v", F.col("id") * 2)
-    a = sorted(r["id"] for r in sampling.sample_systematic(df.repartition(3), 0.1, [F.col("id")], limit).collect())
-    b = sorted(r["id"] for r in sampling.sample_systematic(df.repartition(9), 0.1, [F.col("id")], limit).collect())
+    a = sorted(r["id"] for r in sampling.sample_systematic(df.repartition(3), 0.1, [F.col("id")]).collect())
+    b = sorted(r["id"] for r in sampling.sample_systematic(df.repartition(9), 0.1, [F.col("id")]).collect())
     assert a == b == list(range(0, 95, 10))
 
 
@@ -233,12 +228,11 @@ def test_stratified_sample_keeps_null_stratum(spark):
         assert abs(c - 1000) <= 5 * math.sqrt(900) + 1
 
 
-@pytest.mark.parametrize("limit", [None, 0], ids=["plain-window", "range-partitioned"])
-def test_decomposition_law_and_frames(spark, limit):
+def test_decomposition_law_and_frames(spark):
     assert windows.trend_frame(24) == (-12, 12) and windows.trend_frame(7) == (-4, 3)
     rows = [("s1", i, math.sin(i / 3.0) + i * 0.01) for i in range(60)] + [("s2", i, float(i % 5)) for i in range(5)]
     df = spark.createDataFrame(rows, "s string, i long, v double")
-    out = windows.seasonal_decompose(df, ["s"], [F.col("i")], "v", 7, limit).toPandas()
+    out = windows.seasonal_decompose(df, ["s"], [F.col("i")], "v", 7).toPandas()
     np.testing.assert_allclose(out["trend"] + out["seasonal"] + out["residual"], out["v"], atol=1e-9)
     s1 = out[out["s"] == "s1"].sort_values("i")
     v = s1["v"].to_numpy()
@@ -248,11 +242,10 @@ def test_decomposition_law_and_frames(spark, limit):
     assert phase0["seasonal"].iloc[0] == pytest.approx((phase0["v"] - phase0["trend"]).mean())
 
 
-@pytest.mark.parametrize("limit", [None, 0], ids=["plain-window", "range-partitioned"])
-def test_moving_average_skips_nulls(spark, limit):
+def test_moving_average_skips_nulls(spark):
     rows = [("a", 1, 1.0), ("a", 2, None), ("a", 3, 3.0), ("a", 4, 5.0), ("b", 1, None), ("b", 2, 2.0)]
     df = spark.createDataFrame(rows, "k string, t long, v double")
-    got = {(r["k"], r["t"]): r["moving_avg_v"] for r in windows.moving_avg(df, "k", [F.col("t")], "v", 3, limit).collect()}
+    got = {(r["k"], r["t"]): r["moving_avg_v"] for r in windows.moving_avg(df, "k", [F.col("t")], "v", 3).collect()}
     assert got == {("a", 1): 1.0, ("a", 2): 1.0, ("a", 3): 2.0, ("a", 4): 4.0, ("b", 1): None, ("b", 2): 2.0}
 
 
@@ -364,14 +357,48 @@ def test_exact_group_percentiles_keep_null_group(spark):
     assert rows == {None: 1.0, "a": 2.0, "b": None}
 
 
-def test_window_limit_comes_from_session_setting(spark):
-    from tablelens.operators.ordering import WINDOW_ROWS_LIMIT_CONF, window_fits
-    df = spark.range(10).withColumn("k", F.lit(1))
-    assert window_fits(df, ["k"], None)
-    spark.conf.set(WINDOW_ROWS_LIMIT_CONF, "5")
-    try:
-        assert not window_fits(df, ["k"], None)
-        got = windows.window_row_number(df, "k", [F.col("id")]).orderBy("id").collect()
-        assert [r["row_num"] for r in got] == list(range(1, 11))
-    finally:
-        spark.conf.unset(WINDOW_ROWS_LIMIT_CONF)
+def test_grouped_apply_keeps_the_null_group(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), (1, 5.0)], "k int, v double")
+    got = aggregate.grouped_apply(df, F.col("k"), "key", aggregate.median_of("v")).collect()
+    assert {r["key"]: (r["rows"], r["median_v"]) for r in got} == {None: (2, 2.0), 1: (1, 5.0)}
+
+
+def test_sliding_mean_does_not_depend_on_slices(spark):
+    nan = float("nan")
+    values = [1.0, 2.0, nan, 4.0, 5.0, None, 7.0, 8.0]
+    df = spark.createDataFrame([("a", i, v) for i, v in enumerate(values)], "k string, i int, v double").repartition(5)
+    want = ["1.0", "1.5", "nan", "nan", "nan", "4.5", "6.0", "7.5"]
+    for slice_rows in (1, 3, 1000):
+        got = windows.sliding_mean(df, ["k"], [F.col("i")], "v", 2, 0, "m", slice_rows).orderBy("i").collect()
+        assert [str(r["m"]) for r in got] == want
+
+
+def test_random_sample_is_the_same_under_any_split(spark, tmp_path):
+    spark.range(20000).selectExpr("id % 10000 AS id", "if(id % 3 = 0, null, 'x') AS s").coalesce(1).write.parquet(str(tmp_path / "t"))
+    kept = []
+    for size in ("10k", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        df = spark.read.parquet(str(tmp_path / "t"))
+        kept.append(sorted(map(str, sampling.sample_random(df, 0.1, 42, sampling.PARQUET_ROW).collect())))
+        kept.append(sorted(map(str, sampling.sample_stratified(df, "s", 0.1, 42, identity=sampling.PARQUET_ROW).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert kept[0] == kept[2] and kept[1] == kept[3]
+    assert abs(len(kept[0]) - 2000) < 200 and len(set(kept[0])) > 1500
+
+
+def test_infinite_values_have_no_correlation(spark):
+    df = spark.createDataFrame([(1.0, float("inf")), (2.0, 3.0), (3.0, 1.0)], "a double, b double")
+    got = {(r["column_a"], r["column_b"]): r["r"] for r in stats.correlation_matrix(df, ["a", "b"]).collect()}
+    assert got["a", "b"] is None and got["a", "a"] == 1.0
+
+
+def test_rows_with_newlines_and_null_columns_survive_files(spark, tmp_path):
+    from tablelens.sources import files
+    df = spark.createDataFrame([("two\nlines", None), ("plain", None)], "t string, n string")
+    for fmt in ("csv", "json"):
+        files.write_table(df, str(tmp_path / fmt), fmt)
+        back = files.load_by_extension(spark, str(tmp_path / fmt), fmt=fmt)
+        assert sorted(back.columns) == ["n", "t"]
+        assert sorted(r["t"] for r in back.collect()) == ["plain", "two\nlines"]
+    (tmp_path / "semi.dat").write_text("a;b\n1;2\n")
+    assert files.load_by_extension(spark, str(tmp_path / "semi.dat"), fmt="csv", options={"sep": ";", "header": "true"}).columns == ["a", "b"]

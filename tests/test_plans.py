@@ -47,7 +47,7 @@ def test_no_python_over_input_rows(spark, sf_dir):
             aggregate.time_bucket_agg(txns, "sold_at", "sales_amount"),
             stats.correlation_matrix(txns, ["sales_amount", "quantity"]),
             stats.histogram_all(txns, ["sales_amount"]),
-            windows.window_rank(txns, "store_region", "sales_amount", "rank", 0)]
+            windows.window_rank(txns, "store_region", "sales_amount", "rank")]
     for df in jobs:
         plan = plan_of(df)
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "MapInPandas" not in plan
@@ -56,7 +56,7 @@ def test_no_python_over_input_rows(spark, sf_dir):
 def test_skew_safe_window_works_per_partition_slice(spark, sf_dir):
     txns = spark.read.parquet(f"{sf_dir}/retail_txns.parquet")
     out = windows.running_total(txns.select("customer_id", "sold_at", "txn_id", "sales_amount"), "customer_id",
-                                [F.col("sold_at"), F.col("txn_id")], "sales_amount", window_rows_limit=0)
+                                [F.col("sold_at"), F.col("txn_id")], "sales_amount")
     plan = plan_of(out)
     # The per-row window is keyed by physical partition and key, never by the key alone.
     assert re.search(r"windowspecdefinition\(__p#\d+, __kn0", plan)
@@ -65,7 +65,7 @@ def test_skew_safe_window_works_per_partition_slice(spark, sf_dir):
 
 def test_row_index_over_large_input_numbers_partitions_not_rows(spark):
     df = spark.range(10000).withColumn("x", F.col("id") % 97)
-    plan = plan_of(ordering.with_row_index(df, [F.col("x"), F.col("id")], "i", window_rows_limit=0))
+    plan = plan_of(ordering.with_row_index(df, [F.col("x"), F.col("id")], "i"))
     assert "Scan ExistingRDD" in plan and "row_number()" not in plan
 
 
