@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablelens.session import ship_package
 
 #: elements that hold no article text
-SKIPPED = frozenset("nav footer aside form head template dialog menu button select figure-ad".split())
+SKIPPED = frozenset("nav footer aside form head template dialog menu button select".split())
 #: elements whose content is not markup
 RAW = frozenset("script style noscript iframe textarea title svg math object".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
