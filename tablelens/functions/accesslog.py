@@ -9,7 +9,7 @@ quoted referrer and user agent, is ignored. Parsing is done with JVM regular exp
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import col
@@ -22,35 +22,24 @@ TIMESTAMP_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 PARSED_COLUMNS = ["ip", "ts", "method", "url", "protocol", "status", "size"]
 
 
-def _group(line: Column, i: int) -> Column:
-    return F.regexp_extract(line, LINE_PATTERN, i)
-
-
-def parsed_fields(line: Column) -> list[Column]:
-    """The typed fields of a line (meaningful only where ``is_valid_line`` holds)."""
-    protocol = _group(line, 5)
-    size = _group(line, 7)
-    return [
-        _group(line, 1).alias("ip"),
-        F.try_to_timestamp(_group(line, 2), F.lit(TIMESTAMP_FORMAT)).alias("ts"),
-        _group(line, 3).alias("method"),
-        _group(line, 4).alias("url"),
-        F.when(protocol != "", protocol).alias("protocol"),
-        _group(line, 6).try_cast("int").alias("status"),
-        F.when(size == "-", F.lit(0).cast("long")).otherwise(size.try_cast("long")).alias("size"),
-    ]
-
-
 def parse_access_log(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """All lines with their typed fields and ``valid`` (the pattern matched, the timestamp is a real
-    instant and the numbers fit). ``keep`` names input columns carried along."""
+    instant and the numbers fit). ``keep`` names input columns carried along.
+
+    Each line is matched once: the match is replaced by its groups, one to a line, the timestamp last
+    because only it may hold a line break. ``explode`` keeps filters on the fields from being moved
+    before the match, which would repeat it."""
     line = col(value)
-    staged = lines.select(*[col(k) for k in keep], line.alias("__line"),
-                          line.rlike(LINE_PATTERN).alias("__match"))
-    typed = staged.select(*keep, "__line", "__match", *parsed_fields(F.col("__line")))
-    valid = (F.col("__match") & F.col("ts").isNotNull() & F.col("status").isNotNull()
-             & F.col("size").isNotNull())
-    return typed.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("__match")
+    groups = F.regexp_replace(line, LINE_PATTERN + r"[\r\n]*", "$1\n$3\n$4\n$5\n$6\n$7\n$2")
+    found = F.when(groups != line, F.split(groups, "\n", 7))
+    staged = lines.select(*[col(k) for k in keep], line.alias("__line"), F.explode(F.array(found)).alias("__f"))
+    part = [F.col("__f")[i] for i in range(7)]
+    typed = staged.select(
+        *keep, "__line", part[0].alias("ip"), F.try_to_timestamp(part[6], F.lit(TIMESTAMP_FORMAT)).alias("ts"),
+        part[1].alias("method"), part[2].alias("url"), F.when(part[3] != "", part[3]).alias("protocol"),
+        part[4].try_cast("int").alias("status"),
+        F.when(part[5] == "-", F.lit(0).cast("long")).otherwise(part[5].try_cast("long")).alias("size"))
+    return typed.withColumn("valid", F.col("ts").isNotNull() & F.col("status").isNotNull() & F.col("size").isNotNull())
 
 
 def valid_requests(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:

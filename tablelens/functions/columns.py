@@ -75,6 +75,13 @@ def hour_start(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) * F.lit(3600))
 
 
+def readable_time(text: Column) -> Column:
+    """The instant that a text names as yyyy-MM-dd (midnight in the session time zone) or as
+    yyyy-MM-ddTHH:mm:ssZ, outer spaces ignored; null for any other text and for dates that don't exist."""
+    t = F.trim(text)
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}Z)?$"), t.try_cast("timestamp"))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """end - start in seconds, with microsecond precision."""
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablelens.functions.columns import col, numeric_columns, present_value, string_columns
+from tablelens.functions.columns import col, numeric_columns, present_value, readable_time, string_columns
 from tablelens.operators.quantiles import REPORT_ACCURACY, RankTarget, exact_order_statistics
 
 _AGGS: dict[str, Callable[[Column], Column]] = {
@@ -31,7 +31,9 @@ _AGGS: dict[str, Callable[[Column], Column]] = {
 def _agg(fn: str, c: Column) -> Column:
     if fn in _AGGS:
         return _AGGS[fn](c)
-    raise ValueError(f"unknown aggregate {fn!r}")
+    if not SparkSession.active().catalog.functionExists(fn):
+        raise ValueError(f"unknown aggregate {fn!r}")
+    return F.call_function(fn, c)
 
 
 def multi_level_agg(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -112,7 +114,17 @@ def rollup_agg(df: DataFrame, hierarchy: Sequence[str], measure: str) -> DataFra
 def pivot_agg(df: DataFrame, index: str, pivot: str, value: str, agg: str = "sum",
               values: Sequence | None = None) -> DataFrame:
     """One row per index value and one column per pivot value. Pass ``values`` to skip the extra
-    job that discovers them. ``count`` counts rows; empty cells are null."""
+    job that discovers them. ``count`` counts rows; empty cells are null. ``agg`` may name any Spark
+    aggregate of one column; an unknown name is a ``ValueError``. The median is exact, leaves out NaN
+    and never gathers a cell's values in one task."""
+    if agg == "median":
+        base = df.select(col(index).alias("__index"), col(pivot).alias("__cell"), present_value(df, value).alias("__v"))
+        if values is not None:
+            base = base.where(F.col("__cell").isin(list(values)))
+        cells = exact_median(base, ["__index", "__cell"], "__v", "__median")
+        wide = cells.groupBy("__index").pivot("__cell", list(values) if values is not None else None).agg(F.first("__median"))
+        rows = df.select(col(index)).distinct()
+        return rows.join(wide, col(index).eqNullSafe(F.col("__index")), "left").drop("__index")
     grouped = df.groupBy(col(index)).pivot(pivot, list(values) if values is not None else None)
     if agg == "count":
         return grouped.agg(F.count(F.lit(1)))
@@ -121,10 +133,12 @@ def pivot_agg(df: DataFrame, index: str, pivot: str, value: str, agg: str = "sum
 
 def time_bucket_agg(df: DataFrame, ts: str, value: str, interval: str = "1 hour") -> DataFrame:
     """Tumbling, epoch-aligned, half-open buckets: ``period_start``, ``period_end``, ``{v}_sum``,
-    ``_avg``, ``_min``, ``_max`` and the row ``count``. Only non-empty buckets, ordered by start."""
+    ``_avg``, ``_min``, ``_max`` and the row ``count``. Only non-empty buckets, ordered by start.
+    A text column is read as by ``readable_time``; rows without a readable time are left out."""
     c = col(value)
-    return (df.where(col(ts).isNotNull())
-            .groupBy(F.window(col(ts), interval).alias("w"))
+    when = readable_time(col(ts)) if ts in string_columns(df) else col(ts)
+    return (df.withColumn("__ts", when).where(F.col("__ts").isNotNull())
+            .groupBy(F.window("__ts", interval).alias("w"))
             .agg(F.sum(c).alias(f"{value}_sum"), F.avg(c).alias(f"{value}_avg"), F.min(c).alias(f"{value}_min"),
                  F.max(c).alias(f"{value}_max"), F.count(F.lit(1)).alias("count"))
             .select(F.col("w.start").alias("period_start"), F.col("w.end").alias("period_end"),

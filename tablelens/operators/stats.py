@@ -75,6 +75,22 @@ def column_stats(df: DataFrame, columns: Sequence[str] | None = None, accuracy:
                          for i, c in enumerate(cols)])
 
 
+def exact_column_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """As :func:`column_stats`, with the exact lower quartiles: the values at ranks ceil(p * count)."""
+    cols = _columns_or_numeric(df, columns)
+    long = _long_values(df, cols)
+    quarts = exact_order_statistics(long, ["column_name"], "v", [
+        lower_quantile("q1", 0.25), lower_quantile("median", 0.5), lower_quantile("q3", 0.75)])
+    basics = []
+    for i, c in enumerate(cols):
+        x = present_value(df, c)
+        basics.append(F.struct(F.lit(c).alias("column_name"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"),
+                               F.min(x).alias("min"), F.max(x).alias("max"), F.count(x).alias("count"),
+                               F.count_if(x.isNull()).alias("null_count")))
+    return (df.agg(F.array(*basics).alias("b")).select(F.inline("b")).join(quarts.drop("n"), "column_name", "left")
+            .select("column_name", "mean", "stddev", "min", "max", "q1", "median", "q3", "count", "null_count"))
+
+
 def descriptive_stats(df: DataFrame, columns: Sequence[str] | None = None, fence: float = 1.5) -> DataFrame:
     """Full profile per column over non-missing values: moments (sample stddev and variance,
     population skewness and excess kurtosis), exact lower quartiles, IQR and its fences, the
