@@ -1,16 +1,13 @@
 """Structured Streaming jobs over folders of arriving Parquet files.
 
 Every job reads its source folder as a stream with a checkpoint, so a restart resumes after the
-last committed micro-batch. Output goes through ``foreachBatch``: each micro-batch writes its
-result into ``{target}/batch_id={id}`` with overwrite semantics, so a batch replayed after a crash
-replaces its own earlier output instead of adding to it (exactly-once at the table level).
-
-Hourly totals are kept as mergeable partial aggregates (counts, sums, minima, maxima) per
-micro-batch; ``read_*`` functions merge them into the maintained table. Writing a batch costs
-O(batch), never a rewrite of the table, and the aggregation itself keeps no streaming state, so
-late rows of any age still land in their hour. Exact repeats are dropped with
-``dropDuplicatesWithinWatermark`` on the arrival time: its state only spans the watermark delay,
-and the sources arrive in arrival-time order.
+last committed micro-batch. Output goes through ``foreachBatch`` into folders named by the batch id
+and written with overwrite, so a batch replayed after a crash replaces its own earlier output.
+
+Hourly tables hold one row per key and can be read directly. What a micro-batch contributes is kept
+beside the table, in ``{target}-received``, divided by batch and UTC day. After each batch only the
+days it touches are computed anew, from all that was received for them. So rows of any age count in
+their hour, repeats count once however far apart they arrive, and no streaming state is needed.
 """
 
 from __future__ import annotations
@@ -25,8 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tablelens.functions.accesslog import PARSED_COLUMNS, parse_access_log
 from tablelens.functions.columns import hour_start, nan_to_null, title_label
 
-DEDUP_DELAY = "1 day"
-
 
 def _stream(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
     schema = spark.read.parquet(source).schema
@@ -43,34 +38,50 @@ def _run(df: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None
     return query
 
 
-def _batch_writer(target: str, build: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+def _hourly_writer(target: str, received: Callable[[DataFrame], DataFrame],
+                   totals: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """Keep the table at ``target`` up to date: ``received`` shapes a micro-batch into the rows to keep,
+    and ``totals`` turns all kept rows of a day into that day's table rows. Both have ``hour_start``."""
+    day = F.coalesce(F.floor(F.unix_seconds("hour_start") / 86400), F.lit(-1)).cast("int")
+    kept = f"{target}-received"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
+        spark = batch.sparkSession
+        own = os.path.join(kept, f"batch_id={batch_id}")
+        rows = received(batch).withColumn("day", day)
+        rows.write.mode("overwrite").partitionBy("day").parquet(own)
+        schema = rows.schema.add("batch_id", "long")
+        everything = spark.read.schema(schema).parquet(kept).where(F.col("batch_id") <= batch_id)
+        touched = [r["day"] for r in everything.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
+        (totals(everything.where(F.col("day").isin(touched))).withColumn("day", day).hint("rebalance", "day")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target))
     return handle
 
 
-def _read_partials(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(target)
+def _read_hourly(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(target).drop("day")
 
 
 # --- access log: hourly requests ---------------------------------------------------------------
 
-LOG_PARTIAL_SCHEMA = "hour_start timestamp, requests long"
+LOG_HOURLY_SCHEMA = "hour_start timestamp, requests long"
 
 
 def log_hourly_traffic_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
                               files_per_batch: int | None = None) -> StreamingQuery:
     """Count valid requests per UTC hour as log lines arrive (late lines land in their hour)."""
-    def build(batch: DataFrame) -> DataFrame:
+    def counts(batch: DataFrame) -> DataFrame:
         parsed = parse_access_log(batch, "value").where("valid")
         return parsed.groupBy(hour_start(F.col("ts")).alias("hour_start")).agg(F.count(F.lit(1)).alias("requests"))
-    return _run(_stream(spark, source, files_per_batch), checkpoint, _batch_writer(target, build))
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hour_start").agg(F.sum("requests").alias("requests"))
+    return _run(_stream(spark, source, files_per_batch), checkpoint, _hourly_writer(target, counts, totals))
 
 
 def read_log_hourly_traffic(spark: SparkSession, target: str) -> DataFrame:
     """The maintained table: requests per UTC hour."""
-    partials = _read_partials(spark, target, LOG_PARTIAL_SCHEMA)
-    return partials.groupBy("hour_start").agg(F.sum("requests").alias("requests"))
+    return _read_hourly(spark, target, LOG_HOURLY_SCHEMA)
 
 
 # --- access log: parsed request table and quarantine --------------------------------------------
@@ -105,68 +116,52 @@ def read_ingested_requests(spark: SparkSession, requests_path: str) -> DataFrame
 
 # --- sales: hourly totals per region -------------------------------------------------------------
 
-TXN_PARTIAL_SCHEMA = "hour_start timestamp, region string, txn_count long, amount_sum double, amount_n long"
+TXN_HOURLY_SCHEMA = "hour_start timestamp, region string, txn_count long, amount_sum double"
 
 
 def txn_hourly_totals_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
                              files_per_batch: int | None = None) -> StreamingQuery:
-    """Hourly sales per normalised store region, from transactions arriving in loaded_at order.
-    Exact repeats (same txn_id and loaded_at) count once; late sales land in their sold_at hour."""
-    rows = (_stream(spark, source, files_per_batch).withWatermark("loaded_at", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["txn_id", "loaded_at"]))
+    """Hourly sales per normalised store region. Exact repeats (same txn_id and loaded_at) count once;
+    sales land in their sold_at hour, however late they arrive."""
+    def sales(batch: DataFrame) -> DataFrame:
+        return batch.select("txn_id", "loaded_at", hour_start(F.col("sold_at")).alias("hour_start"),
+                            title_label(F.col("store_region")).alias("region"),
+                            nan_to_null(F.col("sales_amount")).alias("amount"))
 
-    def build(batch: DataFrame) -> DataFrame:
-        amount = nan_to_null(F.col("sales_amount"))
-        return (batch.groupBy(hour_start(F.col("sold_at")).alias("hour_start"),
-                              title_label(F.col("store_region")).alias("region"))
-                .agg(F.count(F.lit(1)).alias("txn_count"), F.sum(amount).alias("amount_sum"),
-                     F.count(amount).alias("amount_n")))
-    return _run(rows, checkpoint, _batch_writer(target, build))
+    def totals(rows: DataFrame) -> DataFrame:
+        return (rows.dropDuplicates(["txn_id", "loaded_at"]).groupBy("hour_start", "region")
+                .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("amount_sum")))
+    return _run(_stream(spark, source, files_per_batch), checkpoint, _hourly_writer(target, sales, totals))
 
 
 def read_txn_hourly_totals(spark: SparkSession, target: str) -> DataFrame:
     """The maintained table: hour_start, region, txn_count, amount_sum (null when no amount)."""
-    partials = _read_partials(spark, target, TXN_PARTIAL_SCHEMA)
-    return (partials.groupBy("hour_start", "region")
-            .agg(F.sum("txn_count").alias("txn_count"), F.sum("amount_sum").alias("amount_sum"),
-                 F.sum("amount_n").alias("amount_n"))
-            .select("hour_start", "region", "txn_count",
-                    F.when(F.col("amount_n") > 0, F.col("amount_sum")).alias("amount_sum")))
+    return _read_hourly(spark, target, TXN_HOURLY_SCHEMA)
 
 
 # --- sensors: hourly summaries per sensor --------------------------------------------------------
 
-SENSOR_PARTIAL_SCHEMA = ("sensor_id string, hour_start timestamp, readings long, t_sum double, t_n long, "
-                         "t_min double, t_max double, h_sum double, h_n long")
+SENSOR_HOURLY_SCHEMA = ("sensor_id string, hour_start timestamp, readings long, temp_avg double, temp_min double, "
+                        "temp_max double, hum_avg double")
 
 
 def sensor_hourly_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
                          files_per_batch: int | None = None) -> StreamingQuery:
-    """Per-sensor hourly temperature and humidity summaries from readings arriving in ingested_at
-    order; exact repeats (same reading_id) count once; -999, null and NaN temperatures are
-    missing; late readings land in their read_at hour."""
-    rows = (_stream(spark, source, files_per_batch).withWatermark("ingested_at", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["reading_id"]))
-
-    def build(batch: DataFrame) -> DataFrame:
+    """Per-sensor hourly temperature and humidity summaries. Exact repeats (same reading_id) count once;
+    -999, null and NaN temperatures are missing; readings land in their read_at hour, however late."""
+    def readings(batch: DataFrame) -> DataFrame:
         t = F.col("temperature")
-        temp = F.when(~F.isnan(t) & (t != -999), t)
-        hum = nan_to_null(F.col("humidity"))
-        return (batch.groupBy("sensor_id", hour_start(F.col("read_at")).alias("hour_start"))
-                .agg(F.count(F.lit(1)).alias("readings"), F.sum(temp).alias("t_sum"), F.count(temp).alias("t_n"),
-                     F.min(temp).alias("t_min"), F.max(temp).alias("t_max"), F.sum(hum).alias("h_sum"),
-                     F.count(hum).alias("h_n")))
-    return _run(rows, checkpoint, _batch_writer(target, build))
+        return batch.select("reading_id", "sensor_id", hour_start(F.col("read_at")).alias("hour_start"),
+                            F.when(~F.isnan(t) & (t != -999), t).alias("temp"),
+                            nan_to_null(F.col("humidity")).alias("hum"))
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(["reading_id"]).groupBy("sensor_id", "hour_start").agg(
+            F.count(F.lit(1)).alias("readings"), F.avg("temp").alias("temp_avg"), F.min("temp").alias("temp_min"),
+            F.max("temp").alias("temp_max"), F.avg("hum").alias("hum_avg"))
+    return _run(_stream(spark, source, files_per_batch), checkpoint, _hourly_writer(target, readings, totals))
 
 
 def read_sensor_hourly(spark: SparkSession, target: str) -> DataFrame:
     """The maintained table: sensor_id, hour_start, readings, temp_avg/min/max, hum_avg."""
-    p = _read_partials(spark, target, SENSOR_PARTIAL_SCHEMA)
-    merged = p.groupBy("sensor_id", "hour_start").agg(
-        F.sum("readings").alias("readings"), F.sum("t_sum").alias("t_sum"), F.sum("t_n").alias("t_n"),
-        F.min("t_min").alias("temp_min"), F.max("t_max").alias("temp_max"), F.sum("h_sum").alias("h_sum"),
-        F.sum("h_n").alias("h_n"))
-    return merged.select("sensor_id", "hour_start", "readings",
-                         F.when(F.col("t_n") > 0, F.col("t_sum") / F.col("t_n")).alias("temp_avg"),
-                         "temp_min", "temp_max",
-                         F.when(F.col("h_n") > 0, F.col("h_sum") / F.col("h_n")).alias("hum_avg"))
+    return _read_hourly(spark, target, SENSOR_HOURLY_SCHEMA)
