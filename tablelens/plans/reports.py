@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import col, numeric_columns, present_value, string_columns
+from tablelens.functions.columns import col, is_floating, nan_to_null, numeric_columns, string_columns
 from tablelens.operators import aggregate, stats
 from tablelens.operators.ordering import bounded_preview
 from tablelens.session import scratch_path, use_utc
@@ -76,47 +76,41 @@ def _long(section: str, group: Column, subject: Column, metric: str, value: Colu
                     subject.alias("subject"), F.lit(metric).alias("metric"), value.cast("double").alias("value"))
 
 
-def full_report_table(df: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
-    """Long form (section, group_value, subject, metric, value) of the statistics (computed here
-    unless given), the aggregation by the first string column (over present values) and the
-    Pearson correlation of every numeric pair, plus the row count."""
+def _nan_as_null(df: DataFrame) -> DataFrame:
+    return df.select(*[nan_to_null(col(c)).alias(c) if is_floating(df, c) else col(c) for c in df.columns])
+
+
+def full_report_table(df: DataFrame, statistics: DataFrame | None = None,
+                      aggregation: DataFrame | None = None) -> DataFrame:
+    """Long form (section, group_value, subject, metric, value) of the statistics, the aggregation by
+    the first string column over present values (both computed here unless given) and the Pearson
+    correlation of every numeric pair, plus the row count."""
     nums = numeric_columns(df)
     if not nums:
         raise ValueError("no numeric column")
     stat = statistics if statistics is not None else statistics_table(df)
-    stat_long = stat.select(F.inline(F.array(*[
+    out = stat.select(F.inline(F.array(*[
         _long("statistics", F.lit(None), F.col("column_name"), m, F.col(m)) for m in STAT_METRICS])))
-    parts = [stat_long]
     keys = string_columns(df)
     if keys:
-        key = keys[0]
-        exprs = []
-        for i, c in enumerate(nums):
-            x = present_value(df, c)
-            exprs += [F.sum(x).alias(f"sum{i}"), F.avg(x).alias(f"avg{i}"), F.min(x).alias(f"min{i}"),
-                      F.max(x).alias(f"max{i}"), F.count(x).alias(f"count{i}")]
-        grouped = df.groupBy(col(key).alias("__g")).agg(*exprs)
-        parts.append(grouped.select(F.inline(F.array(*[
-            _long("aggregation", F.col("__g"), F.lit(c), m, F.col(f"{m}{i}"))
-            for i, c in enumerate(nums) for m in AGG_METRICS]))))
+        grouped = aggregation if aggregation is not None else aggregate.auto_agg(_nan_as_null(df))
+        out = out.unionByName(grouped.select(F.inline(F.array(*[
+            _long("aggregation", col(keys[0]), F.lit(c), m, col(f"{c}_{m}")) for c in nums for m in AGG_METRICS]))))
     if len(nums) >= 2:
-        corr = stats.auto_correlation(df.select(*[col(c) for c in nums]))
-        pos = {c: i for i, c in enumerate(nums)}
-        order = F.create_map(*[v for c, i in pos.items() for v in (F.lit(c), F.lit(i))])
-        pairs = corr.where(order[F.col("column_a")] < order[F.col("column_b")])
-        parts.append(pairs.select(F.inline(F.array(_long(
+        pos = F.create_map(*[v for i, c in enumerate(nums) for v in (F.lit(c), F.lit(i))])
+        pairs = stats.correlation_matrix(df, nums).where(pos[F.col("column_a")] < pos[F.col("column_b")])
+        out = out.unionByName(pairs.select(F.inline(F.array(_long(
             "correlation", F.lit(None), F.concat_ws("|", "column_a", "column_b"), "pearson", F.col("r"))))))
-        parts.append(corr.limit(1).select(F.inline(F.array(_long(
-            "correlation", F.lit(None), F.lit("all"), "row_count", F.col("row_count"))))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        rows = stat.where(F.col("column_name") == nums[0]).select(F.inline(F.array(_long(
+            "correlation", F.lit(None), F.lit("all"), "row_count", F.col("count") + F.col("null_count")))))
+        out = out.unionByName(rows)
     return out
 
 
 def run_analysis(spark: SparkSession, input_path: str, output_dir: str, analysis_type: str = "full") -> dict:
     """Load, analyse and save. ``statistical`` profiles the numeric columns; ``aggregation`` groups
-    by the first string column; ``full`` does both, correlates, and writes the long-form report.
+    by the first string column; ``full`` does both, correlates, and writes the long-form report, with
+    NaN counted as missing throughout.
     Returns the result DataFrames by section."""
     if analysis_type not in ("full", "statistical", "aggregation"):
         raise ValueError(f"unknown analysis type {analysis_type!r}")
@@ -125,9 +119,9 @@ def run_analysis(spark: SparkSession, input_path: str, output_dir: str, analysis
     if analysis_type in ("full", "statistical"):
         out["statistics"] = _statistics_saved(df, output_dir)
     if analysis_type in ("full", "aggregation"):
-        out["aggregation"] = _aggregation_saved(df, output_dir)
+        out["aggregation"] = _aggregation_saved(_nan_as_null(df) if analysis_type == "full" else df, output_dir)
     if analysis_type == "full":
-        report = full_report_table(df, out["statistics"])
+        report = full_report_table(df, out["statistics"], out["aggregation"])
         sink_json(report, os.path.join(output_dir, "report"))
         out["report"] = spark.read.schema(report.schema).json(os.path.join(output_dir, "report"))
     return out

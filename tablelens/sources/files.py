@@ -31,15 +31,16 @@ def format_of(path: str) -> str:
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = True,
-             multi_line: bool = True) -> DataFrame:
+             multi_line: bool = True, options: Mapping[str, str] | None = None) -> DataFrame:
     """CSV with a header row; types are inferred unless a schema is given. Quoted fields may hold
     newlines, for which each file is read by one task; files known to hold none can be split with
     ``multi_line=False``. An unquoted empty
     field is null and a quoted empty field ``""`` is the empty string, as the writer produces them;
-    outer spaces are kept."""
+    outer spaces are kept. ``options`` overrule any of this."""
     reader = (spark.read.option("header", header).option("multiLine", multi_line)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("nullValue", "\u0000").option("emptyValue", ""))
+              .option("nullValue", "\u0000").option("emptyValue", "")
+              .options(**(options or {})))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
@@ -70,17 +71,17 @@ def load_by_extension(spark: SparkSession, path: str, schema: StructType | str |
                       require_rows: bool = True, fmt: str | None = None,
                       options: Mapping[str, str] | None = None) -> DataFrame:
     """Read a table with the reader its extension names, or with ``fmt`` whatever the name says. Reader
-    ``options`` (a separator, an encoding) go to Spark's reader of that format as they are. An unknown
+    ``options`` (a separator, an encoding) go to Spark's reader of that format, over the defaults here. An unknown
     format is a ``ValueError``, and so is an empty table when ``require_rows`` (decided from at most
     one row)."""
     fmt = fmt or format_of(path)
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}")
-    if options:
+    if fmt == "csv":
+        df = scan_csv(spark, path, schema, options=options)
+    elif options:
         reader = spark.read.format({"txt": "text", "avro": AVRO_FORMAT}.get(fmt, fmt)).options(**options)
         df = (reader.schema(schema) if schema is not None else reader).load(path)
-    elif fmt == "csv":
-        df = scan_csv(spark, path, schema)
     elif fmt == "json":
         df = scan_json(spark, path, schema)
     elif fmt == "parquet":
@@ -94,11 +95,12 @@ def load_by_extension(spark: SparkSession, path: str, schema: StructType | str |
     return df
 
 
-def write_table(df: DataFrame, path: str, fmt: str | None = None, partition_by: list[str] | None = None) -> str:
+def write_table(df: DataFrame, path: str, fmt: str | None = None, partition_by: list[str] | None = None,
+                options: Mapping[str, str] | None = None) -> str:
     """Overwrite ``path`` with ``df`` in ``fmt`` (default: from the extension). CSV gets a header;
-    JSON is JSON Lines; text needs a single string column."""
+    JSON is JSON Lines; text needs a single string column. ``options`` go to Spark's writer."""
     fmt = fmt or format_of(path)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
