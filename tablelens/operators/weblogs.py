@@ -6,10 +6,11 @@ dominates the traffic costs one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import hour_start
+from tablelens.session import materialize
 
 
 def top_urls(requests: DataFrame, k: int = 10) -> DataFrame:
@@ -39,6 +40,26 @@ def error_rate_hourly(requests: DataFrame) -> DataFrame:
                     (F.col("server_errors") / F.col("requests")).alias("error_rate"), "bytes"))
 
 
+def visits(requests: DataFrame, idle_minutes: int = 30) -> DataFrame:
+    """Requests grouped into visits per address; a visit ends after ``idle_minutes`` without a request.
+
+    Visits are told apart on the distinct request times of an address, at most one a second, so a busy
+    address stays small in the ordered window; its requests join them by address and time."""
+    path = F.split_part(F.col("url"), F.lit("?"), F.lit(1))
+    hits = materialize(requests.groupBy("ip", "ts", path.alias("path")).agg(
+        F.count("*").alias("requests"), F.min("line_id").alias("line_id"),
+        F.count_if(F.col("status").between(400, 599)).alias("errors"), F.sum("size").alias("bytes")))
+    own = Window.partitionBy("ip").orderBy("ts")
+    idle = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(own)) > idle_minutes * 60_000_000
+    starts = (hits.select("ip", "ts").distinct()
+              .withColumn("opens", F.when(F.coalesce(idle, F.lit(True)), F.col("ts")))
+              .select("ip", "ts", F.last("opens", ignorenulls=True).over(own).alias("visit_start")))
+    return (hits.join(starts, ["ip", "ts"]).groupBy("ip", "visit_start")
+            .agg(F.max("ts").alias("visit_end"), F.sum("requests").alias("requests"),
+                 F.count_distinct("path").alias("pages"), F.min_by("path", F.struct("ts", "line_id")).alias("entry_page"),
+                 F.sum("errors").alias("errors"), F.sum("bytes").alias("bytes")))
+
+
 def url_status_pivot(requests: DataFrame) -> DataFrame:
     """Requests per URL path (the url before any '?') by status class: ``s2xx`` … ``s5xx`` and the
     ``total`` of all statuses."""
@@ -54,11 +75,12 @@ def url_status_pivot(requests: DataFrame) -> DataFrame:
 
 def web_log_report(requests: DataFrame, k: int = 10) -> DataFrame:
     """Long form ``section``, ``item``, ``requests``: the top ``k`` URLs, every status, and every
-    UTC hour (as 'yyyy-MM-dd HH:00')."""
-    urls = top_urls(requests, k).select(F.lit("top_url").alias("section"), F.col("url").alias("item"), "requests")
-    statuses = status_counts(requests).select(F.lit("status").alias("section"),
-                                              F.col("status").cast("string").alias("item"), "requests")
-    hours = hourly_traffic(requests).select(F.lit("hour").alias("section"),
-                                            F.date_format("hour_start", "yyyy-MM-dd HH:00").alias("item"),
-                                            "requests")
-    return urls.unionByName(statuses).unionByName(hours)
+    UTC hour (as 'yyyy-MM-dd HH:00'). All three are counted in one pass over the requests."""
+    keyed = requests.select("url", F.col("status").cast("string").alias("status"),
+                            F.date_format(hour_start(F.col("ts")), "yyyy-MM-dd HH:00").alias("hour"))
+    counted = materialize(
+        keyed.select(F.inline(F.array(*[F.struct(F.lit(section).alias("section"), F.col(c).alias("item"))
+                                        for section, c in (("top_url", "url"), ("status", "status"), ("hour", "hour"))])))
+        .groupBy("section", "item").agg(F.count("*").alias("requests")))
+    top = counted.where("section = 'top_url'").orderBy(F.col("requests").desc(), "item").limit(k)
+    return top.unionByName(counted.where("section <> 'top_url'"))

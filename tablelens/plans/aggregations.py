@@ -168,3 +168,32 @@ def region_distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REGION_DISTINCT_COUNT_SQL = "SELECT count(*) AS distinct_count FROM (SELECT DISTINCT store_region FROM retail_txns)"
+
+
+def daily_order_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered quantity per UTC day, from order dates as received: text, some of it unreadable."""
+    use_utc(spark)
+    return agg.time_bucket_agg(read_table(spark, data_dir, "purchase_orders"), "order_date", "quantity", "1 day")
+
+
+DAILY_ORDER_QUANTITIES_SQL = r"""
+WITH t AS (SELECT quantity, CASE WHEN regexp_full_match(trim(order_date), '\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}Z)?')
+             THEN CAST(TRY_CAST(trim(order_date) AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) END AS day FROM purchase_orders)
+SELECT CAST(day AS TIMESTAMP) AT TIME ZONE 'UTC' AS period_start,
+  (CAST(day AS TIMESTAMP) + INTERVAL 1 DAY) AT TIME ZONE 'UTC' AS period_end, CAST(sum(quantity) AS BIGINT) AS quantity_sum,
+  avg(quantity) AS quantity_avg, min(quantity) AS quantity_min, max(quantity) AS quantity_max, count(*) AS count
+FROM t WHERE day IS NOT NULL GROUP BY day
+"""
+
+PAYMENT_METHODS = ["Credit", "Debit", "Cash", "Mobile"]
+
+
+def median_sale_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median sale per category, one column per payment method."""
+    return agg.pivot_agg(_txns(spark, data_dir), "product_category", "payment_method", "sales_amount", "median",
+                         PAYMENT_METHODS)
+
+
+MEDIAN_SALE_BY_METHOD_SQL = "SELECT product_category, " + ", ".join(
+    f"median(sales_amount) FILTER (payment_method = '{m}' AND NOT isnan(sales_amount)) AS {m}" for m in PAYMENT_METHODS
+) + " FROM retail_txns GROUP BY product_category"

@@ -213,3 +213,14 @@ SELECT reading_id, sensor_id, temperature,
        ELSE temperature < q1 - 3 * (q3 - q1) OR temperature > q3 + 3 * (q3 - q1) END AS is_anomaly
 FROM sensor_readings, q
 """
+
+
+def txn_exact_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the sales measures with exact quartiles."""
+    return stats.exact_column_stats(_table(spark, data_dir, "retail_txns"), TXN_MEASURES)
+
+
+TXN_EXACT_COLUMN_STATS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min, max(x) AS max, "
+    f"quantile_disc(x, 0.25) AS q1, quantile_disc(x, 0.5) AS median, quantile_disc(x, 0.75) AS q3, count(x) AS count, "
+    f"count(*) - count(x) AS null_count FROM (SELECT {_present(c)} AS x FROM retail_txns)" for c in TXN_MEASURES)

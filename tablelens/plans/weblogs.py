@@ -119,3 +119,19 @@ def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 STATUS_COUNTS_SQL = VALID_REQUESTS_SQL + """
 SELECT status, count(*) AS requests FROM valid WHERE ts IS NOT NULL GROUP BY status
 """
+
+
+def web_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per client address, a visit ending after 30 minutes without a request."""
+    return weblogs.visits(_requests(spark, data_dir))
+
+
+WEB_VISITS_SQL = VALID_REQUESTS_SQL + """
+, r AS (SELECT *, split_part(url, '?', 1) AS path, lag(ts) OVER (PARTITION BY ip ORDER BY ts, line_id) AS before FROM valid
+        WHERE ts IS NOT NULL),
+ v AS (SELECT *, sum(CASE WHEN before IS NULL OR ts - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+         OVER (PARTITION BY ip ORDER BY ts, line_id ROWS UNBOUNDED PRECEDING) AS visit FROM r)
+SELECT ip, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS requests, count(DISTINCT path) AS pages,
+  arg_min(path, (ts, line_id)) AS entry_page, count(*) FILTER (status BETWEEN 400 AND 599) AS errors,
+  CAST(sum(size) AS BIGINT) AS bytes FROM v GROUP BY ip, visit
+"""
