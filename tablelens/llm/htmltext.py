@@ -3,7 +3,9 @@
 Every paragraph passes points for its length and its commas to the elements around it, fewer the
 further away they are. An element's score is discounted by the share of its text that lies in links.
 The best element is the article; siblings that score well or read like prose belong to it. Menus,
-adverts, forms, comments and the like are left out wherever they stand.
+adverts, forms, comments and the like are left out wherever they stand. Their names also occur on
+wrappers of a whole page ("content-sidebar-wrap"), so a named element that holds the page's main
+element, or more of its text than all that is not named so, is judged by its score alone.
 """
 
 from __future__ import annotations
@@ -19,7 +21,9 @@ from pyspark.sql import functions as F
 from tablelens.session import ship_package
 
 #: elements that hold no article text
-SKIPPED = frozenset("nav footer aside form head template dialog menu button select".split())
+SKIPPED = frozenset("nav footer aside head template dialog menu button select".split())
+#: parts of a form that hold no article text, also when the form spans the page
+CONTROLS = frozenset("label legend output datalist".split())
 #: elements whose content is not markup
 RAW = frozenset("script style noscript iframe textarea title svg math object".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -37,16 +41,24 @@ _CHROME = re.compile(
     r"menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|contentinfo|complementary|cookies?|consent|gdpr|"
     r"notices?|notification|alert|popup|modal|overlay|newsletter|subscribe|subscription|signup|login|share|sharing|"
     r"social|related|recommended|widget|toolbar|search|pagination|pager|hidden)(?:$|[\s_-])")
+#: names of texts that may well be longer than the article they stand beside
+_BESIDE = re.compile(
+    r"(?i)(?:^|[\s/_-])(?:ads?|advert\w*|promo\w*|sponsor\w*|comments?|disqus|respond|repl(?:y|ies)|cookies?|consent|gdpr|"
+    r"newsletter|related|recommended)(?:$|[\s/_-])")
+#: how much more a character counts inside an article element, and how much less in a text beside it
+ARTICLE_WEIGHT, BESIDE_WEIGHT = 3, 0.1
+#: characters that make an element the page's text if it has no article element
+LEAST_TEXT = 100
 _NAMED = re.compile(r"""(?is)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 _HIDDEN = re.compile(r"""(?is)(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""")
 _TAG = re.compile(r"""(?s)<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)""")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "skip", "score", "chars", "linked")
+    __slots__ = ("tag", "parent", "skip", "names", "score", "chars", "linked")
 
-    def __init__(self, tag: str, parent: _Element | None, skip: bool):
-        self.tag, self.parent, self.skip = tag, parent, skip
+    def __init__(self, tag: str, parent: _Element | None, skip: bool = False, names: str = ""):
+        self.tag, self.parent, self.skip, self.names = tag, parent, skip, names
         self.score = self.chars = self.linked = 0
 
     def inside(self, tags: frozenset | tuple) -> _Element | None:
@@ -60,18 +72,54 @@ class _Element:
         return self.score * (1 - self.linked / self.chars) if self.chars else 0.0
 
 
-def _left_out(tag: str, attributes: str, parent: _Element) -> bool:
-    if parent.skip or tag in SKIPPED or tag == "header" and not parent.inside(("article",)):
-        return True
+def _open(tag: str, attributes: str, parent: _Element) -> _Element:
+    """A new element. ``skip`` leaves it out for good; ``names`` lists, from the outermost element to
+    this one, the names that speak against its being part of the article."""
+    if (parent.skip or tag in SKIPPED or tag == "header" and not parent.inside(("article",))
+            or tag in CONTROLS and parent.inside(("form",))):
+        return _Element(tag, parent, True)
+    names = parent.names + "/<form>" if tag == "form" else parent.names
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    return bool(_HIDDEN.search(re.sub(r"""(?s)(class|id|href|title|alt)\s*=\s*("[^"]*"|'[^']*')""", "", attributes))
-                or any(_CHROME.search(a or b or c) for a, b, c in _NAMED.findall(attributes)))
+        return _Element(tag, parent, False, names)
+    if _HIDDEN.search(re.sub(r"""(?s)(class|id|href|title|alt)\s*=\s*("[^"]*"|'[^']*')""", "", attributes)):
+        return _Element(tag, parent, True)
+    found = [name for values in _NAMED.findall(attributes) for name in "".join(values).split() if _CHROME.search(name)]
+    # an inline element wraps no article
+    return _Element(tag, parent, bool(found) and tag in INLINE, f"{names}/{' '.join(found)}" if found else names)
+
+
+def _without_chrome(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """The blocks outside elements whose names speak against them, unless the article is in there."""
+    weights = {"": 0.0}
+    shown, articles = {""}, set()
+    for element, text, linked in blocks:
+        names = element.names
+        if main := element.inside(("main",)):
+            shown.add(main.names)
+        weight = len(text) - linked if element.tag in PARAGRAPHS or len(text) >= LEAST_TEXT else 0
+        if _BESIDE.search(names):
+            weight *= BESIDE_WEIGHT
+        elif element.inside(("article",)):
+            weight *= ARTICLE_WEIGHT
+            articles.add(names)
+        weights[names] = weights.get(names, 0.0) + weight
+    if len(weights) == 1:
+        return blocks
+
+    def is_shown(names: str) -> bool:
+        return any(names == s or s.startswith(names + "/") for s in shown)
+
+    while hidden := [n for n in weights if not is_shown(n)]:
+        most = max(hidden, key=weights.__getitem__)
+        if weights[most] <= sum(w for n, w in weights.items() if is_shown(n)) or most not in articles and weights[most] < LEAST_TEXT:
+            break
+        shown.add(most)
+    return [block for block in blocks if is_shown(block[0].names)]
 
 
 def _blocks(html: str) -> list[tuple[_Element, str, int]]:
-    """(element, text, characters in links) of every block of text outside skipped elements."""
-    at = root = _Element("", None, False)
+    """(element, text, characters in links) of every block of text that may belong to the article."""
+    at = root = _Element("", None)
     blocks: list[tuple[_Element, str, int]] = []
     pieces: list[str] = []
     linked = position = 0
@@ -113,10 +161,10 @@ def _blocks(html: str) -> list[tuple[_Element, str, int]]:
                         at = stop.parent
             if name in CONTAINERS and (stop := at.inside(frozenset(("p",)) | CONTAINERS)) and stop.tag == "p":
                 at = stop.parent
-            at = _Element(name, at, _left_out(name, tag[3], at))
+            at = _open(name, tag[3], at)
     add(html[position:])
     close_block()
-    return blocks
+    return _without_chrome(blocks)
 
 
 def main_text(html: str | None) -> str:

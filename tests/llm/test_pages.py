@@ -23,6 +23,20 @@ def test_main_text(html, text):
     assert htmltext.main_text(html) == text
 
 
+TEXT = "Some words, more words and then others. " * 8
+
+
+@pytest.mark.parametrize("html", [
+    "<div class='content-sidebar-wrap'><article><p>{}</p></article><div class='sidebar'><p>Side text.</p></div></div>",
+    "<div class='wrapper nav-open'><div class='menu'><p>Menu</p></div><main><p>{}</p></main></div>",
+    "<form id='aspnetForm'><div><p>{}</p><label>Mail</label><input><button>Go</button></div></form>",
+    "<main><div class='content has-sidebar'><p>{}</p></div><div class='sidebar'><p>Side text.</p></div></main>",
+    "<div class='post'><p>{}</p></div><div id='comments'><p>" + TEXT * 3 + "</p></div>",
+])
+def test_wrappers_named_like_menus_keep_the_article(html):
+    assert htmltext.main_text(html.format(TEXT)) == TEXT.strip()
+
+
 def test_texts_of_a_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "k"), (None, None, None, None), (1, "u", PAGE, "k")], "page_id long, url string, html string, text string")
     assert sorted(len(r.text) for r in htmltext.extract_texts(pages).collect()) == [0, 49, 49]
