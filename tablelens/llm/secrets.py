@@ -58,8 +58,9 @@ def labelled_strings(docs: DataFrame, key: str = "doc_id", text: str = "text",
                      documents: int = TRAINING_DOCUMENTS) -> DataFrame:
     """Training strings (value, random) built from the words of at most ``documents`` documents.
 
-    Neighbouring words joined the ways programmers join them are ordinary identifiers; digests of the
-    words, written in hex and base 64, are random strings."""
+    Neighbouring words joined the ways programmers join them are ordinary identifiers, and so are
+    numbered names, dates and lines of separators; digests of the words, written in hex and in both
+    alphabets of base 64, are random strings."""
     chosen = sample_keys(docs, key, documents)
     words = F.regexp_extract_all(F.col(text), F.lit(r"([A-Za-z]{2,})"), 1)
     pairs = (docs.where(F.col(key).isin(chosen) & F.col(text).isNotNull())
@@ -69,7 +70,15 @@ def labelled_strings(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ordinary = [F.concat_ws("_", F.lower("a"), F.lower("b")), F.concat(F.initcap("a"), F.initcap("b")),
                 F.concat_ws("-", "a", "b"), F.concat_ws("_", F.upper("a"), F.upper("b"), F.length("b")),
                 F.concat_ws("/", "a", "b"), F.concat("a", "b")]
-    random = [digest, F.upper(digest), F.base64(F.unhex(digest))]
+    number = F.abs(F.hash("a", "b") % 1_000_000)
+    padded, kind = F.lpad((number % 1000).cast("string"), 6, "0"), number % 5
+    day = (F.date_add(F.lit("1990-01-01").cast("date"), (number % 18_000).cast("int"))).cast("string")
+    rule = F.substring(F.lit("--__//==++-=+-_-/-=_"), (F.floor(number / 5) % 10 * 2 + 1).cast("int"), F.lit(2))
+    ordinary.append(F.when(kind == 0, F.concat_ws("_", F.lower("a"), padded, number)).when(kind == 1, F.concat_ws("-", day, F.lower("b")))
+                    .when(kind == 2, F.concat_ws("/", F.lower("a"), F.translate(day, "-", "/"), F.translate(day, "-", "")))
+                    .when(kind == 3, F.concat_ws("_", F.lower("a"), F.translate(day, "-", ""), padded)).otherwise(F.repeat(rule, F.lit(8))))
+    base64 = F.base64(F.unhex(digest))
+    random = [digest, F.upper(digest), F.when(number % 2 == 0, base64).otherwise(F.translate(base64, "+/", "-_"))]
     strings = [F.struct(v.alias("value"), F.lit(r).alias("random")) for r, vs in ((False, ordinary), (True, random)) for v in vs]
     return pairs.select(F.explode(F.array(*strings)).alias("s")).select("s.*")
 
@@ -77,16 +86,20 @@ def labelled_strings(docs: DataFrame, key: str = "doc_id", text: str = "text",
 def train_ratios(strings: DataFrame) -> list[float]:
     """Log-likelihood ratio, random to ordinary, of every pair of neighbouring characters, from rows
     (value, random). Pairs are counted by Spark; at most two times 96 by 96 counts reach the driver.
-    One is added to each count, so without strings all ratios are zero and nothing is reported."""
+    Both models are smoothed towards the one distribution of characters that all strings have in common,
+    so pairs that neither has seen tell little, and without strings nothing is reported."""
     counts = strings.select("random", F.explode(_pairs(F.col("value"))).alias("pair")).groupBy("random", "pair").count()
-    seen = {label: [1] * (_CODES * _CODES) for label in (False, True)}
+    seen = {label: [0] * (_CODES * _CODES) for label in (False, True)}
     for row in counts.where("random is not null").collect():
         seen[row["random"]][row["pair"]] += row["count"]
+    common = [1 / _CODES + sum(sum(n[second::_CODES]) / max(sum(n), 1) for n in seen.values()) for second in range(_CODES)]
+    common = [c / sum(common) for c in common]
     ratios = []
     for first in range(_CODES):
         own = slice(first * _CODES, (first + 1) * _CODES)
-        total = {label: sum(seen[label][own]) for label in seen}
-        ratios += [math.log(r / total[True]) - math.log(o / total[False]) for r, o in zip(seen[True][own], seen[False][own])]
+        total = {label: sum(seen[label][own]) + _CODES for label in seen}
+        ratios += [math.log((r + _CODES * c) / total[True]) - math.log((o + _CODES * c) / total[False])
+                   for r, o, c in zip(seen[True][own], seen[False][own], common)]
     return ratios
 
 
