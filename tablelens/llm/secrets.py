@@ -2,8 +2,8 @@
 
 Credential assignments, access keys and long hex strings are found by pattern. Other long strings of
 identifier characters are scored by two first-order character models, one of random strings and one
-of ordinary identifiers; those that the random model explains much better are reported too. The
-models are trained from labelled strings. Everything runs as built-in column expressions.
+of ordinary identifiers; stretches that the random model explains much better are reported too,
+wherever in a path or a longer name they stand. The models are trained from labelled strings. Everything runs as built-in column expressions.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ KINDS = ("assign", "access", "hex", "random")
 #: strings that the Markov models judge, and the log-likelihood ratio (in nats) that makes one random
 CANDIDATE = r"([A-Za-z0-9+/_=-]{20,})"
 MIN_RATIO = 15.0
+#: a random stretch, with the rest of the parts between separators that it touches, is at least this long
+MIN_STRETCH = 16
 
 #: documents whose words make up the labelled training strings
 TRAINING_DOCUMENTS = 500
@@ -125,11 +127,62 @@ def _located(text: Column, pattern: str, kind: str, keep=None) -> Column:
     return F.when(some, F.aggregate(found, first, step, lambda state: state["spans"])).otherwise(none)
 
 
+def _random_stretches(run: Column, table: Column) -> Column:
+    """The spans inside the span ``run`` that look random.
+
+    The ratios of the pairs are summed from left to right. A stretch begins where the sum was last
+    zero and ends at its highest point, once the sum is back at zero or ``MIN_RATIO`` below that point.
+    It is widened to the separators around it, so that a secret is reported whole, but a neighbouring part
+    of which it covers less than half is left out."""
+    value = run["value"]
+    none = F.array().cast("array<struct<start:int,end:int>>")
+
+    def state(found, at, start, total, top, end):
+        return F.struct(found.alias("found"), at.alias("at"), start.alias("start"), total.alias("total"),
+                        top.alias("top"), end.alias("end"))
+
+    def closed(s):
+        return F.when(s["top"] >= MIN_RATIO, F.concat(s["found"], F.array(F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+                      ).otherwise(s["found"])
+
+    def step(s, pair):
+        at = s["at"] + 1
+        return _let(s["total"] + F.get(table, pair), lambda total: F.when(
+            (total <= 0) | (total <= s["top"] - MIN_RATIO), state(closed(s), at, at, F.lit(0.0), F.lit(0.0), at)).when(
+            total > s["top"], state(s["found"], at, s["start"], total, total, at + 1)).otherwise(
+            state(s["found"], at, s["start"], total, s["top"], s["end"])))
+
+    first = state(none, F.lit(0), F.lit(0), F.lit(0.0), F.lit(0.0), F.lit(0))
+    stretches = F.aggregate(_pairs(value), first, step, closed)
+
+    def widened(s):
+        left, right = F.substring(value, F.lit(1), s["start"]), F.substr(value, s["start"] + 1)
+        begun, rest = F.length(F.regexp_extract(left, "[A-Za-z0-9+]*$", 0)), F.regexp_extract(right, "^([A-Za-z0-9+]*)[/_=-]*", 0)
+        start = F.when((begun > F.length(rest)) & (s["start"] + F.length(rest) < s["end"]), s["start"] + F.length(rest)
+                       ).otherwise(s["start"] - begun)
+        left, right = F.substring(value, F.lit(1), s["end"]), F.substr(value, s["end"] + 1)
+        ended, last = F.length(F.regexp_extract(right, "^[A-Za-z0-9+]*", 0)), F.regexp_extract(left, "[/_=-]*[A-Za-z0-9+]*$", 0)
+        end = F.when((ended > F.length(last)) & (s["end"] - F.length(last) > s["start"]), s["end"] - F.length(last)
+                     ).otherwise(s["end"] + F.length(F.regexp_extract(right, "^[A-Za-z0-9+]*=*", 0)))
+        return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+
+    def joined(spans, s):
+        last = F.get(spans, F.size(spans) - 1)
+        return F.when((F.size(spans) > 0) & (s["start"] < last["end"]), F.concat(
+            F.slice(spans, 1, F.size(spans) - 1), F.array(F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))))
+        ).otherwise(F.concat(spans, F.array(s)))
+
+    whole = F.aggregate(F.transform(stretches, widened), none, joined)
+    return F.transform(F.filter(whole, lambda s: s["end"] - s["start"] >= MIN_STRETCH), lambda s: F.struct(
+        (run["start"] + s["start"]).alias("start"), run["rank"].alias("rank"), run["kind"].alias("kind"),
+        (run["start"] + s["end"]).alias("end"), F.substring(value, s["start"] + 1, s["end"] - s["start"]).alias("value")))
+
+
 def find_secrets(text: Column, ratios: list[float]) -> Column:
     """Spans of a text as structs (start, rank, kind, end, value), in order of start and kind.
 
-    Matches of one kind never overlap. A ``random`` span is a long string outside all other spans that
-    the random model explains better by at least ``MIN_RATIO`` nats. A null or empty text has none."""
+    Matches of one kind never overlap. A ``random`` span is a stretch of a long string, outside all other
+    spans, that the random model explains better by at least ``MIN_RATIO`` nats. A null or empty text has none."""
     text = F.coalesce(text, F.lit(""))
     table = F.split(F.lit(",".join(f"{r:.3f}" for r in ratios)), ",").cast("array<double>")
     known = F.concat(
@@ -138,13 +191,11 @@ def find_secrets(text: Column, ratios: list[float]) -> Column:
             F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,value:string>>")),
         _located(text, HEX, "hex"))
 
-    def looks_random(value):
-        return F.aggregate(_pairs(value), F.lit(0.0), lambda total, pair: total + F.get(table, pair)) >= MIN_RATIO
-
     def with_random(spans):
-        free = F.filter(_located(text, CANDIDATE, "random", looks_random), lambda x: ~F.exists(
+        runs = _located(text, CANDIDATE, "random")
+        free = F.filter(F.flatten(F.transform(runs, lambda run: _random_stretches(run, table))), lambda x: ~F.exists(
             spans, lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"])))
-        return F.sort_array(F.concat(spans, free))
+        return F.when(F.size(runs) > 0, F.sort_array(F.concat(spans, free))).otherwise(F.sort_array(spans))
 
     return _let(known, with_random)
 
