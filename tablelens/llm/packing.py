@@ -2,8 +2,9 @@
 
 Documents wait in one queue per source. Each sequence adds to every queue's credit its share of the
 sequence's tokens; queues are served in turn while their credit covers the next piece, and what a
-queue got too little or too much is carried into the next sequence. Documents are dealt over shards
-that are packed in parallel, and the credit each source is owed after the shards before it is worked
+queue got too little or too much is carried into the next sequence, also while none of its documents is
+at hand. Documents are dealt over shards that are packed in parallel, each in an order that mixes the
+sources whatever the order of the table, and the credit each source is owed after the shards before it is worked
 out from token counts and carried into the shard. Every token lands in exactly one sequence.
 """
 
@@ -77,21 +78,30 @@ class Mixer:
         self.waiting: dict = {}
         self.share: dict = {}
         self.credit: dict = {}
+        self.left: dict = {}
+        self.all_shares = self.earned = 0.0
         self.tokens = 0
         self.sequences = 0
 
-    def add(self, key, queue, share: float, credit: float, ids) -> None:
-        """Append a document to its source's queue. The credit carried in counts once per source."""
+    def add(self, key, queue, share: float, credit: float, ids, queue_tokens: int = 0, all_shares: float = 0.0) -> None:
+        """Append a document to its source's queue. The credit carried in counts once per source.
+
+        ``queue_tokens`` is what the source has in the whole shard and ``all_shares`` the sum of the
+        shares of the shard's sources; with them, sources earn credit before their documents come."""
         if queue not in self.credit:
-            self.share[queue], self.credit[queue] = share, credit
+            self.share[queue], self.credit[queue], self.left[queue] = share, credit + share * self.earned, queue_tokens
+            self.all_shares = all_shares
         self.waiting.setdefault(queue, deque()).append([key, ids, 0])
         self.tokens += len(ids)
 
     def fill(self, room: int) -> Iterator[tuple]:
         """Fill one sequence of ``room`` tokens; yields (key, ids, start, length, sequence, offset)."""
-        shares = sum(self.share[q] for q in self.waiting)
-        for queue in self.waiting:
-            self.credit[queue] += room * (self.share[queue] / shares if shares > 0 else 1 / len(self.waiting))
+        coming = [q for q in self.credit if q in self.waiting or self.left[q] > 0]
+        unseen = self.all_shares - sum(self.share.values())
+        shares = sum(self.share[q] for q in coming) + (unseen if unseen > 1e-9 else 0.0)
+        for queue in coming:
+            self.credit[queue] += room * (self.share[queue] / shares if shares > 0 else 1 / len(coming))
+        self.earned += room / shares if shares > 0 else 0.0
         offset = 0
         while offset < room:
             served = False
@@ -116,6 +126,7 @@ class Mixer:
         key, ids, start = document
         document[2] += length
         self.credit[queue] -= length
+        self.left[queue] -= length
         self.last = length
         if document[2] == len(ids):
             self.waiting[queue].popleft()
@@ -125,8 +136,8 @@ class Mixer:
 
 
 def _shares(tokens: DataFrame, mixture: Mapping[str, float] | None) -> DataFrame:
-    """(shard, queue, share, credit): target share of each source, and the tokens it is owed when a
-    shard begins."""
+    """(shard, queue, share, credit, queue_tokens, all_shares): target share of each source, the tokens it
+    is owed when a shard begins and has in it, and the sum of the shares of the shard's sources."""
     counts = staged(tokens.groupBy("shard", "queue").agg(F.sum("n_tokens").alias("n")), "shard-counts")
     totals = counts.groupBy("queue").agg(F.sum("n").alias("queue_tokens"))
     if mixture is None:
@@ -141,9 +152,10 @@ def _shares(tokens: DataFrame, mixture: Mapping[str, float] | None) -> DataFrame
     shards = counts.groupBy("shard").agg(F.sum("n").alias("shard_tokens")).select(
         "shard", F.coalesce(F.sum("shard_tokens").over(before), F.lit(0)).alias("all_before"))
     own = Window.partitionBy("queue").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    served = counts.select("shard", "queue", F.coalesce(F.sum("n").over(own), F.lit(0)).alias("own_before"))
+    served = counts.select("shard", "queue", "n", F.coalesce(F.sum("n").over(own), F.lit(0)).alias("own_before"))
     owed = served.join(shards, "shard").alias("s").join(totals.alias("t"), F.expr("s.queue <=> t.queue"))
-    return owed.selectExpr("shard AS to_shard", "s.queue AS of_queue", "share", "share * all_before - own_before AS credit")
+    return owed.selectExpr("shard AS to_shard", "s.queue AS of_queue", "share", "share * all_before - own_before AS credit",
+                           "n AS queue_tokens", "sum(share) OVER (PARTITION BY shard) AS all_shares")
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str, key: str = "doc_id", text: str = "text", queue: str = "source",
@@ -163,7 +175,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, key: str = "doc_id", tex
     dealt = tokens.withColumn("shard", F.pmod(F.xxhash64("key", "n_tokens"), F.lit(shards)).cast("int"))
     owed = staged(_shares(dealt, mixture), "mixture-credits")
     ready = (dealt.join(owed, (F.col("shard") == F.col("to_shard")) & F.col("queue").eqNullSafe(F.col("of_queue")))
-             .select("key", "queue", "share", "credit", "ids", "shard").repartitionById(shards, F.col("shard")).drop("shard"))
+             .select("key", "queue", "share", "credit", "ids", "queue_tokens", "all_shares", "shard")
+             .repartitionById(shards, F.col("shard")).drop("shard").sortWithinPartitions(F.xxhash64("ids", "key")))
     kind = ready.schema["key"].dataType.simpleString()
 
     def pack(batches: Iterator) -> Iterator:
@@ -191,7 +204,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, key: str = "doc_id", tex
         for batch in batches:
             key_type = batch.column(0).type
             for row in zip(*[column.to_pylist() for column in batch.columns]):
-                mixer.add(*row[:4], np.frombuffer(row[4], dtype="<u2"))
+                mixer.add(*row[:4], np.frombuffer(row[4], dtype="<u2"), *row[5:])
                 if mixer.tokens >= 2 * read_ahead_tokens:
                     yield from packed(max(read_ahead_tokens, sequence_tokens))
         yield from packed(0)
