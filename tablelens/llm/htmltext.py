@@ -30,6 +30,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr img".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li pre blockquote td th dd dt figcaption summary".split())
+#: elements that belong to the article beside them, unless they are mostly links
+BESIDE_TEXT = frozenset("h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre figure table".split())
 #: an opening tag ends an open element of the same list, unless one of the containers lies between
 ENDS_ITSELF = tuple(map(frozenset, (("p",), ("li",), ("dd", "dt"), ("td", "th"), ("tr",), ("option",))))
 CONTAINERS = frozenset("article aside body div fieldset footer form header main nav ol section table ul dl td th "
@@ -167,6 +169,20 @@ def _blocks(html: str) -> list[tuple[_Element, str, int]]:
     return _without_chrome(blocks)
 
 
+def _section(best: _Element, elements: list[_Element]) -> _Element:
+    """The best element, or the section around it if that holds no other text and has sections of the
+    same kind beside it."""
+    at = best
+    while at.parent and at.parent.parent and at.parent.chars == best.chars:
+        at = at.parent
+        for element in elements:
+            while element and element.parent is not at.parent:
+                element = element.parent
+            if element and element is not at and element.tag == at.tag and element.value() >= 0.2 * at.value():
+                return at
+    return best
+
+
 def main_text(html: str | None) -> str:
     """The article of a page as one line: its blocks in page order, white space collapsed, joined by
     single spaces. Empty for a null page or one without text."""
@@ -194,15 +210,32 @@ def main_text(html: str | None) -> str:
     # an article that is divided into sections is kept whole
     best = best.inside(("article",)) or best.inside(("main",)) or best
 
-    def belongs(element: _Element) -> bool:
-        at = element
-        while at and at is not best and at.parent is not best.parent:
-            at = at.parent
-        if at is None or at is best or best.parent is None:
-            return at is best
+    if best.tag not in ("article", "main"):
+        best = _section(best, [element for element, _, _ in blocks])
+    beside: dict[int, _Element] = {}  # children of the best element's parent, in page order
+    for element, _, _ in blocks:
+        while element and element.parent is not best.parent:
+            element = element.parent
+        if element:
+            beside[id(element)] = element
+    siblings = list(beside.values())
+
+    def holds_text(at: _Element) -> bool:
         prose = at.chars > 80 and at.linked < 0.25 * at.chars and at.tag == "p"
-        return at.value() >= max(10.0, 0.2 * best.value()) or prose or at.tag in ("h1", "h2")
+        return at is best or at.value() >= 0.2 * best.value() or prose
+
+    held = [i for i, at in enumerate(siblings) if holds_text(at)]
+    # what stands between two parts of the article belongs to it, unless it is mostly links
+    kept = {id(at) for i, at in enumerate(siblings) if i in held or at.tag in ("h1", "h2") or at.linked < 0.25 * at.chars and (
+        held[0] < i < held[-1] or at.tag in BESIDE_TEXT)}
+
+    def belongs(element: _Element | None) -> bool:
+        while element and element.parent is not best.parent:
+            element = element.parent
+        return element is not None and id(element) in kept
 
+    if best.parent is None or best.tag in ("article", "main"):
+        kept = {id(best)}
     return " ".join(text for element, text, _ in blocks if belongs(element))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import pytest
 
@@ -37,6 +38,21 @@ def test_wrappers_named_like_menus_keep_the_article(html):
     assert htmltext.main_text(html.format(TEXT)) == TEXT.strip()
 
 
+SHORT = "<p>" + "First, second, third. " + "A short section. " * 17 + "</p>"
+LONG = SHORT * 4
+
+
+@pytest.mark.parametrize("html", [
+    f"<div><div>{LONG}</div><div>{SHORT}</div></div>",
+    f"<div><h3>Title</h3><div>{LONG}</div><blockquote>Quote</blockquote><ul><li>One<li>Two</ul></div>",
+    f"<div><section><div>{LONG}</div></section><section><div>{SHORT}{SHORT}{SHORT}</div></section></div>",
+    f"<div><div>{LONG}</div><div>Note</div><div>{SHORT}</div></div>",
+])
+def test_short_parts_beside_the_best_container(html):
+    links = "<div><a href=x>more, and more</a></div><ul><li><a href=y>other</a></ul>"
+    assert htmltext.main_text(f"<body>{html.removesuffix('</div>')}{links}</div></body>") == " ".join(re.sub("<[^>]*>", " ", html).split())
+
+
 def test_texts_of_a_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "k"), (None, None, None, None), (1, "u", PAGE, "k")], "page_id long, url string, html string, text string")
     assert sorted(len(r.text) for r in htmltext.extract_texts(pages).collect()) == [0, 49, 49]
