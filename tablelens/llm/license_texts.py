@@ -1,4 +1,9 @@
-"""Public texts of short software licences, and the notices by which documents name a licence."""
+"""Public texts of common licences, and the notices by which documents name a licence.
+
+Short texts stand here, long ones in the folder ``texts``."""
+
+import re
+from importlib.resources import files
 
 _BSD_OPENING = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
 
@@ -23,6 +28,28 @@ The above copyright notice and this permission notice shall be included in all c
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 """
 
+#: SPDX identifiers of the files in ``texts``
+_FILES = {
+    "Apache-2.0": "Apache-2.0", "Artistic": "Artistic-1.0-Perl", "CC-BY-SA-4.0": "CC-BY-SA-4.0", "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2-only", "GFDL-1.3": "GFDL-1.3-only", "GPL-1": "GPL-1.0-only", "GPL-2": "GPL-2.0-only",
+    "GPL-3": "GPL-3.0-only", "LGPL-2": "LGPL-2.0-only", "LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only",
+    "MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0", "OFL-1.1": "OFL-1.1", "Unlicense": "Unlicense",
+}
+#: the line that closes the terms, and the headings of what may follow them
+_END = re.compile(r"(?m)^ *END OF TERMS AND CONDITIONS *$")
+_APPENDIX = re.compile(r"(?m)^ *(?:APPENDIX:|Appendix:|ADDENDUM:|How to Apply These Terms|EXHIBIT A|Exhibit A - )")
+
+
+def _long_texts() -> list[tuple[str, str]]:
+    """Every text in ``texts`` as a whole, without its appendix, and without the line that closes the terms."""
+    found = []
+    for name, license in _FILES.items():
+        text = files(__package__).joinpath("texts", name + ".txt").read_text("utf-8")
+        ends = {len(text)} | {m.start() for pattern in (_END, _APPENDIX) if (m := pattern.search(text))}
+        found += [(license, text[:end]) for end in sorted(ends)]
+    return found
+
+
 #: (SPDX identifier, text)
 KNOWN_LICENSES = (
     ("MIT", _MIT),
@@ -44,4 +71,5 @@ KNOWN_LICENSES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
+    *_long_texts(),
 )
