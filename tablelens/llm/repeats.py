@@ -7,7 +7,7 @@ is kept as a repeat of its earliest occurrence. Overlapping stretches join to ma
 
 Anchors are sorted by seed and place over all tasks, so one look along the order finds earlier
 occurrences and no pairs are formed: a passage in a million documents costs a million rows. A seed so
-frequent that it spans tasks is settled by grouped minima of its stretches.
+frequent that it spans tasks is settled by grouped minima of the stretches that are new to each task.
 """
 
 from __future__ import annotations
@@ -134,7 +134,8 @@ def anchors(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words:
 
 def _settle(ordered: DataFrame, min_words: int) -> DataFrame:
     """Look along sorted anchors. Rows with a null ``seed`` are repeats (key, copy, start, stop). The first
-    and the last seed of a task may go on in its neighbours; their stretches are returned one by one."""
+    and the last seed of a task may go on in its neighbours: each stretch around them that is new to the
+    task is returned with its ``seed`` and hash."""
     kind = ordered.schema["key"].dataType.simpleString()
 
     def stretches_of(table):
@@ -160,9 +161,27 @@ def _settle(ordered: DataFrame, min_words: int) -> DataFrame:
                    nothing if seed is None else pa.array(seed, pa.int64()), nothing if stretch is None else pa.array(stretch, pa.int64())]
         return pa.RecordBatch.from_arrays(columns, names=["key", "copy", "start", "stop", "seed", "stretch"])
 
-    def open_stretches(table):
+    def runs(table, row, place):
+        """Neighbouring stretches of an anchor that all repeat, as one passage."""
+        import numpy as np
+
+        breaks = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)])
+        last = np.r_[breaks[1:], len(row)] - 1
+        return result(table, row[breaks], place[breaks], place[last] + min_words)
+
+    def open_stretches(table, seen=()):
+        """For a seed that goes on in other tasks: what repeats within this task, and the first of each
+        stretch in it, to be compared with theirs. ``seen`` has the stretches of earlier batches."""
+        import numpy as np
+
         hashes, row, place = stretches_of(table)
-        return result(table, row, place, place + min_words, table.column("seed").to_numpy()[row], hashes.astype("i8"))
+        new = np.zeros(len(hashes), bool)
+        new[np.unique(hashes, return_index=True)[1]] = True
+        new &= ~np.isin(hashes, seen)
+        if not new.all():
+            yield runs(table, row[~new], place[~new])
+        row, place, hashes = row[new], place[new], hashes[new]
+        yield result(table, row, place, place + min_words, table.column("seed").to_numpy()[row], hashes.astype("i8"))
 
     def repeats(table):
         """Repeats among anchors whose seeds are complete in ``table``."""
@@ -181,10 +200,7 @@ def _settle(ordered: DataFrame, min_words: int) -> DataFrame:
         again = np.flatnonzero(first[member] != np.arange(len(both)))
         if not len(again):
             return None
-        row, place = row[again], place[again]
-        breaks = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)])
-        last = np.r_[breaks[1:], len(row)] - 1
-        return result(table, row[breaks], place[breaks], place[last] + min_words)
+        return runs(table, row[again], place[again])
 
     def distinct(table):
         """Without the repeated rows of one document, which stand side by side."""
@@ -206,32 +222,34 @@ def _settle(ordered: DataFrame, min_words: int) -> DataFrame:
         import numpy as np
         import pyarrow as pa
 
-        held, first_seed = [], None  # anchors of the seed that the next batch may continue
+        first_seed, seen, last = None, np.zeros(0, "<u8"), None  # the seed that an earlier task may have begun
+        held = []  # anchors of the seed that the next batch may continue
         for batch in batches:
             if not len(batch):
                 continue
             seeds = batch.column(0).to_numpy()
             if first_seed is None:
                 first_seed = seeds[0]
-            if seeds[-1] == seeds[0] and (not held or held[0].column(0)[0].as_py() == seeds[0]):
-                if seeds[0] == first_seed:
-                    yield open_stretches(pa.Table.from_batches([batch]))
-                else:
-                    held.append(batch)
-                continue
+            if seeds[0] == first_seed:
+                n = int(np.searchsorted(seeds, first_seed, "right"))
+                own = distinct(pa.Table.from_batches([*([last] if last else []), batch.slice(0, n)])).slice(1 if last else 0)
+                last = batch.slice(n - 1, 1)
+                if len(own):
+                    yield from open_stretches(own, seen)
+                    seen = np.union1d(seen, stretches_of(own)[0])
+                batch = batch.slice(n)
+                if not len(batch):
+                    continue
             table = distinct(pa.Table.from_batches([*held, batch]))
             seeds = table.column("seed").to_numpy()
-            begin = int(np.argmax(seeds != first_seed)) if seeds[0] == first_seed else 0
-            end = len(seeds) - int(np.argmax(seeds[::-1] != seeds[-1]))
-            if begin:
-                yield open_stretches(table.slice(0, begin))
-            if end > begin:
-                found = repeats(table.slice(begin, end - begin))
+            end = int(np.searchsorted(seeds, seeds[-1], "left"))
+            if end:
+                found = repeats(table.slice(0, end))
                 if found is not None:
                     yield found
             held = table.slice(end).combine_chunks().to_batches()
         if held:
-            yield open_stretches(distinct(pa.Table.from_batches(held)))
+            yield from open_stretches(distinct(pa.Table.from_batches(held)))
 
     return ordered.mapInArrow(look, f"key {kind}, copy int, start int, stop int, seed long, stretch long")
 
