@@ -53,15 +53,20 @@ ARTICLE_WEIGHT, BESIDE_WEIGHT = 3, 0.1
 LEAST_TEXT = 100
 _NAMED = re.compile(r"""(?is)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 _HIDDEN = re.compile(r"""(?is)(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""")
-_TAG = re.compile(r"""(?s)<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)""")
+_TAG = re.compile(r"""(?s)<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*+"[^"]*+(?:"|\Z)|=\s*+'[^']*+(?:'|\Z)|[^>])*+)(?:>|\Z)""")
+
+#: elements nested deeper are attached at this depth, as browsers do
+MAX_DEPTH = 512
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "skip", "names", "score", "chars", "linked")
+    __slots__ = ("tag", "parent", "skip", "names", "score", "chars", "linked", "depth", "in_link")
 
     def __init__(self, tag: str, parent: _Element | None, skip: bool = False, names: str = ""):
         self.tag, self.parent, self.skip, self.names = tag, parent, skip, names
         self.score = self.chars = self.linked = 0
+        self.depth = parent.depth + 1 if parent else 0
+        self.in_link = tag == "a" or parent is not None and parent.in_link
 
     def inside(self, tags: frozenset | tuple) -> _Element | None:
         """The nearest element, this one included, with one of the tags."""
@@ -86,8 +91,8 @@ def _open(tag: str, attributes: str, parent: _Element) -> _Element:
     if _HIDDEN.search(re.sub(r"""(?s)(class|id|href|title|alt)\s*=\s*("[^"]*"|'[^']*')""", "", attributes)):
         return _Element(tag, parent, True)
     found = [name for values in _NAMED.findall(attributes) for name in "".join(values).split() if _CHROME.search(name)]
-    # an inline element wraps no article
-    return _Element(tag, parent, bool(found) and tag in INLINE, f"{names}/{' '.join(found)}" if found else names)
+    # inline elements are parts of sentences, whatever they are called
+    return _Element(tag, parent, False, f"{names}/{' '.join(found)}" if found and tag not in INLINE else names)
 
 
 def _without_chrome(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
@@ -139,7 +144,7 @@ def _blocks(html: str) -> list[tuple[_Element, str, int]]:
         if text and not at.skip:
             text = unescape(text)
             pieces.append(text)
-            if at.inside(("a",)):
+            if at.in_link:
                 linked += len(text)
 
     while tag := _TAG.search(html, position):
@@ -163,7 +168,7 @@ def _blocks(html: str) -> list[tuple[_Element, str, int]]:
                         at = stop.parent
             if name in CONTAINERS and (stop := at.inside(frozenset(("p",)) | CONTAINERS)) and stop.tag == "p":
                 at = stop.parent
-            at = _open(name, tag[3], at)
+            at = _open(name, tag[3], at if at.depth < MAX_DEPTH else at.parent)
     add(html[position:])
     close_block()
     return _without_chrome(blocks)

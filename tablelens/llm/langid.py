@@ -9,7 +9,6 @@ table entries, and the language with the shortest code is the prediction.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,7 +27,6 @@ TRAINING_DOCUMENTS = 400
 MIN_CONTEXT = 8
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _BLOCK = 1 << 20
 
 
@@ -121,7 +119,7 @@ class ContextTrees:
         ``und`` and 0 for a text without letters or if no language was trained."""
         import numpy as np
 
-        if not text or not self.langs or not _LETTER.search(text):
+        if not text or not self.langs or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         bits = self.code_lengths(text)
         best = int(bits.argmin())

@@ -27,10 +27,17 @@ EQUIVALENT = (
 #: what a line that names the holder of a copyright holds besides "copyright", "(c)" or its sign
 _OWNER = r"\d{4}|\(c\)|©|all rights reserved"
 
+#: a line that is only about the holder: the reservation of rights, or "copyright" before a name and
+#: not before a word with which the terms of a licence go on
+_HOLDER = (r"^[^\p{L}\p{N}]*(all rights reserved[^\p{L}\p{N}]*$|copyright\s+(?!(notices?|holders?|owners?|laws?|licen[cs]es?|interests?|"
+           r"statements?|ownership|treat(y|ies)|disclaimers?|protection|permission|claims?|infringement|also|is|are|means|and|or|in|on|of|to|for|"
+           r"as|by|line|that|which|with|under|rights?)\b))")
+
 
 def _canonical_line(line: Column) -> Column:
     """A lower-cased line's letters and digits, words one space apart; empty for a copyright line."""
     owned = (line.contains("copyright") | line.contains("(c)") | line.contains("©")) & line.rlike(_OWNER)
+    owned = owned | ((line.contains("copyright") | line.contains("all rights")) & line.rlike(_HOLDER))
     plain = F.concat(F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for other, usual in EQUIVALENT:
         plain = F.replace(plain, F.lit(other), F.lit(usual))

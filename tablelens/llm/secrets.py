@@ -32,9 +32,14 @@ MIN_STRETCH = 16
 #: documents whose words make up the labelled training strings
 TRAINING_DOCUMENTS = 500
 
+#: a text is scanned in pieces of whole lines, at least this many characters each; no secret spans lines
+PIECE_CHARS = 4_000
+
 #: replaces a secret in a cleaned text
 MASK = "[SECRET]"
 
+_SPANS = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
+
 #: printable ASCII from space on; anything else counts as the last code
 _CODES = 96
 
@@ -109,7 +114,7 @@ def _located(text: Column, pattern: str, kind: str, keep=None) -> Column:
     """Structs (start, rank, kind, end, value) of a pattern's matches, in code points, end exclusive.
     The pattern's last group is the value; ``keep`` tells from it which matches count."""
     values = F.regexp_extract_all(text, F.lit(pattern), pattern.count("(") - pattern.count("(?"))
-    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,value:string>>")
+    none = F.array().cast(_SPANS)
     found = F.arrays_zip(F.split(text, pattern, -1).alias("before"),
                          F.regexp_extract_all(text, F.lit(pattern), 0).alias("match"), values.alias("value"))
 
@@ -178,24 +183,42 @@ def _random_stretches(run: Column, table: Column) -> Column:
         (run["start"] + s["end"]).alias("end"), F.substring(value, s["start"] + 1, s["end"] - s["start"]).alias("value")))
 
 
+def _pieces(text: Column) -> Column:
+    """The text in pieces that end with a line, so that work grows with its length and not with the
+    square of the number of its secrets. Null texts have none."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"(?s:.{{1,{PIECE_CHARS}}})[^\n]*\n?"), 0)
+
+
 def find_secrets(text: Column, ratios: list[float]) -> Column:
     """Spans of a text as structs (start, rank, kind, end, value), in order of start and kind.
 
     Matches of one kind never overlap. A ``random`` span is a stretch of a long string, outside all other
     spans, that the random model explains better by at least ``MIN_RATIO`` nats. A null or empty text has none."""
-    text = F.coalesce(text, F.lit(""))
+    found = F.transform(_pieces(text), lambda piece: F.struct(F.length(piece).alias("length"), _spans(piece, ratios).alias("spans")))
+
+    def step(state, piece):
+        moved = F.transform(piece["spans"], lambda s: s.withField("start", s["start"] + state["at"]).withField("end", s["end"] + state["at"]))
+        return F.struct((state["at"] + piece["length"]).alias("at"), F.concat(state["parts"], F.array(moved)).alias("parts"))
+
+    first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("parts"))
+    return F.aggregate(found, first, step, lambda state: F.flatten(state["parts"]))
+
+
+def _spans(text: Column, ratios: list[float]) -> Column:
+    """The spans within one piece of a text."""
     table = F.split(F.lit(",".join(f"{r:.3f}" for r in ratios)), ",").cast("array<double>")
     known = F.concat(
         _located(text, ASSIGN, "assign", lambda v: F.length(v) >= MIN_ASSIGNED),
-        F.when(text.contains("AKIA"), _located(text, ACCESS, "access")).otherwise(
-            F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,value:string>>")),
+        F.when(text.contains("AKIA"), _located(text, ACCESS, "access")).otherwise(F.array().cast(_SPANS)),
         _located(text, HEX, "hex"))
 
     def with_random(spans):
-        runs = _located(text, CANDIDATE, "random")
-        free = F.filter(F.flatten(F.transform(runs, lambda run: _random_stretches(run, table))), lambda x: ~F.exists(
-            spans, lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"])))
-        return F.when(F.size(runs) > 0, F.sort_array(F.concat(spans, free))).otherwise(F.sort_array(spans))
+        # what is a known secret as a whole needs no second opinion
+        runs = F.filter(_located(text, CANDIDATE, "random"), lambda run: ~F.exists(
+            spans, lambda s: (s["start"] <= run["start"]) & (run["end"] <= s["end"])))
+        return _let(runs, lambda left: F.when(F.size(left) == 0, F.sort_array(spans)).otherwise(F.sort_array(F.concat(spans, F.filter(
+            F.flatten(F.transform(left, lambda run: _random_stretches(run, table))),
+            lambda x: ~F.exists(spans, lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"])))))))
 
     return _let(known, with_random)
 
@@ -221,19 +244,17 @@ def scan_secrets(docs: DataFrame, ratios: list[float], key: str = "doc_id", text
 def mask_secrets(docs: DataFrame, ratios: list[float], text: str = "text", mask: str = MASK) -> DataFrame:
     """All rows of ``docs`` with every secret in their text replaced by ``mask``; overlapping spans
     are replaced as one. Texts without secrets, null texts included, and other columns are unchanged."""
-    whole = F.col(text)
-
-    def step(state, s):
-        piece = F.substring(whole, state["at"] + 1, s["start"] - state["at"])
-        return F.when(s["start"] >= state["at"], F.struct(s["end"].alias("at"), F.concat(state["out"], piece, F.lit(mask)).alias("out"))
-                      ).otherwise(F.struct(F.greatest(s["end"], state["at"]).alias("at"), state["out"].alias("out")))
+    def clean(piece):
+        def step(state, s):
+            before = F.substring(piece, state["at"] + 1, s["start"] - state["at"])
+            return F.when(s["start"] >= state["at"], F.struct(s["end"].alias("at"), F.concat(state["out"], before, F.lit(mask)).alias("out"))
+                          ).otherwise(F.struct(F.greatest(s["end"], state["at"]).alias("at"), state["out"].alias("out")))
 
-    def clean(spans):
-        return F.when(F.size(spans) > 0, F.aggregate(
+        return _let(_spans(piece, ratios), lambda spans: F.when(F.size(spans) > 0, F.aggregate(
             spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-            lambda state: F.concat(state["out"], F.substr(whole, state["at"] + 1)))).otherwise(whole)
+            lambda state: F.concat(state["out"], F.substr(piece, state["at"] + 1)))).otherwise(piece))
 
-    return docs.withColumn(text, _let(find_secrets(whole, ratios), clean))
+    return docs.withColumn(text, F.when(F.col(text).isNotNull(), F.array_join(F.transform(_pieces(F.col(text)), clean), "")))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,6 +172,6 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archive(spark.read.parquet(os.path.join(data_dir, "pages.parquet")), path)
     captures = assemble_captures(staged(read_records(spark, path, payloads=False), "archive-records"))
     return captures.select(
-        F.regexp_extract("metadata.fields", r"captureKey: (-?\d+)", 1).cast("long").alias("page_id"),
+        F.regexp_extract("metadata.fields", r"captureKey: (-?\d+)", 1).try_cast("long").alias("page_id"),
         "response.payload_bytes", "response.payload_digest", F.col("response.type").alias("record_type"),
         F.nullif(F.regexp_extract("response.refers_to", r"capture:(-?\d+):", 1), F.lit("")).cast("long").alias("refers_to"))

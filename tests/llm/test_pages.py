@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 
 import pytest
 
@@ -24,6 +25,28 @@ def test_main_text(html, text):
     assert htmltext.main_text(html) == text
 
 
+def test_inline_words_stay_whatever_their_class():
+    html = '<p>The <span class="menu-hit">quick</span> <b class="ad">red</b> fox <span hidden>x</span> <a title=\'>\' href="a>b">ran</a>.</p>'
+    assert htmltext.main_text(html) == "The quick red fox ran."
+
+
+@pytest.mark.parametrize("html, text", [("<div>" * 100_000 + "x", "x"), ("<b title='>'>a</i>" * 50_000, "a" * 50_000),
+                                        ("<p>a <i " * 50_000, "a"), ('<q c="' * 50_001, "")])
+def test_deep_and_broken_pages_take_seconds(html, text):
+    start = time.process_time()
+    assert htmltext.main_text(html) == text
+    assert time.process_time() - start < 20
+
+
+def test_pages_without_key(spark, tmp_path):
+    page = "long " * 400
+    spark.createDataFrame([(1, "u", page), (2, "u", page), (None, "u", page), (None, None, None)], "page_id long, url string, html string") \
+        .write.parquet(str(tmp_path / "pages.parquet"))
+    got = warc.archived_pages(spark, str(tmp_path)).select("page_id", "payload_bytes", "record_type", "refers_to").collect()
+    assert sorted(map(tuple, got), key=str) == [(1, 2000, "revisit", 2), (2, 2000, "response", None), (None, 0, "response", None),
+                                                (None, 2000, "response", None)]
+
+
 TEXT = "Some words, more words and then others. " * 8
 
 
