@@ -5,17 +5,19 @@ Used on already-aggregated rows only (one row per test), never per input row.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 
 def _beta_continued_fraction(a: float, b: float, x: float) -> float:
-    """Continued fraction for I_x(a, b), evaluated with the modified Lentz method."""
+    """Continued fraction for I_x(a, b), evaluated with the modified Lentz method until
+    it converges, which takes about as many terms as the root of the larger parameter."""
     tiny = 1e-300
     qab, qap, qam = a + b, a + 1.0, a - 1.0
     c, d = 1.0, 1.0 - qab * x / qap
     d = 1.0 / (d if abs(d) > tiny else tiny)
     h = d
-    for m in range(1, 10000):
+    for m in itertools.count(1):
         m2 = 2 * m
         aa = m * (b - m) * x / ((qam + m2) * (a + m2))
         d = 1.0 + aa * d
@@ -52,6 +54,8 @@ def two_sided_p(t: float, df: float) -> float:
     """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
     if math.isinf(t):
         return 0.0
+    if df > 1e6:  # so close to the normal distribution that the beta function would only add rounding errors
+        return math.erfc(abs(t) * (1.0 - 0.25 / df) / math.sqrt(2.0 + t * t / df))
     return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
 
 

@@ -181,13 +181,15 @@ def _names(extra: list[Column] | None) -> list[str]:
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None, method: str = "pearson") -> DataFrame:
     """Correlation for every ordered pair of columns (diagonal included), over rows where both are
-    present. ``method`` is ``pearson`` or ``spearman`` (average ranks of complete rows)."""
+    present. ``method`` is ``pearson`` or ``spearman`` (average ranks of complete rows). A column's Pearson
+    correlation with itself is always 1, also for a constant column."""
     cols = _columns_or_numeric(df, columns)
     if method == "spearman":
         return spearman_matrix(df, cols)
     if method != "pearson":
         raise ValueError(f"unknown correlation method {method!r}")
-    return _matrix(df, cols, "r")
+    itself = F.col("column_a") == F.col("column_b")
+    return _matrix(df, cols, "r").withColumn("r", F.when(itself, F.lit(1.0)).otherwise(F.col("r")))
 
 
 def auto_correlation(df: DataFrame) -> DataFrame:

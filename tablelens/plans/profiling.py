@@ -106,7 +106,7 @@ def txn_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.correlation_matrix(_table(spark, data_dir, "retail_txns"), TXN_MEASURES)
 
 
-TXN_CORRELATION_MATRIX_SQL = _pairs_sql(TXN_MEASURES, "retail_txns", _R, _R_DIAG)
+TXN_CORRELATION_MATRIX_SQL = _pairs_sql(TXN_MEASURES, "retail_txns", _R, "CASE WHEN count(*) >= 0 THEN 1.0 END")
 
 
 def txn_covariance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

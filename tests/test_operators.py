@@ -82,10 +82,16 @@ def test_pairwise_correlation_drops_incomplete_pairs(spark):
     assert cov["cov"] == pytest.approx(2.0)
 
 
-def test_correlation_of_constant_column_is_null(spark):
+def test_correlation_of_constant_column(spark):
     df = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0), (1.0, 5.0)], "a double, b double")
     rows = stats.correlation_matrix(df, ["a", "b"]).collect()
-    assert all(r["r"] is None for r in rows if "a" in (r["column_a"], r["column_b"]))
+    assert [r["r"] for r in rows] == [1.0, None, None, 1.0]
+    assert [r["r"] for r in stats.auto_correlation(df).collect()] == [None, None, None, 1.0]
+
+
+def test_p_values_of_very_many_rows():
+    """With 10^12 degrees of freedom Student's t is the normal distribution."""
+    assert tdist.two_sided_p(2.0, 1e12) == pytest.approx(math.erfc(2.0 / math.sqrt(2)), rel=1e-6)
 
 
 def test_spearman_uses_average_ranks(spark):
