@@ -31,7 +31,7 @@ def test_inline_words_stay_whatever_their_class():
 
 
 @pytest.mark.parametrize("html, text", [("<div>" * 100_000 + "x", "x"), ("<b title='>'>a</i>" * 50_000, "a" * 50_000),
-                                        ("<p>a <i " * 50_000, "a"), ('<q c="' * 50_001, "")])
+                                        ("<p>a <i " * 50_000, " ".join("a" * 50_000)), ('<q c="' * 50_001, "")])
 def test_deep_and_broken_pages_take_seconds(html, text):
     start = time.process_time()
     assert htmltext.main_text(html) == text
