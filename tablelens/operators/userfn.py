@@ -141,44 +141,30 @@ def keyed_map_reduce(df: DataFrame, emit: Callable[[DataFrame], Column] | Callab
     return staged.groupBy("key").applyInPandas(merge_key, counted_schema)
 
 
-def _max_change(new: DataFrame, old: DataFrame, key: str, value: str) -> DataFrame:
-    """One row ``d``: the largest absolute change of ``value`` per key (a key present on one side
-    only counts from 0)."""
-    joined = new.alias("n").join(old.alias("o"), F.col(f"n.{key}").eqNullSafe(F.col(f"o.{key}")), "full")
-    return joined.agg(F.max(F.abs(F.coalesce(F.col(f"n.{value}"), F.lit(0.0))
-                                  - F.coalesce(F.col(f"o.{value}"), F.lit(0.0)))).alias("d"))
-
-
 def iterate_until_stable(state: DataFrame, key: str, step: Callable[[DataFrame], DataFrame], value: str = "value",
-                         tolerance: float = 1e-3, max_rounds: int = 100,
-                         checkpoint_every: int = 10) -> DataFrame:
+                         tolerance: float = 1e-3, max_rounds: int = 100) -> DataFrame:
     """Apply ``step`` (a DataFrame -> DataFrame keyed by ``key`` with column ``value``) until the
     largest absolute change of any key is below ``tolerance`` or ``max_rounds`` rounds have run.
-    Returns the last state with ``rounds`` and ``converged``.
-
-    Rounds run in blocks of ``checkpoint_every``: from the last materialised state the block's
-    steps are chained lazily, the changes of all of them are computed in one job (only those few
-    scalars reach the driver), and the state of the first round whose change is below the
-    tolerance (or of the block's last round) is materialised with ``checkpoint()`` in the shared
-    checkpoint folder, which also cuts the lineage."""
-    current = materialize(state.select(col(key), col(value).cast("double").alias(value)))
-    rounds, change = 0, float("inf")
-    block = max(1, checkpoint_every)
-    while rounds < max_rounds:
-        size = min(block, max_rounds - rounds)
-        chain = [current]
-        for _ in range(size):
-            chain.append(step(chain[-1]).select(col(key), col(value).cast("double").alias(value)))
-        changes = None
-        for i in range(size):
-            d = _max_change(chain[i + 1], chain[i], key, value).select(F.lit(i + 1).alias("r"), "d")
-            changes = d if changes is None else changes.unionByName(d)
-        found = {r["r"]: (0.0 if r["d"] is None else float(r["d"])) for r in changes.collect()}
-        stop = next((r for r in range(1, size + 1) if found[r] < tolerance), size)
-        current = materialize(chain[stop])
-        rounds += stop
-        change = found[stop]
-        if change < tolerance:
-            break
-    return current.select(col(key), col(value), F.lit(rounds).cast("int").alias("rounds"),
-                          F.lit(change < tolerance).alias("converged"))
+    Returns the last state with ``rounds`` and ``converged``. A key that only one of two successive
+    states has counts from 0.
+
+    A round runs once: its new state is stored together with the one before, by ``checkpoint()`` in the
+    shared checkpoint folder, which also cuts the lineage. The largest change is read from there."""
+    def typed(df: DataFrame) -> DataFrame:
+        return df.select(col(key).alias("key"), col(value).cast("double").alias("value"))
+
+    def named(df: DataFrame) -> DataFrame:
+        return df.where("now").select(F.col("key").alias(key), F.col("value").alias(value))
+
+    current = materialize(typed(state).withColumn("now", F.lit(True)))
+    rounds, converged = 0, False
+    while rounds < max_rounds and not converged:
+        new = typed(step(named(current))).withColumn("now", F.lit(True)).alias("n")
+        old = current.where("now").alias("o")
+        both = new.join(old, F.col("n.key").eqNullSafe(F.col("o.key")), "full")
+        change = F.abs(F.coalesce("n.value", F.lit(0.0)) - F.coalesce("o.value", F.lit(0.0)))
+        current = materialize(both.select(F.coalesce("n.key", "o.key").alias("key"), F.col("n.value").alias("value"),
+                                          F.coalesce("n.now", F.lit(False)).alias("now"), change.alias("change")))
+        rounds += 1
+        converged = (current.agg(F.max("change")).first()[0] or 0.0) < tolerance
+    return named(current).withColumns({"rounds": F.lit(rounds).cast("int"), "converged": F.lit(converged)})

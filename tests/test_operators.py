@@ -305,7 +305,7 @@ def test_iterate_until_stable_converges_and_diverges(spark):
     assert all(r["converged"] for r in rows) and rows[0]["rounds"] < 100
     assert by(rows, "k")["a"]["value"] == pytest.approx(2.0, abs=1e-3)
     div = userfn.iterate_until_stable(state, "k", lambda s: s.select("k", (F.col("value") * 2 + 1).alias("value")),
-                                      max_rounds=12, checkpoint_every=5).collect()
+                                      max_rounds=12).collect()
     assert all(r["rounds"] == 12 and not r["converged"] for r in div)
 
 
@@ -322,6 +322,19 @@ def test_checks_and_null_ratio(spark):
     assert ratio["s"]["null_count"] == 1 and not ratio["s"]["exceeds_threshold"]
 
 
+def test_cast_columns_values(spark):
+    df = spark.createDataFrame([("2025-02-28", "7", 1.9), ("2025-02-30", " 8 ", None), ("", "x", -1.2), (None, None, 3.0)], "day string, n string, x double")
+    got = quality.cast_columns(df, {"day": "date", "n": "double", "x": "int"})
+    assert dict(got.dtypes) == {"day": "date", "n": "double", "x": "int"}
+    assert [tuple(r) for r in got.collect()] == [(dt.date(2025, 2, 28), 7.0, 1), (None, 8.0, None), (None, None, -1), (None, None, 3)]
+
+
+def test_schema_profile_values(spark):
+    df = spark.createDataFrame([(1, "a", [1]), (2, None, None), (2, None, None)], "id long, `odd name` string, list array<int>")
+    got = [tuple(r) for r in quality.schema_profile(df).collect()]
+    assert got == [(1, "id", "bigint", 3, 3), (2, "odd name", "string", 3, 3), (3, "list", "array<int>", 3, 3)]
+
+
 def test_drop_null_rows_drops_nan(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (None,), (float("nan"),), (5.0,)], "value double")
     assert quality.drop_null_rows(df, ["value"]).count() == 3
