@@ -23,7 +23,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStrea
 from tablelens.functions.accesslog import LINE_PATTERN
 from tablelens.session import ship_package
 
-SPLIT_BYTES = 64 << 20
+SPLIT_BYTES = 32 << 20
 
 _LINE = re.compile(LINE_PATTERN, re.ASCII)
 _TIME = re.compile(r"\d{2}/[A-Z][a-z]{2}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}", re.ASCII)
@@ -43,12 +43,10 @@ def parse_line(line: str) -> tuple | None:
 
 
 @dataclass
-class LogRange(InputPartition):
-    """The lines of a file that begin from ``start`` up to ``end``."""
-    path: str
-    name: str
-    start: int
-    end: int
+class LogRanges(InputPartition):
+    """What one task reads: (path, name, start, end) for the lines of each file that begin from ``start``
+    up to ``end``."""
+    ranges: list[tuple]
 
 
 class _Files:
@@ -72,26 +70,35 @@ class _Files:
         files, root = FileSystem.from_uri(self.path)
         return files, root.rstrip("/")
 
-    def ranges(self, files: list[tuple]) -> list[LogRange]:
-        return [LogRange(path, name, start, min(start + self.split, size)) for _, path, name, size in files for start in range(0, size, self.split)]
-
-    def read(self, part: LogRange) -> Iterator[tuple]:
-        with self._open()[0].open_input_file(part.path) as file:
-            lines = io.BufferedReader(file, 1 << 20)
-            if part.start:  # a line that began before belongs to the range before
-                lines.seek(part.start - 1)
-                lines.readline()
-            while lines.tell() < part.end and (line := lines.readline()):
-                if parsed := parse_line(line.decode("utf-8", "replace").rstrip("\r\n")):
-                    yield part.name, *parsed
+    def tasks(self, files: list[tuple]) -> list[LogRanges]:
+        """Ranges of ``split`` bytes at most; small files are read together."""
+        tasks, room = [], 0
+        for _, path, name, size in files:
+            for start in range(0, size, self.split):
+                end = min(start + self.split, size)
+                if end - start > room:
+                    tasks.append(LogRanges([]))
+                    room = self.split
+                tasks[-1].ranges.append((path, name, start, end))
+                room -= end - start + self.split // 1000  # opening a file takes time too
+        return tasks
+
+    def read(self, part: LogRanges) -> Iterator[tuple]:
+        files, _ = self._open()
+        for path, name, start, end in part.ranges:
+            with files.open_input_file(path) as file:
+                lines = io.BufferedReader(file, 1 << 20)
+                if start:  # a line that began before belongs to the range before
+                    lines.seek(start - 1)
+                    lines.readline()
+                while lines.tell() < end and (line := lines.readline()):
+                    if parsed := parse_line(line.decode("utf-8", "replace").rstrip("\r\n")):
+                        yield name, *parsed
 
 
 class _BatchReader(_Files, DataSourceReader):
-    def partitions(self) -> list[LogRange]:
-        return self.ranges(self.listed()) or [LogRange("", "", 0, 0)]
-
-    def read(self, part: LogRange) -> Iterator[tuple]:
-        return super().read(part) if part.path else iter(())
+    def partitions(self) -> list[LogRanges]:
+        return self.tasks(self.listed()) or [LogRanges([])]
 
 
 class _StreamReader(_Files, DataSourceStreamReader):
@@ -102,9 +109,9 @@ class _StreamReader(_Files, DataSourceStreamReader):
         files = self.listed()
         return {"modified": files[-1][0], "path": files[-1][1]} if files else self.initialOffset()
 
-    def partitions(self, start: dict, end: dict) -> list[LogRange]:
+    def partitions(self, start: dict, end: dict) -> list[LogRanges]:
         since, until = (start["modified"], start["path"]), (end["modified"], end["path"])
-        return self.ranges([f for f in self.listed() if since < f[:2] <= until])
+        return self.tasks([f for f in self.listed() if since < f[:2] <= until])
 
 
 class AccessLogSource(DataSource):

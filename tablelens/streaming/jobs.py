@@ -5,9 +5,11 @@ last committed micro-batch. Output goes through ``foreachBatch`` into folders na
 and written with overwrite, so a batch replayed after a crash replaces its own earlier output.
 
 Hourly tables hold one row per key and can be read directly. What a micro-batch contributes is kept
-beside the table, in ``{target}-received``, divided by batch and UTC day. After each batch only the
-days it touches are computed anew, from all that was received for them. So rows of any age count in
-their hour, repeats count once however far apart they arrive, and no streaming state is needed.
+beside the table, in ``{target}-received``, divided by period and batch. After each batch only the
+periods it touches are listed, read and computed anew, from all that was received for them. So rows of
+any age count in their hour, repeats count once however far apart they arrive, no streaming state is
+needed, and a batch costs the same however many came before it in other periods. A period is one UTC day;
+longer ones (``period_days``) suit backfills, whose batches touch many days at once.
 """
 
 from __future__ import annotations
@@ -38,28 +40,33 @@ def _run(df: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None
     return query
 
 
-def _hourly_writer(target: str, received: Callable[[DataFrame], DataFrame],
-                   totals: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+def _hourly_writer(target: str, received: Callable[[DataFrame], DataFrame], totals: Callable[[DataFrame], DataFrame],
+                   period_days: int) -> Callable[[DataFrame, int], None]:
     """Keep the table at ``target`` up to date: ``received`` shapes a micro-batch into the rows to keep,
-    and ``totals`` turns all kept rows of a day into that day's table rows. Both have ``hour_start``."""
-    day = F.coalesce(F.floor(F.unix_seconds("hour_start") / 86400), F.lit(-1)).cast("int")
+    and ``totals`` turns all kept rows of a period into its table rows. Both have ``hour_start``."""
+    period = F.coalesce(F.floor(F.unix_seconds("hour_start") / (86400 * period_days)), F.lit(-1)).cast("int")
     kept = f"{target}-received"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        own = os.path.join(kept, f"batch_id={batch_id}")
-        rows = received(batch).withColumn("day", day)
-        rows.write.mode("overwrite").partitionBy("day").parquet(own)
-        schema = rows.schema.add("batch_id", "long")
-        everything = spark.read.schema(schema).parquet(kept).where(F.col("batch_id") <= batch_id)
-        touched = [r["day"] for r in everything.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
-        (totals(everything.where(F.col("day").isin(touched))).withColumn("day", day).hint("rebalance", "day")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target))
+        rows = received(batch).withColumns({"period": period, "batch_id": F.lit(batch_id)}).persist()
+        try:
+            touched = [r["period"] for r in rows.select("period").distinct().collect()]
+            # a batch has one folder in every period it touches, which a replay replaces
+            (rows.hint("rebalance", "period").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("period", "batch_id").parquet(kept))
+        finally:
+            rows.unpersist()
+        if touched:
+            folders = [os.path.join(kept, f"period={p}") for p in touched]
+            everything = spark.read.schema(rows.schema).option("basePath", kept).parquet(*folders).where(F.col("batch_id") <= batch_id)
+            (totals(everything).withColumn("period", period).hint("rebalance", "period")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(target))
     return handle
 
 
 def _read_hourly(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(target).drop("day")
+    return spark.read.schema(schema).parquet(target).drop("period")
 
 
 # --- access log: hourly requests ---------------------------------------------------------------
@@ -68,7 +75,7 @@ LOG_HOURLY_SCHEMA = "hour_start timestamp, requests long"
 
 
 def log_hourly_traffic_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
-                              files_per_batch: int | None = None) -> StreamingQuery:
+                              files_per_batch: int | None = None, period_days: int = 1) -> StreamingQuery:
     """Count valid requests per UTC hour as log lines arrive (late lines land in their hour)."""
     def counts(batch: DataFrame) -> DataFrame:
         parsed = parse_access_log(batch, "value").where("valid")
@@ -76,7 +83,7 @@ def log_hourly_traffic_stream(spark: SparkSession, source: str, checkpoint: str,
 
     def totals(rows: DataFrame) -> DataFrame:
         return rows.groupBy("hour_start").agg(F.sum("requests").alias("requests"))
-    return _run(_stream(spark, source, files_per_batch), checkpoint, _hourly_writer(target, counts, totals))
+    return _run(_stream(spark, source, files_per_batch), checkpoint, _hourly_writer(target, counts, totals, period_days))
 
 
 def read_log_hourly_traffic(spark: SparkSession, target: str) -> DataFrame:
@@ -120,7 +127,7 @@ TXN_HOURLY_SCHEMA = "hour_start timestamp, region string, txn_count long, amount
 
 
 def txn_hourly_totals_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
-                             files_per_batch: int | None = None) -> StreamingQuery:
+                             files_per_batch: int | None = None, period_days: int = 1) -> StreamingQuery:
     """Hourly sales per normalised store region. Exact repeats (same txn_id and loaded_at) count once;
     sales land in their sold_at hour, however late they arrive."""
     def sales(batch: DataFrame) -> DataFrame:
@@ -131,7 +138,7 @@ def txn_hourly_totals_stream(spark: SparkSession, source: str, checkpoint: str,
     def totals(rows: DataFrame) -> DataFrame:
         return (rows.dropDuplicates(["txn_id", "loaded_at"]).groupBy("hour_start", "region")
                 .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("amount_sum")))
-    return _run(_stream(spark, source, files_per_batch), checkpoint, _hourly_writer(target, sales, totals))
+    return _run(_stream(spark, source, files_per_batch), checkpoint, _hourly_writer(target, sales, totals, period_days))
 
 
 def read_txn_hourly_totals(spark: SparkSession, target: str) -> DataFrame:
@@ -146,7 +153,7 @@ SENSOR_HOURLY_SCHEMA = ("sensor_id string, hour_start timestamp, readings long,
 
 
 def sensor_hourly_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
-                         files_per_batch: int | None = None) -> StreamingQuery:
+                         files_per_batch: int | None = None, period_days: int = 1) -> StreamingQuery:
     """Per-sensor hourly temperature and humidity summaries. Exact repeats (same reading_id) count once;
     -999, null and NaN temperatures are missing; readings land in their read_at hour, however late."""
     def readings(batch: DataFrame) -> DataFrame:
@@ -159,7 +166,7 @@ def sensor_hourly_stream(spark: SparkSession, source: str, checkpoint: str, targ
         return rows.dropDuplicates(["reading_id"]).groupBy("sensor_id", "hour_start").agg(
             F.count(F.lit(1)).alias("readings"), F.avg("temp").alias("temp_avg"), F.min("temp").alias("temp_min"),
             F.max("temp").alias("temp_max"), F.avg("hum").alias("hum_avg"))
-    return _run(_stream(spark, source, files_per_batch), checkpoint, _hourly_writer(target, readings, totals))
+    return _run(_stream(spark, source, files_per_batch), checkpoint, _hourly_writer(target, readings, totals, period_days))
 
 
 def read_sensor_hourly(spark: SparkSession, target: str) -> DataFrame:
