@@ -111,11 +111,12 @@ def sort_top_k(df: DataFrame, order: Sequence[Column], k: int | None = None) ->
     return s.limit(k) if k is not None else s
 
 
-def top_n_by_group(df: DataFrame, group: str, order: Sequence[Column], n: int = 10) -> DataFrame:
-    """At most ``n`` whole rows per group, first in ``order``; no rank column is added. Spark plans
-    the filter as a map-side group limit, so only n rows per group and task are shuffled."""
+def top_n_by_group(df: DataFrame, group: str, order: Sequence[Column], n: int = 10, rank: str | None = None) -> DataFrame:
+    """At most ``n`` whole rows per group, first in ``order``, numbered from 1 in the column ``rank`` if one is
+    named. Spark plans the filter as a map-side group limit, so only n rows per group and task are shuffled."""
     w = Window.partitionBy(col(group)).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= n).drop("__rn")
+    first = df.withColumn(rank or "__rn", F.row_number().over(w)).where(col(rank or "__rn") <= n)
+    return first if rank else first.drop("__rn")
 
 
 def bounded_preview(df: DataFrame, order: Sequence[Column], full_limit: int = 5000,

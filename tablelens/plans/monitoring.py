@@ -1,5 +1,5 @@
-"""Jobs that watch the sales data as it grows: active customers, hot keys, and what changed since the last
-closing."""
+"""Jobs that watch the sales data as it grows: active customers, hot keys, what changed since the last
+closing, and how far deliveries differ from month to month."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.functions.columns import month_label
 from tablelens.operators.changes import apply_changes, table_changes
+from tablelens.operators.drift import period_drift
 from tablelens.operators.summaries import add_daily_keys, daily_keys, hot_keys, rolling_distinct
 from tablelens.session import read_table, scratch_path, use_utc
 
@@ -69,3 +71,35 @@ SELECT txn_id, sold_at, loaded_at, store_region, product_category, product_id, c
        payment_method, profit_margin, receipt_note, CAST(sum(n) AS BIGINT) AS change
 FROM (SELECT *, -1 AS n FROM a UNION ALL SELECT *, 1 AS n FROM b) GROUP BY ALL HAVING sum(n) <> 0
 """
+
+DRIFT_NUMBERS = ("sales_amount", "quantity", "discount_percent", "profit_margin")
+DRIFT_TEXTS = ("store_region", "product_category", "payment_method")
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's delivered sales differ, column by column, from those of the month before."""
+    use_utc(spark)
+    delivered = read_table(spark, data_dir, "retail_txns").select(
+        "txn_id", "loaded_at", *DRIFT_NUMBERS, *DRIFT_TEXTS).distinct()
+    return period_drift(delivered, month_label(F.col("loaded_at")), DRIFT_NUMBERS, DRIFT_TEXTS).select(
+        "column_name", F.col("period").alias("month"), "row_count", "missing_share", "distance")
+
+
+_DRIFT_COLUMNS_SQL = " UNION ALL ".join(
+    [f"SELECT m, '{c}' AS c, CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END AS x, NULL AS t FROM d" for c in DRIFT_NUMBERS]
+    + [f"SELECT m, '{c}', NULL, {c} FROM d" for c in DRIFT_TEXTS])
+
+DELIVERY_DRIFT_SQL = f"""
+WITH d AS (SELECT DISTINCT *, strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m') AS m FROM retail_txns),
+ v AS ({_DRIFT_COLUMNS_SQL}),
+ s AS (SELECT c, m, count(*) AS n, count(x) + count(t) AS p, lag(m) OVER (PARTITION BY c ORDER BY m) AS pm,
+         lag(count(x) + count(t)) OVER (PARTITION BY c ORDER BY m) AS pp FROM v GROUP BY c, m),
+ e AS (SELECT s.c, s.m, x, t, 1.0::DOUBLE / p AS w FROM v JOIN s ON v.c = s.c AND v.m = s.m
+       UNION ALL SELECT s.c, s.m, x, t, -1.0::DOUBLE / pp FROM v JOIN s ON v.c = s.c AND v.m = s.pm),
+ g AS (SELECT c, m, x, t, sum(w) AS w FROM e WHERE x IS NOT NULL OR t IS NOT NULL GROUP BY ALL),
+ r AS (SELECT c, m, t, w, abs(sum(w) OVER (PARTITION BY c, m ORDER BY x)) AS gap FROM g),
+ k AS (SELECT c, m, CASE WHEN any_value(t) IS NULL THEN max(gap) ELSE sum(abs(w)) / 2 END AS distance FROM r GROUP BY c, m)
+SELECT s.c AS column_name, s.m AS month, n AS row_count, (n - p) / n AS missing_share,
+  CASE WHEN p > 0 AND pp > 0 THEN distance END AS distance
+FROM s LEFT JOIN k ON k.c = s.c AND k.m = s.m
+"""
