@@ -19,7 +19,7 @@ from tablelens.functions import tdist
 from tablelens.functions.columns import col, numeric_columns, present_value
 from tablelens.operators.ordering import running_totals
 from tablelens.operators.quantiles import REPORT_ACCURACY, exact_order_statistics, lower_quantile
-from tablelens.session import ship_package
+from tablelens.session import materialize, ship_package
 
 
 def _inline(row_df: DataFrame, structs: list[Column]) -> DataFrame:
@@ -127,9 +127,8 @@ def descriptive_stats(df: DataFrame, columns: Sequence[str] | None = None, fence
         .alias("coefficient_of_variation"))
 
 
-def _matrix(df: DataFrame, cols: list[str], kind: str, values: dict[str, Column] | None = None,
-            extra: list[Column] | None = None, shift: bool = True) -> DataFrame:
-    """Pairwise Pearson r (``kind`` r or rho) or sample covariance (``cov``) over rows where both
+def _matrix(df: DataFrame, cols: list[str], kind: str, extra: list[Column] | None = None) -> DataFrame:
+    """Pairwise Pearson r (``kind`` r) or sample covariance (``cov``) over rows where both
     values are present, for every ordered pair.
 
     Each row emits one (pair, x, y) entry per unordered pair, dropped where either value is
@@ -140,14 +139,12 @@ def _matrix(df: DataFrame, cols: list[str], kind: str, values: dict[str, Column]
 
     Co-moments lose digits when values sit far from zero relative to their spread (ids near 3e12
     varying by thousands). Both statistics are shift-invariant, so each column is first shifted by
-    its mean, taken over all finite values.
-    Ranks (``shift=False``) never sit far from zero relative to their spread."""
-    xs = values or {c: present_value(df, c) for c in cols}
+    its mean, taken over all finite values."""
+    xs = {c: present_value(df, c) for c in cols}
     spark = df.sparkSession
-    if shift:
-        finite = [F.when(F.abs(xs[c].cast("double")) < float("inf"), xs[c]) for c in cols]
-        head = df.agg(*[F.avg(x).alias(f"s{i}") for i, x in enumerate(finite)]).collect()[0]
-        xs = {c: xs[c] - F.lit(float(head[f"s{i}"] or 0.0)) for i, c in enumerate(cols)}
+    finite = [F.when(F.abs(xs[c].cast("double")) < float("inf"), xs[c]) for c in cols]
+    head = df.agg(*[F.avg(x).alias(f"s{i}") for i, x in enumerate(finite)]).collect()[0]
+    xs = {c: xs[c] - F.lit(float(head[f"s{i}"] or 0.0)) for i, c in enumerate(cols)}
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
     entries = F.array(*[F.struct(F.lit(p).alias("p"), xs[cols[i]].alias("x"), xs[cols[j]].alias("y"))
                         for p, (i, j) in enumerate(pairs)])
@@ -167,9 +164,7 @@ def _matrix(df: DataFrame, cols: list[str], kind: str, values: dict[str, Column]
         [(a, b, index[(min(i, j), max(i, j))], i == j, i * len(cols) + j)
          for i, a in enumerate(cols) for j, b in enumerate(cols)],
         "column_a string, column_b string, p int, diag boolean, __o int")
-    out_name = "cov" if kind == "cov" else ("rho" if kind == "rho" else "r")
-    out = grid.join(moments, "p", "left").select("column_a", "column_b", value.cast("double").alias(out_name),
-                                                 "__o")
+    out = grid.join(moments, "p", "left").select("column_a", "column_b", value.cast("double").alias(kind), "__o")
     if extra:
         out = out.select("*", *[df.agg(e).scalar().alias(_names(extra)[0]) for e in extra])
     return out.orderBy("__o").drop("__o")
@@ -206,30 +201,49 @@ def covariance_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> Da
     return _matrix(df, _columns_or_numeric(df, columns), "cov")
 
 
-def average_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def average_ranks(df: DataFrame, columns: Sequence[str], weight: Column) -> DataFrame:
     """Distinct values of each column with their average 1-based rank among that column's values
-    (ties share the mean of their ranks): ``column_name``, ``x``, ``rank``. One prefix sum over
-    the value counts of all columns, partitioned by column."""
-    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).cast("double").alias("x"))
-                                       for c in columns])))
-    counts = long.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("__cnt"))
+    (ties share the mean of their ranks): ``column_name``, ``x``, ``rank``. A row counts ``weight`` times.
+    One prefix sum over the value counts of all columns, partitioned by column."""
+    long = df.select(weight.alias("__w"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), col(c).cast("double").alias("x")) for c in columns])))
+    counts = long.groupBy("column_name", "x").agg(F.sum("__w").alias("__cnt"))
     upto = running_totals(counts, ["column_name"], [F.col("x").asc()], {"__upto": F.col("__cnt")})
     return upto.select("column_name", "x", (F.col("__upto") - (F.col("__cnt") - 1) / 2.0).alias("rank"))
 
 
 def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Spearman rank correlation for every ordered pair: Pearson of average ranks over the rows
-    where every chosen column is present."""
+    where every chosen column is present.
+
+    Rows are first reduced to counted combinations of values. Only those are ranked and meet their ranks,
+    and each weighs as much as the rows it stands for. Average ranks of n rows have the mean (n + 1) / 2,
+    so products are taken around it at once, which keeps all digits."""
     cols = list(columns)
     names = [f"__c{i}" for i in range(len(cols))]
-    complete = df.select(*[present_value(df, c).alias(n) for c, n in zip(cols, names)]).dropna()
-    ranks = average_ranks(complete, names)
-    ranked = complete
+    combinations = materialize(df.select(*[present_value(df, c).alias(n) for c, n in zip(cols, names)]).dropna()
+                               .groupBy(*names).agg(F.count("*").alias("__n")))
+    ranks = average_ranks(combinations, names, F.col("__n"))
+    middle = combinations.agg((F.sum("__n") + 1) / 2).scalar()
+    ranked = combinations
     for i, n in enumerate(names):
-        mine = ranks.where(F.col("column_name") == n).select(F.col("x").alias(n), F.col("rank").alias(f"__r{i}"))
+        mine = ranks.where(F.col("column_name") == n).select(F.col("x").alias(n), (F.col("rank") - middle).alias(f"__r{i}"))
         ranked = ranked.join(mine, on=n)
-    rank_cols = {c: F.col(f"__r{i}") for i, c in enumerate(cols)}
-    return _matrix(ranked, cols, "rho", values=rank_cols, shift=False)
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    products = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), (F.col("__n") * F.col(f"__r{i}") * F.col(f"__r{j}")).alias("v"))
+                         for i, j in pairs])
+    sums = ranked.select(F.inline(products)).groupBy("i", "j").agg(F.sum("v").alias("v"))
+    spread = sums.where("i = j")
+    grid = df.sparkSession.createDataFrame(
+        [(a, b, min(i, j), max(i, j), i * len(cols) + j) for i, a in enumerate(cols) for j, b in enumerate(cols)],
+        "column_a string, column_b string, i int, j int, __o int")
+    # the root of each factor, because the product of two large sums loses digits or overflows
+    rho = F.try_divide("v", F.sqrt("vi") * F.sqrt("vj"))
+    within = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), rho)))
+    return (grid.join(sums, ["i", "j"], "left")
+            .join(spread.select("i", F.col("v").alias("vi")), "i", "left")
+            .join(spread.select("j", F.col("v").alias("vj")), "j", "left")
+            .orderBy("__o").select("column_a", "column_b", F.when(rho.isNotNull(), within).alias("rho")))
 
 
 def strong_correlations(df: DataFrame, columns: Sequence[str], threshold: float = 0.7) -> DataFrame:

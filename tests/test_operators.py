@@ -105,6 +105,15 @@ def test_spearman_uses_average_ranks(spark):
     assert rho == pytest.approx(np.corrcoef(rx, ry)[0, 1])
 
 
+def test_spearman_ranks_counted_combinations_only(spark, tmp_path):
+    path = str(tmp_path / "repeated")
+    spark.range(3000).select((F.col("id") % 3).alias("x"), (F.col("id") % 2).alias("y"), F.lit(1).alias("c")).write.parquet(path)
+    matrix = stats.spearman_matrix(spark.read.parquet(path), ["x", "y", "c"])
+    assert path not in matrix._jdf.queryExecution().toString()  # the joins read the stored combinations
+    got = {(r.column_a, r.column_b): r.rho for r in matrix.collect()}
+    assert got["x", "x"] == 1.0 and abs(got["x", "y"]) < 1e-12 and got["x", "c"] is None and got["c", "c"] is None
+
+
 def test_t_distribution_matches_tables():
     assert tdist.t_quantile(0.975, 10) == pytest.approx(2.228138852, abs=1e-7)
     assert tdist.t_quantile(0.975, 1) == pytest.approx(12.70620474, abs=1e-6)

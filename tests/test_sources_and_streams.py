@@ -212,9 +212,25 @@ def test_merge_redoes_a_batch_interrupted_before_its_log_entry(spark, workdir):
     b1 = spark.createDataFrame([(1, t + dt.timedelta(hours=1), 9.0)], schema)
     root = os.path.join(workdir, "m")
     merge.apply_batch(spark, root, "b0", b0, "txn_id", "loaded_at")
-    # A run that stopped after writing b1's snapshot but before recording b1: a partial, wrong snapshot.
-    b0.limit(1).write.mode("overwrite").parquet(os.path.join(root, "snapshots", "b1"))
+    # A run that stopped after writing b1's blocks but before recording b1: a partial, wrong version.
+    b0.limit(1).write.mode("overwrite").parquet(os.path.join(root, "versions", "b1", "__block=0"))
     assert merge.applied_batches(spark, root) == ["b0"]
     table = merge.merge_batches(spark, root, [("b0", b0), ("b1", b1)], "txn_id", "loaded_at")
     assert sorted((r["txn_id"], r["amount"]) for r in table.collect()) == [(1, 9.0), (2, 2.0)]
     assert merge.applied_batches(spark, root) == ["b0", "b1"]
+
+
+def test_merge_rewrites_only_touched_blocks(spark, workdir):
+    t = dt.datetime(2025, 1, 1)
+    root = os.path.join(workdir, "blocks")
+    ids = spark.range(100).select(F.col("id").alias("txn_id"), F.lit(t).alias("loaded_at"), F.lit(1.0).alias("amount"))
+    late = ids.where("txn_id IN (12, 95)").withColumns({"loaded_at": F.lit(t + dt.timedelta(days=1)), "amount": F.lit(2.0)})
+    orphan = late.limit(1).withColumn("txn_id", F.lit(None).cast("long"))
+    merge.apply_batch(spark, root, "b0", ids, "txn_id", "loaded_at", block_keys=10)
+    merge.apply_batch(spark, root, "b1", late.unionByName(orphan), "txn_id", "loaded_at", block_keys=10)
+    assert sorted(d for d in os.listdir(os.path.join(root, "versions", "b1")) if "=" in d) == ["__block=-1", "__block=1", "__block=9"]
+    assert [os.path.relpath(p, root) for p in merge.superseded_blocks(spark, root)] == ["versions/b0/__block=1", "versions/b0/__block=9"]
+    got = {r.txn_id: r.amount for r in merge.current_table(spark, root).collect()}
+    assert got == {i: 2.0 if i in (12, 95, None) else 1.0 for i in [*range(100), None]}
+    names = ids.select(F.concat(F.lit("k"), "txn_id").alias("txn_id"), "loaded_at", "amount")
+    assert merge.merge_batches(spark, os.path.join(workdir, "names"), [("b0", names), ("b1", names)], "txn_id", "loaded_at").count() == 100
