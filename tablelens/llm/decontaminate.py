@@ -20,6 +20,10 @@ from tablelens.llm.staging import staged
 #: word offsets that count, five in each mask
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 6, 7))
 
+#: masks for items under ``SHORT_ITEM`` words: wherever their words are changed, one of these still fits
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
+SHORT_ITEM = 12
+
 #: words compared around a hit (shorter items are compared whole), and the share that must agree
 WINDOW_WORDS = 20
 MIN_SIMILARITY = 0.8
@@ -34,16 +38,17 @@ def _words(text: Column) -> Column:
     return F.transform(F.filter(parts, lambda w: w != ""), lambda w: F.hash(w))
 
 
-def _seeds(table: DataFrame, words: str) -> DataFrame:
+def _seeds(table: DataFrame, words: str, masks: tuple = MASKS) -> DataFrame:
     """A row for every window and mask of the array column ``words``: adds ``at``, the window's first
     word, and ``seed``, the hash of the counted words."""
-    def seed(number, mask):
+    def seed(mask):
         counted = [F.get(F.col(words), F.col("at") + offset) for offset in mask]
+        number = (MASKS + SHORT_MASKS).index(mask)
         return F.when(F.col("at") + mask[-1] < F.size(words), F.xxhash64(F.lit(number), *counted))
 
-    last = F.size(words) - min(m[-1] for m in MASKS) - 1
+    last = F.size(words) - min(m[-1] for m in masks) - 1
     windows = table.select("*", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
-    return (windows.select("*", F.explode(F.array(*[seed(k, m) for k, m in enumerate(MASKS)])).alias("seed"))
+    return (windows.select("*", F.explode(F.array(*[seed(m) for m in masks])).alias("seed"))
             .where("seed is not null"))
 
 
@@ -77,12 +82,16 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     without a key count as one document."""
     # hits are compared in blocks of an item, each with a window's width before and after it
     width = 3 * window_words
-    items = benchmark.select(F.col(item).alias("item"), _words(F.col(item_text)).alias("iw"))
+    items = benchmark.select(F.col(item).alias("item"), _words(F.col(item_text)).alias("iw")).where(F.size("iw") >= 5)
+    short = F.size("iw") < SHORT_ITEM
     block = F.floor(F.col("at") / window_words).cast("int") * window_words - window_words
-    seeds = staged(_seeds(items, "iw").select(
+    item_seeds = _seeds(items.where(~short), "iw").unionByName(_seeds(items.where(short), "iw", SHORT_MASKS))
+    seeds = staged(item_seeds.select(
         "seed", "item", block.alias("block"), (F.col("at") - block).alias("in_block"), _part("iw", block, width).alias("item_part"),
         F.least(F.size("iw"), F.lit(window_words)).alias("length")).distinct(), "benchmark-seeds")
-    windows = _seeds(docs.select(F.col(key).alias("key"), _words(F.col(text)).alias("dw")), "dw")
+    # documents are hashed under the masks that some item uses
+    masks = MASKS if items.where(short).isEmpty() else MASKS + SHORT_MASKS
+    windows = _seeds(docs.select(F.col(key).alias("key"), _words(F.col(text)).alias("dw")), "dw", masks)
     # a table of known small size goes to every task; a larger one meets the windows in a shuffle
     table = F.broadcast(seeds) if seeds.count() <= broadcast_windows else seeds
     first = F.col("at") - F.col("in_block")

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: groups in which keys are ranked first, so that the last ranking sees at most this many times the sample
+FIRST_GROUPS = 64
+
+
 def sample_keys(df: DataFrame, key: str, size: int, by: str | None = None) -> list:
     """Keys of ``size`` rows, or of ``size`` rows for each value of ``by``: those whose keys hash lowest,
     so the sample is spread over the whole table. Null keys are never drawn."""
     keys = df.where(F.col(key).isNotNull()).select(
         F.col(key).alias("key"), F.xxhash64(F.col(key)).alias("h"), (F.col(by) if by else F.lit(0)).alias("by"))
-    if by is None:
-        return [r.key for r in keys.orderBy("h", "key").limit(size).collect()]
-    lowest = Window.partitionBy("by").orderBy("h", "key")
-    return [r.key for r in keys.withColumn("n", F.row_number().over(lowest)).where(F.col("n") <= size).collect()]
+    for within in (["by", F.pmod("h", F.lit(FIRST_GROUPS))], ["by"]):
+        lowest = Window.partitionBy(*within).orderBy("h", "key")
+        keys = keys.withColumn("n", F.row_number().over(lowest)).where(F.col("n") <= size).drop("n")
+    return [r.key for r in keys.collect()]

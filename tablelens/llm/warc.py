@@ -21,8 +21,10 @@ from tablelens.session import scratch_path, ship_package
 REVISIT_BYTES = 1000
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-#: bounds the size of one archive file, which a single task reads
-CAPTURES_PER_FILE = 2000
+#: payload bytes in one archive file, which a task reads whole; a larger payload has a file of its own
+FILE_BYTES = 1 << 26
+#: captures are written by size, from 0 bytes, 32 KiB, 1 MiB and 16 MiB on
+SIZE_CLASSES = (0, 1 << 15, 1 << 20, 1 << 24)
 
 _NL = "\r\n"
 RECORD = ("record_id string, type string, concurrent_to string, refers_to string, target_uri string, "
@@ -74,9 +76,12 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str =
                 F.when(F.col("again"), http).otherwise(F.concat(http, F.col("html"))), digest, refers),
         _record("metadata", F.replace(own, F.lit(":response>"), F.lit(":metadata>")), uri, "application/warc-fields", metadata, together),
     ]
-    # the writer's line separator is the second of the two line breaks that end a record
-    (captures.select(F.concat_ws(_NL, *records)).write.option("lineSep", _NL).option("compression", "gzip")
-     .option("maxRecordsPerFile", CAPTURES_PER_FILE).text(path))
+    for least, end in zip(SIZE_CLASSES, (*SIZE_CLASSES[1:], None)):
+        own_class = (F.col("bytes") >= least) & (F.lit(True) if end is None else F.col("bytes") < end)
+        # the writer's line separator is the second of the two line breaks that end a record
+        (captures.where(own_class).select(F.concat_ws(_NL, *records)).write.mode("append" if least else "error")
+         .option("lineSep", _NL).option("compression", "gzip")
+         .option("maxRecordsPerFile", FILE_BYTES // end if end else 1).text(path))
 
 
 def _headers(block: bytes) -> dict[str, str]:
