@@ -23,8 +23,8 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 #: payload bytes in one archive file, which a task reads whole; a larger payload has a file of its own
 FILE_BYTES = 1 << 26
-#: captures are written by size, from 0 bytes, 32 KiB, 1 MiB and 16 MiB on
-SIZE_CLASSES = (0, 1 << 15, 1 << 20, 1 << 24)
+#: captures are written by size, from 0 bytes, 64 KiB and 8 MiB on
+SIZE_CLASSES = (0, 1 << 16, 1 << 23)
 
 _NL = "\r\n"
 RECORD = ("record_id string, type string, concurrent_to string, refers_to string, target_uri string, "

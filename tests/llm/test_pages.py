@@ -120,7 +120,7 @@ def test_empty_archive(spark, tmp_path):
 
 
 def test_archive_files_are_bounded_by_bytes(spark, tmp_path):
-    sizes = [10, 20, 40_000] + [1_500_000 + n for n in range(9)] + [17_000_000, 17_000_001]
+    sizes = [10, 20, 40_000] + [1_500_000 + n for n in range(9)] + [9_000_000, 9_000_001]
     table = spark.createDataFrame([(n, "u") for n in sizes], "page_id long, url string").coalesce(1).selectExpr(
         "page_id", "url", "repeat('x', CAST(page_id AS INT)) AS html")
     path = str(tmp_path / "sized")
@@ -128,4 +128,4 @@ def test_archive_files_are_bounded_by_bytes(spark, tmp_path):
     files = spark.read.format("binaryFile").load(path).select("content").toLocalIterator()
     held = [[r["payload_bytes"] for r in warc.parse_records(bytes(f.content)) if r["type"] == "response"] for f in files]
     assert sorted(n for f in held for n in f) == sizes
-    assert all(sum(f) <= warc.FILE_BYTES for f in held) and [n for n in sizes[-2:]] == sorted(n for f in held if len(f) == 1 for n in f if n > 1 << 24)
+    assert all(sum(f) <= warc.FILE_BYTES for f in held) and all(len(f) == 1 for f in held if max(f, default=0) > 1 << 23)
