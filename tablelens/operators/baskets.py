@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import col
-from tablelens.session import materialize
 
 #: items of one owner that meet in one join key; larger baskets are divided into a grid of such cells
 CELL_ITEMS = 256
@@ -18,8 +17,9 @@ def shared_owners(df: DataFrame, owner: str, item: str, cell_items: int = CELL_I
 
     An owner of very many items would pair them all in one task. Its items are dealt to n groups, and the
     n² pairs of groups are join keys of their own, so that no key pairs more than about ``cell_items``²
-    items. Pairs are counted within each task before they are shuffled."""
-    owned = materialize(df.select(col(owner).alias("owner"), col(item).alias("item")).dropna().distinct())
+    items. Pairs are counted within each task before they are shuffled. ``df`` is read more than once, so
+    store it first if it is costly to compute."""
+    owned = df.select(col(owner).alias("owner"), col(item).alias("item")).dropna().distinct()
     sizes = owned.groupBy("owner").agg(F.ceil(F.count("*") / cell_items).cast("int").alias("groups"))
     dealt = owned.join(sizes, "owner").withColumn("own", F.pmod(F.xxhash64("item"), F.col("groups")).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
