@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-#: groups in which keys are ranked first, so that the last ranking sees at most this many times the sample
-FIRST_GROUPS = 64
+#: times the sample size that is ranked; all rows beyond are left out by their hash alone
+RANKED = 4
 
 
 def sample_keys(df: DataFrame, key: str, size: int, by: str | None = None) -> list:
@@ -15,7 +14,9 @@ def sample_keys(df: DataFrame, key: str, size: int, by: str | None = None) -> li
     so the sample is spread over the whole table. Null keys are never drawn."""
     keys = df.where(F.col(key).isNotNull()).select(
         F.col(key).alias("key"), F.xxhash64(F.col(key)).alias("h"), (F.col(by) if by else F.lit(0)).alias("by"))
-    for within in (["by", F.pmod("h", F.lit(FIRST_GROUPS))], ["by"]):
-        lowest = Window.partitionBy(*within).orderBy("h", "key")
-        keys = keys.withColumn("n", F.row_number().over(lowest)).where(F.col("n") <= size).drop("n")
-    return [r.key for r in keys.collect()]
+    # the lowest hashes of each group, so few that one task can rank them
+    sizes = keys.groupBy(F.col("by").alias("of")).agg(F.approx_count_distinct("key").alias("size"))
+    place = F.col("h") / F.lit(2.0 ** 64) + 0.5
+    low = keys.join(sizes, F.col("by").eqNullSafe(F.col("of"))).where(place * F.col("size") <= RANKED * size)
+    lowest = Window.partitionBy("by").orderBy("h", "key")
+    return [r.key for r in low.withColumn("n", F.row_number().over(lowest)).where(F.col("n") <= size).collect()]
