@@ -110,7 +110,8 @@ def close_pairs(prints: DataFrame, dense_variant: int = DENSE_VARIANT) -> DataFr
     apart = F.col("a").bitwiseXOR(F.col("b"))
     # pairs that agree in a whole segment share all 32 variants of it and are reported for the first
     once = (F.col("bit") == 0) | F.expr("shiftrightunsigned(a ^ b, CAST(variant >> 32 AS int)) & 1 = 1")
-    links = left.join(right, "variant").where((F.col("a") < F.col("b")) & (F.bit_count(apart) <= MAX_DISTANCE) & once)
+    # Spark takes the variants for as small as the fingerprints they are made from, so it must be told not to broadcast them
+    links = left.join(right.hint("merge"), "variant").where((F.col("a") < F.col("b")) & (F.bit_count(apart) <= MAX_DISTANCE) & once)
     links = links.select("a", "b")
     if some:
         members = variants.join(crowded, "variant", "left_semi").select("fp").distinct()

@@ -14,7 +14,7 @@ import zlib
 
 import pytest
 
-from tablelens.llm import divergence, repeats, resampling
+from tablelens.llm import divergence, repeats, resampling, simhash
 
 SCHEMA = "doc_id long, text string, source string, lang string, key string, copy int, seed long"
 WORDS = [a + b for a in ("ba", "lo", "ti", "mer", "san", "Ä") for b in ("ra", "ne", "vo", "kul", "dis", "")]
@@ -164,3 +164,14 @@ def test_checksums_of_word_pairs_are_composed():
         ((single, pairs),) = resampling.text_buckets([text], buckets)
         assert single.tolist() == [zlib.crc32(w.encode()) % buckets for w in words]
         assert pairs.tolist() == [zlib.crc32(f"{a} {b}".encode()) % buckets for a, b in itertools.pairwise(words)]
+
+
+def test_close_fingerprints_meet_without_broadcasts(spark):
+    """A small table of fingerprints has many variants, which must not be gathered on the driver."""
+    rng = random.Random(3)
+    centres = [rng.getrandbits(63) for _ in range(40)]
+    prints = sorted({c ^ sum(1 << b for b in rng.sample(range(63), n)) for c in centres for n in (0, 2, 3, 5)})
+    links = simhash.close_pairs(spark.createDataFrame([(p,) for p in prints], "fp long"))
+    assert "Broadcast" not in links._jdf.queryExecution().sparkPlan().toString()
+    want = [(a, b) for a, b in itertools.combinations(prints, 2) if (a ^ b).bit_count() <= 3]
+    assert sorted(set(map(tuple, links.collect()))) == want
