@@ -94,7 +94,8 @@ def _dense_links(prints: DataFrame) -> DataFrame:
     points = (prints.select("fp", F.explode(F.lit(signed)).alias("mask"))
               .select("fp", F.col("fp").bitwiseXOR(F.col("mask")).alias("point")))
     centres = points.where(near).groupBy("point").agg(F.min("fp").alias("centre"))
-    return (points.join(centres, "point").where("fp <> centre")
+    # hinted because Spark takes the points for as small as the fingerprints and would broadcast them
+    return (points.join(centres.hint("merge"), "point").where("fp <> centre")
             .select(F.col("centre").alias("a"), F.col("fp").alias("b")).distinct())
 
 

@@ -175,3 +175,12 @@ def test_close_fingerprints_meet_without_broadcasts(spark):
     assert "Broadcast" not in links._jdf.queryExecution().sparkPlan().toString()
     want = [(a, b) for a, b in itertools.combinations(prints, 2) if (a ^ b).bit_count() <= 3]
     assert sorted(set(map(tuple, links.collect()))) == want
+
+
+def test_crowded_fingerprints_meet_without_broadcasts(spark):
+    """The points around fingerprints are thousands of times as many and must not be gathered on the driver."""
+    prints = [(1 << i) | (1 << j) for i, j in itertools.combinations(range(9), 2)] + [(1 << 40) - 1]
+    links = simhash._dense_links(spark.createDataFrame([(p,) for p in prints], "fp long"))
+    assert "Broadcast" not in links._jdf.queryExecution().sparkPlan().toString()
+    groups = simhash.connected_components(links, "a", "b").groupBy("component").count().collect()
+    assert [r["count"] for r in groups] == [len(prints) - 1]
