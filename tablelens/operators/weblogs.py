@@ -40,6 +40,16 @@ def error_rate_hourly(requests: DataFrame) -> DataFrame:
                     (F.col("server_errors") / F.col("requests")).alias("error_rate"), "bytes"))
 
 
+def with_visit_start(hits: DataFrame, keys: list[str], idle_minutes: int = 30) -> DataFrame:
+    """``hits`` with ``visit_start``, the ``ts`` at which the visit of each one began among those of equal ``keys``."""
+    own = Window.partitionBy(*keys).orderBy("ts")
+    idle = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(own)) > idle_minutes * 60_000_000
+    starts = (hits.select(*keys, "ts").distinct()
+              .withColumn("opens", F.when(F.coalesce(idle, F.lit(True)), F.col("ts")))
+              .select(*keys, "ts", F.last("opens", ignorenulls=True).over(own).alias("visit_start")))
+    return hits.join(starts, [*keys, "ts"])
+
+
 def visits(requests: DataFrame, idle_minutes: int = 30) -> DataFrame:
     """Requests grouped into visits per address; a visit ends after ``idle_minutes`` without a request.
 
@@ -49,12 +59,7 @@ def visits(requests: DataFrame, idle_minutes: int = 30) -> DataFrame:
     hits = materialize(requests.groupBy("ip", "ts", path.alias("path")).agg(
         F.count("*").alias("requests"), F.min("line_id").alias("line_id"),
         F.count_if(F.col("status").between(400, 599)).alias("errors"), F.sum("size").alias("bytes")))
-    own = Window.partitionBy("ip").orderBy("ts")
-    idle = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(own)) > idle_minutes * 60_000_000
-    starts = (hits.select("ip", "ts").distinct()
-              .withColumn("opens", F.when(F.coalesce(idle, F.lit(True)), F.col("ts")))
-              .select("ip", "ts", F.last("opens", ignorenulls=True).over(own).alias("visit_start")))
-    return (hits.join(starts, ["ip", "ts"]).groupBy("ip", "visit_start")
+    return (with_visit_start(hits, ["ip"], idle_minutes).groupBy("ip", "visit_start")
             .agg(F.max("ts").alias("visit_end"), F.sum("requests").alias("requests"),
                  F.count_distinct("path").alias("pages"), F.min_by("path", F.struct("ts", "line_id")).alias("entry_page"),
                  F.sum("errors").alias("errors"), F.sum("bytes").alias("bytes")))

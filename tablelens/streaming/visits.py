@@ -1,102 +1,55 @@
 """Web visits kept up to date from a stream of access log lines.
 
-Every address has its visits as keyed state. Arriving requests are first put together to partial visits
-where they are read, so a busy address sends few rows; then they are merged into the visits its state
-holds. A late line can lengthen a visit, open one or join two. Only what changed is written: a folder for
-each micro-batch with new and corrected visits and the starts of those that are no more. A batch touches
-the state of its own addresses only, so its cost does not grow with the log.
+Requests are kept by period beside the table, as for the hourly tables, and a batch computes the visits of
+the periods it touches anew. So a late line can lengthen a visit, open one or join two, an address costs no
+more than its requests, and the cost of a batch does not grow with the log. A visit that goes on into the
+next period is stored as a part in each; readers put the parts together.
 """
 
 from __future__ import annotations
 
-import json
-import os
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablelens.functions.accesslog import valid_requests
-from tablelens.session import ship_package
+from tablelens.functions.columns import hour_start
+from tablelens.operators.weblogs import with_visit_start
+from tablelens.streaming.jobs import _hourly_writer, _run, _stream
 
 IDLE_MINUTES = 30
 
-#: a visit as a list: start and end in microseconds, requests, errors, bytes, first line, entry page, pages
-_PARTIAL = ("ip string, start long, end long, requests long, errors long, bytes long, line_id long, entry_page string, "
-            "pages array<string>")
-_CHANGE = ("ip string, start long, end long, requests long, pages long, entry_page string, errors long, bytes long, "
-           "ended boolean")
-
-
-def merge_visits(visits: list[list], idle_minutes: int = IDLE_MINUTES) -> list[list]:
-    """Join visits of one address that lie at most ``idle_minutes`` apart, in order of their start."""
-    merged: list[list] = []
-    for visit in sorted(visits, key=lambda v: (v[0], v[5])):
-        if merged and visit[0] - merged[-1][1] <= idle_minutes * 60_000_000:
-            last = merged[-1]
-            last[1] = max(last[1], visit[1])
-            last[2:5] = [a + b for a, b in zip(last[2:5], visit[2:5])]
-            last[7].update(visit[7])
-        else:
-            merged.append([*visit[:7], set(visit[7])])
-    return merged
-
-
-def _partial_visits(batches: Iterator, idle_minutes: int) -> Iterator:
-    import pandas as pd
-
-    for requests in batches:
-        rows = []
-        for ip, own in requests.groupby("ip"):
-            single = [[at, at, 1, int(400 <= status < 600), size, line, page, (page,)] for at, status, size, line, page in
-                      zip(own["at"], own["status"], own["size"], own["line_id"], own["page"])]
-            rows += [[ip, *v[:7], sorted(v[7])] for v in merge_visits(single, idle_minutes)]
-        yield pd.DataFrame(rows, columns=[c.split()[0] for c in _PARTIAL.split(", ")])
-
-
-def _update_visits(key: tuple, batches: Iterator, state, idle_minutes: int) -> Iterator:
-    import pandas as pd
-
-    known = json.loads(state.get[0]) if state.exists else []
-    before = {v[0]: (*v[1:7], len(v[7])) for v in known}
-    arrived = [[*map(int, v[:6]), v[6], v[7]] for batch in batches for v in batch.drop(columns="ip").itertuples(index=False, name=None)]
-    visits = merge_visits(known + arrived, idle_minutes)
-    state.update((json.dumps([[*v[:7], sorted(v[7])] for v in visits]),))
-    rows = [(key[0], v[0], v[1], v[2], len(v[7]), v[6], v[3], v[4], False) for v in visits if before.get(v[0]) != (*v[1:7], len(v[7]))]
-    rows += [(key[0], start, None, None, None, None, None, None, True) for start in before.keys() - {v[0] for v in visits}]
-    frame = pd.DataFrame(rows, columns=[c.split()[0] for c in _CHANGE.split(", ")])
-    yield frame.astype({c: "Int64" for c in ("start", "end", "requests", "pages", "errors", "bytes")})
+_PART = ("ip string, visit_start timestamp, visit_end timestamp, requests long, pages array<string>, entry_page string, "
+         "errors long, bytes long")
 
 
 def web_visits_stream(spark: SparkSession, source: str, checkpoint: str, target: str, files_per_batch: int | None = None,
-                      idle_minutes: int = IDLE_MINUTES) -> StreamingQuery:
+                      idle_minutes: int = IDLE_MINUTES, period_days: int = 1) -> StreamingQuery:
     """Read the log lines that arrived in ``source`` since the last run and bring the visits at ``target`` up
     to date. Lines may come in any order and however late; a stop and restart changes nothing."""
-    ship_package(spark)
-    reader = spark.readStream.schema(spark.read.parquet(source).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    requests = valid_requests(reader.parquet(source), keep=("line_id",)).select(
-        "ip", F.unix_micros("ts").alias("at"), "status", "size", "line_id", F.split_part("url", F.lit("?"), F.lit(1)).alias("page"))
-    changes = (requests.mapInPandas(lambda batches: _partial_visits(batches, idle_minutes), _PARTIAL).groupBy("ip")
-               .applyInPandasWithState(lambda key, batches, state: _update_visits(key, batches, state, idle_minutes),
-                                       _CHANGE, "visits string", "update", "NoTimeout"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
-
-    query = (changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
-
-
-def read_web_visits(spark: SparkSession, target: str) -> DataFrame:
-    """The visits as they stand after all batches: of each visit its latest version."""
-    changes = spark.read.schema(f"{_CHANGE}, batch_id long").parquet(target)
-    latest = changes.groupBy("ip", "start").agg(F.max_by(F.struct("end", "requests", "pages", "entry_page", "errors", "bytes", "ended"),
-                                                         "batch_id").alias("v"))
-    return latest.where(~F.col("v.ended")).select(
-        "ip", F.timestamp_micros("start").alias("visit_start"), F.timestamp_micros("v.end").alias("visit_end"), "v.requests", "v.pages",
-        "v.entry_page", "v.errors", "v.bytes")
+    def hits(batch: DataFrame) -> DataFrame:
+        page = F.split_part("url", F.lit("?"), F.lit(1))
+        return valid_requests(batch, keep=("line_id",)).groupBy("ip", "ts", page.alias("page")).agg(
+            F.count("*").alias("requests"), F.min("line_id").alias("line_id"),
+            F.count_if(F.col("status").between(400, 599)).alias("errors"), F.sum("size").alias("bytes")
+        ).withColumn("hour_start", hour_start(F.col("ts")))
+
+    def parts(rows: DataFrame) -> DataFrame:
+        return with_visit_start(rows, ["ip", "period"], idle_minutes).groupBy("ip", "period", "visit_start").agg(
+            F.max("ts").alias("visit_end"), F.sum("requests").alias("requests"), F.collect_set("page").alias("pages"),
+            F.min_by("page", F.struct("ts", "line_id")).alias("entry_page"), F.sum("errors").alias("errors"),
+            F.sum("bytes").alias("bytes")).withColumn("hour_start", hour_start(F.col("visit_start")))
+    return _run(_stream(spark, source, files_per_batch), checkpoint, _hourly_writer(target, hits, parts, period_days))
+
+
+def read_web_visits(spark: SparkSession, target: str, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
+    """The visits as they stand after all batches. ``idle_minutes`` must be that of the stream."""
+    parts = spark.read.schema(_PART).parquet(target).drop("period")
+    own = Window.partitionBy("ip").orderBy("visit_start")
+    idle = F.unix_micros("visit_start") - F.unix_micros(F.lag("visit_end").over(own)) > idle_minutes * 60_000_000
+    opened = parts.withColumn("opens", F.when(F.coalesce(idle, F.lit(True)), F.col("visit_start")))
+    return (opened.withColumn("first_start", F.last("opens", ignorenulls=True).over(own)).groupBy("ip", "first_start")
+            .agg(F.max("visit_end").alias("visit_end"), F.sum("requests").alias("requests"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("pages")))).cast("long").alias("pages"),
+                 F.min_by("entry_page", "visit_start").alias("entry_page"), F.sum("errors").alias("errors"), F.sum("bytes").alias("bytes"))
+            .withColumnRenamed("first_start", "visit_start"))

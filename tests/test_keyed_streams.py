@@ -39,6 +39,20 @@ def test_late_lines_correct_visits(spark, tmp_path):
     assert [(r.requests, r.pages, r.entry_page, r.errors) for r in own] == [(4, 3, "/first", 1)]
 
 
+def test_visits_go_on_past_midnight(spark, tmp_path):
+    """The last drop touches the second day only. Addresses hold no state, which would cost a call for each."""
+    drops = [[line("10.0.0.1", 1430, "/a"), line("10.0.0.1", 1445, "/a"), line("10.0.0.2", 1430, "/x")],
+             [line("10.0.0.1", 1475, "/b", 404), line("10.0.0.2", 1461, "/y")]]
+    source, target, checkpoint = (str(tmp_path / name) for name in ("source", "visits", "checkpoint"))
+    for i, lines in enumerate(drops):
+        rows = [(10 * i + j, "log", value) for j, value in enumerate(lines)]
+        spark.createDataFrame(rows, "line_id long, source_file string, value string").coalesce(1).write.mode("append").parquet(source)
+        query = visits.web_visits_stream(spark, source, checkpoint, target)
+        assert query.lastProgress["stateOperators"] == []
+    got = visits.read_web_visits(spark, target).select("ip", "requests", "pages", "entry_page", "errors", "bytes").collect()
+    assert sorted(map(tuple, got)) == [("10.0.0.1", 3, 2, "/a", 1, 30), ("10.0.0.2", 1, 1, "/x", 0, 10), ("10.0.0.2", 1, 1, "/y", 0, 10)]
+
+
 def test_orders_and_sales_meet_across_deliveries(spark, tmp_path):
     def day(n: float) -> dt.datetime:
         return dt.datetime(2025, 1, 1) + dt.timedelta(days=n)
