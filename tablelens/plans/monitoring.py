@@ -49,6 +49,14 @@ def snapshot(txns: DataFrame, covered: Column) -> DataFrame:
     return rows.join(latest, (F.col("txn_id") == F.col("__id")) & (F.col("loaded_at") == F.col("__at"))).drop("__id", "__at")
 
 
+def changes_left(before: DataFrame, changes: DataFrame, now: DataFrame) -> DataFrame:
+    """What still tells a copy of ``before`` from ``now`` once the ``changes`` are applied to it.
+
+    The changes are dealt out by the columns that :func:`snapshot` joins on. All rows that can be equal then lie
+    together, and the snapshots need not be shuffled again to be compared."""
+    return table_changes(apply_changes(before, changes.repartition("txn_id", "loaded_at")), now)
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales rows that changed since the last closing, written as a table. Applying them to a copy of the
     closing must give today's snapshot, else the job fails."""
@@ -59,7 +67,7 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "sales-changes")
     table_changes(before, now).write.parquet(path)
     changes = spark.read.parquet(path)
-    if not table_changes(apply_changes(before, changes), now).isEmpty():
+    if not changes_left(before, changes, now).isEmpty():
         raise RuntimeError("the changes do not lead from the closing to today's sales")
     return changes
 

@@ -70,3 +70,21 @@ def test_changes_count_repeated_rows(spark):
 def test_snapshot_changes(spark, sf_dir, odd_dir, duck, duck_odd):
     assert_matches_sql(monitoring.snapshot_changes(spark, sf_dir), duck, monitoring.SNAPSHOT_CHANGES_SQL)
     assert_matches_sql(monitoring.snapshot_changes(spark, odd_dir), duck_odd, monitoring.SNAPSHOT_CHANGES_SQL)
+
+
+def test_snapshots_are_compared_without_another_shuffle(spark, sf_dir, tmp_path):
+    """Whole rows are shuffled once for each snapshot, by transaction, and not again to apply and check the changes."""
+    txns = spark.read.parquet(f"{sf_dir}/retail_txns.parquet")
+    before, now = monitoring.snapshot(txns, txns["loaded_at"] < monitoring.CLOSING), monitoring.snapshot(txns, txns["loaded_at"].isNotNull())
+    table_changes(before, now).write.parquet(str(tmp_path / "changes"))
+    changes = spark.read.parquet(str(tmp_path / "changes"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = monitoring.changes_left(before, changes, now)
+        plan = left._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert not [step for step in plan if "Exchange hashpartitioning" in step and "receipt_note" in step]
+        assert left.isEmpty()
+        assert not monitoring.changes_left(before, changes.where("change > 0"), now).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
