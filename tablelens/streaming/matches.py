@@ -21,9 +21,11 @@ LATE_DAYS = 7
 _MATCH = "order_id long, customer_id long, product_id long, order_date date, txn_id long, sold_at timestamp"
 
 
-def _read(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(spark.read.parquet(source).schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+def _read(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def _too_late(late_days: int):
@@ -31,12 +33,12 @@ def _too_late(late_days: int):
 
 
 def match_orders_stream(spark: SparkSession, orders: str, sales: str, checkpoint: str, target: str, late_target: str,
-                        match_days: int = MATCH_DAYS, late_days: int = LATE_DAYS, files_per_batch: int = 4) -> None:
+                        match_days: int = MATCH_DAYS, late_days: int = LATE_DAYS, files_per_batch: int | None = 4) -> None:
     """Match what has arrived in the folders ``orders`` and ``sales`` since the last run.
 
     A sale follows an order if customer and product are equal and it was sold from the day of the order up
     to ``match_days`` days later. Sales loaded more than ``late_days`` days after they were sold match nothing
-    and are written to ``late_target``. Call :func:`read_order_matches` for the result."""
+    and are written to ``late_target``. Without ``files_per_batch`` all that has arrived is one batch. Call :func:`read_order_matches` for the result."""
     received = _read(spark, orders, files_per_batch)
     clean = (received.where(reject_reason(received).isNull())
              .select("order_id", "customer_id", "product_id", parse_order_date(F.col("order_date")).alias("order_date"))

@@ -77,3 +77,18 @@ def test_orders_and_sales_meet_across_deliveries(spark, tmp_path):
     got = matches.read_order_matches(spark, clean, folders[3]).collect()
     assert sorted((r.order_id, r.txn_id or 0) for r in got) == [(1, 100), (2, 0), (3, 104), (4, 0)]
     assert [r.txn_id for r in matches.late_sales(spark, folders[4]).collect()] == [103]
+
+
+def test_many_files_arrive_as_one_batch(spark, tmp_path):
+    """Files of one delivery, written by several tasks, may hold its rows in any order."""
+    folders = [str(tmp_path / name) for name in ("orders", "sales", "checkpoint", "matches", "late")]
+    days = [dt.datetime(2025, 1, 1) + dt.timedelta(days=n) for n in (90, 0, 45)]
+    spark.createDataFrame([(i, 1, i, 1, day.strftime("%Y-%m-%d"), "new") for i, day in enumerate(days)],
+                          "order_id long, customer_id long, product_id long, quantity long, order_date string, status string") \
+        .repartition(3, "order_id").write.parquet(folders[0])
+    spark.createDataFrame([(100 + i, 1, i, day, day) for i, day in enumerate(days)],
+                          "txn_id long, customer_id long, product_id long, sold_at timestamp, loaded_at timestamp") \
+        .repartition(3, "txn_id").write.parquet(folders[1])
+    matches.match_orders_stream(spark, *folders, files_per_batch=None)
+    got = spark.read.parquet(folders[3]).where("txn_id IS NOT NULL")
+    assert sorted((r.order_id, r.txn_id, r.batch_id) for r in got.collect()) == [(0, 100, 0), (1, 101, 0), (2, 102, 0)]
