@@ -76,3 +76,12 @@ def test_faults_are_placed_by_the_last_file_line(spark):
     got = {(r.file, r.line, r.message): (r.errors, r.runs, r.components) for r in fault_groups(
         spark.createDataFrame(rows, "run_id long, component string, error string, traceback string, logged_at timestamp")).collect()}
     assert got == {("/b.py", 14, "boom"): (2, 1, 1), (None, None, "boom"): (1, 0, 1), (None, None, None): (1, 1, 1), ("", 5, "boom"): (1, 1, 1)}
+
+
+def test_tasks_grow_with_the_pairs(spark):
+    """Few rows make many pairs: 300 items of one owner are 90,000, which 1,000 to a task spread over 91 tasks."""
+    df = spark.createDataFrame([(1, i) for i in range(300)], "owner long, item long")
+    shared = shared_owners(df, "owner", "item", cell_items=20, task_pairs=1_000)
+    plan = shared._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count(", 91), REPARTITION_BY_NUM") == 2
+    assert (shared.count(), shared.where("shared <> 1").count()) == (300 * 299 // 2, 0)
